@@ -68,18 +68,18 @@ def join_keep_left(left: DataFrame, right: DataFrame, left_key: str, right_key:
     require_columns(left, [left_key])
     require_columns(right, [right_key])
     counts = key_counts(right, right_key)
-    joined = left.join(counts, left[left_key] == counts["_key"], "inner")
+    joined = left.join(counts, F.col(left_key) == F.col("_key"), "inner")
     repeated = joined.withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))
     )
-    return repeated.select(*[left[c] for c in left.columns])
+    return repeated.select(*[F.col(c) for c in left.columns])
 
 
 def matching_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Distinct left rows that have at least one match on the right
     (inner join then ``DISTINCT``, planned as a left-semi join)."""
-    keys = right.select(right[right_key].alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return left.join(keys, left[left_key] == keys["_key"], "left_semi").distinct()
+    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    return left.join(keys, F.col(left_key) == F.col("_key"), "left_semi").distinct()
 
 
 def align_on_time(
@@ -96,10 +96,10 @@ def align_on_time(
     splits hot instants across tasks."""
     require_columns(left, [left_time, *left_columns])
     require_columns(right, [right_time, *right_columns])
-    l = left.select(*[left[c] for c in dict.fromkeys([left_time, *left_columns])])
-    r = right.select(right[right_time].alias("_t"), *[right[c] for c in right_columns])
-    joined = l.join(r, l[left_time] == r["_t"], "inner")
-    return joined.select(*[l[c] for c in left_columns], *[r[c] for c in right_columns])
+    l = left.select(*[F.col(c) for c in dict.fromkeys([left_time, *left_columns])])
+    r = right.select(F.col(right_time).alias("_t"), *[F.col(c).alias(f"_r_{c}") for c in right_columns])
+    joined = l.join(r, F.col(left_time) == F.col("_t"), "inner")
+    return joined.select(*[F.col(c) for c in left_columns], *[F.col(f"_r_{c}").alias(c) for c in right_columns])
 
 
 def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import pipeline
+from sensorlake.plans import consent, devices, landing, motion, pipeline, quality_runs, training, zones
 from sensorlake.sources.landing import Landing
 
 
@@ -48,3 +48,296 @@ def machine_learning_curated(spark: SparkSession, source: str) -> DataFrame:
 def landing_to_curated_run(spark: SparkSession, source: str) -> DataFrame:
     """All five zone jobs in order from the landing tables; the training table."""
     return _run_until(spark, source, "machine_learning_curated")
+
+
+# ---------------------------------------------------------------- reports
+# Each job reads the landing tables it needs and returns a lazy plan.
+
+
+def _land(spark: SparkSession, source: str) -> Landing:
+    return Landing(spark, source)
+
+
+def accelerometer_daily_by_user(spark: SparkSession, source: str) -> DataFrame:
+    """Daily motion summary per phone user."""
+    return motion.daily_by_user(_land(spark, source).readings())
+
+
+def accelerometer_deduplicated(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct readings with their number of deliveries."""
+    return motion.deduplicated(_land(spark, source).readings())
+
+
+def accelerometer_resample_1s(spark: SparkSession, source: str) -> DataFrame:
+    """Readings downsampled to one row per user and second."""
+    return motion.resample_1s(_land(spark, source).readings())
+
+
+def phone_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Phone use sessions separated by more than 30 s of silence."""
+    return motion.phone_sessions(_land(spark, source).readings())
+
+
+def reading_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Users with several different readings at one instant."""
+    return motion.reading_conflicts(_land(spark, source).readings())
+
+
+def top_users_by_readings(spark: SparkSession, source: str) -> DataFrame:
+    """The ten users with most readings and their share."""
+    return motion.top_users(_land(spark, source).readings())
+
+
+def approx_heavy_users(spark: SparkSession, source: str) -> DataFrame:
+    """Users with at least 1% of all readings, by a bounded-memory summary."""
+    return motion.heavy_users(_land(spark, source).readings())
+
+
+def timestamp_anomalies(spark: SparkSession, source: str) -> DataFrame:
+    """Sensor readings per feed by class of instant."""
+    land = _land(spark, source)
+    return motion.timestamp_anomalies(land.readings(), land.steps())
+
+
+def customer_latest_version(spark: SparkSession, source: str) -> DataFrame:
+    """The current record of each customer email."""
+    return consent.latest_version(_land(spark, source).customers())
+
+
+def customer_consent_history(spark: SparkSession, source: str) -> DataFrame:
+    """Research-consent validity intervals per email."""
+    return consent.consent_history(_land(spark, source).customers())
+
+
+def readings_with_consent_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Readings with the consent state in force at their instant."""
+    land = _land(spark, source)
+    return consent.readings_with_consent_as_of(land.readings(), land.customers())
+
+
+def consent_withdrawal_purge(spark: SparkSession, source: str) -> DataFrame:
+    """Withdrawn customers and the trusted rows a purge removes."""
+    land = _land(spark, source)
+    return consent.withdrawal_purge_report(land.customers(), land.readings(), land.steps())
+
+
+def accelerometer_after_consent(spark: SparkSession, source: str) -> DataFrame:
+    """Trusted readings taken at or after the consent date."""
+    land = _land(spark, source)
+    return consent.accelerometer_after_consent(land.readings(), land.customers())
+
+
+def readings_before_consent(spark: SparkSession, source: str) -> DataFrame:
+    """Per consenting customer, trusted readings from before consent."""
+    land = _land(spark, source)
+    return consent.readings_before_consent(land.readings(), land.customers())
+
+
+def consent_rate_by_registration_month(spark: SparkSession, source: str) -> DataFrame:
+    """Consent rate by registration month."""
+    return consent.consent_rate_by_registration_month(_land(spark, source).customers())
+
+
+def customer_version_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Customers delivered in several differing versions."""
+    return consent.version_conflicts(_land(spark, source).customers())
+
+
+def consent_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct customers at each stage up to the training table."""
+    land = _land(spark, source)
+    return consent.consent_funnel(land.customers(), land.readings(), land.steps())
+
+
+def readings_rollup_day_consent(spark: SparkSession, source: str) -> DataFrame:
+    """Readings per day by consent status with subtotals."""
+    land = _land(spark, source)
+    return consent.readings_rollup_day_consent(land.readings(), land.customers())
+
+
+def curated_pseudonymized(spark: SparkSession, source: str) -> DataFrame:
+    """Curated customers without personal data."""
+    land = _land(spark, source)
+    return consent.curated_pseudonymized(land.customers(), land.readings())
+
+
+def shared_serial_numbers(spark: SparkSession, source: str) -> DataFrame:
+    """Devices registered to several customers."""
+    land = _land(spark, source)
+    return devices.shared_serial_numbers(land.customers(), land.steps())
+
+
+def orphan_step_serials(spark: SparkSession, source: str) -> DataFrame:
+    """Step serials that belong to no customer."""
+    land = _land(spark, source)
+    return devices.orphan_step_serials(land.steps(), land.customers())
+
+
+def orphan_accelerometer_users(spark: SparkSession, source: str) -> DataFrame:
+    """Accelerometer users that match no customer email."""
+    land = _land(spark, source)
+    return devices.orphan_accelerometer_users(land.readings(), land.customers())
+
+
+def email_variant_collisions(spark: SparkSession, source: str) -> DataFrame:
+    """Emails that differ only by case or surrounding blanks."""
+    land = _land(spark, source)
+    return devices.email_variant_collisions(land.customers(), land.readings())
+
+
+def household_components(spark: SparkSession, source: str) -> DataFrame:
+    """Households of emails linked by shared serial numbers."""
+    return devices.household_components(_land(spark, source).customers())
+
+
+def consenting_without_phone_data(spark: SparkSession, source: str) -> DataFrame:
+    """Consenting device owners with no phone readings."""
+    land = _land(spark, source)
+    return devices.consenting_without_phone_data(land.customers(), land.readings(), land.steps())
+
+
+def daily_active_devices(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct devices and users per day, overall and trusted."""
+    land = _land(spark, source)
+    return devices.daily_active_devices(land.steps(), land.readings(), land.customers())
+
+
+def step_distance_daily_by_device(spark: SparkSession, source: str) -> DataFrame:
+    """Daily distance summary per device."""
+    return devices.step_distance_daily(_land(spark, source).steps())
+
+
+def distance_outliers_by_device(spark: SparkSession, source: str) -> DataFrame:
+    """Readings far from their device's usual distance."""
+    return devices.distance_outliers(_land(spark, source).steps())
+
+
+def trainer_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Step-trainer use sessions."""
+    return devices.trainer_sessions(_land(spark, source).steps())
+
+
+def approx_distance_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median and 95th percentile of distance per device."""
+    return devices.distance_quantiles(_land(spark, source).steps())
+
+
+def approx_distinct_users_per_day(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate distinct users and devices per day."""
+    land = _land(spark, source)
+    return devices.approx_distinct_per_day(land.readings(), land.steps())
+
+
+def machine_learning_own_device(spark: SparkSession, source: str) -> DataFrame:
+    """Training pairs of a device and its owner's phone."""
+    land = _land(spark, source)
+    return training.machine_learning_own_device(land.customers(), land.readings(), land.steps())
+
+
+def ml_cross_person_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """Per device, training pairs with someone else's phone."""
+    land = _land(spark, source)
+    return training.cross_person_pairs(land.customers(), land.readings(), land.steps())
+
+
+def ml_pair_skew_instants(spark: SparkSession, source: str) -> DataFrame:
+    """The instants producing the most training pairs."""
+    land = _land(spark, source)
+    return training.pair_skew_instants(land.customers(), land.readings(), land.steps())
+
+
+def machine_learning_curated_size(spark: SparkSession, source: str) -> DataFrame:
+    """Training pairs per day, before building the table."""
+    land = _land(spark, source)
+    return training.training_size(land.customers(), land.readings(), land.steps())
+
+
+def step_nearest_accel_asof(spark: SparkSession, source: str) -> DataFrame:
+    """Each trusted step reading with its owner's latest phone reading."""
+    land = _land(spark, source)
+    return training.nearest_accel_asof(land.customers(), land.readings(), land.steps())
+
+
+def step_accel_within_tolerance(spark: SparkSession, source: str) -> DataFrame:
+    """Step and owner phone readings within 100 ms."""
+    land = _land(spark, source)
+    return training.accel_within_tolerance(land.customers(), land.readings(), land.steps())
+
+
+def motion_kmeans(spark: SparkSession, source: str) -> DataFrame:
+    """Four motion clusters of trusted readings."""
+    land = _land(spark, source)
+    return training.motion_kmeans(spark, land.customers(), land.readings())
+
+
+def distance_from_motion_regression(spark: SparkSession, source: str) -> DataFrame:
+    """Linear fit of distance on paired phone axes."""
+    land = _land(spark, source)
+    return training.distance_regression(spark, land.customers(), land.readings(), land.steps())
+
+
+def step_detection_model(spark: SparkSession, source: str) -> DataFrame:
+    """Held-out predictions of a step-trainer-use classifier."""
+    land = _land(spark, source)
+    return training.step_detection(land.customers(), land.readings(), land.steps())
+
+
+def landing_json_parse(spark: SparkSession, source: str) -> DataFrame:
+    """Typed records of delivered JSON lines."""
+    return landing.landing_json_parse(_land(spark, source).lines())
+
+
+def landing_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered lines that cannot be used, with a reason."""
+    return landing.quarantine(_land(spark, source).lines())
+
+
+def landing_key_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Key spellings seen per feed."""
+    return landing.key_variants(_land(spark, source).lines())
+
+
+def landing_file_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Per landed file line counts."""
+    return landing.file_manifest(_land(spark, source).lines())
+
+
+def landing_redelivered_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Lines delivered in several files."""
+    return landing.redelivered_lines(_land(spark, source).lines())
+
+
+def late_delivery_report(spark: SparkSession, source: str) -> DataFrame:
+    """How late sensor readings land."""
+    return landing.late_delivery(_land(spark, source).lines())
+
+
+def _zone_targets(land: Landing) -> dict[str, DataFrame]:
+    return zones.all_zones(land.customers(), land.readings(), land.steps())
+
+
+def quality_rules_evaluate(spark: SparkSession, source: str) -> DataFrame:
+    """Stored quality rules evaluated on the zone outputs."""
+    land = _land(spark, source)
+    return quality_runs.evaluate_stored_rules(spark, land.rules(), _zone_targets(land))
+
+
+def quality_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Column profile of the five zone outputs."""
+    return quality_runs.profile_zones(_zone_targets(_land(spark, source)))
+
+
+def quality_results_publish(spark: SparkSession, source: str) -> DataFrame:
+    """One run's rule results appended to a results table; returns that run."""
+    from pyspark.sql import functions as F
+
+    land = _land(spark, source)
+    store = pipeline.ZoneStore.fresh(spark, "quality")
+    run_id = quality_runs.publish_stored_rules(spark, land.rules(), _zone_targets(land), store.results_name())
+    return store.table(store.results_table).where(F.col("run_id") == run_id)
+
+
+def zone_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Rows in every landing table and zone output."""
+    land = _land(spark, source)
+    return quality_runs.zone_row_counts(land.customers(), land.readings(), land.steps())

@@ -19,6 +19,7 @@ Semantics kept on purpose:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators.relational import (
@@ -38,12 +39,12 @@ def customer_trusted(customers: DataFrame) -> DataFrame:
 def accelerometer_trusted(readings: DataFrame, trusted_customers: DataFrame) -> DataFrame:
     """Readings whose user is the email of a trusted record, once per record."""
     kept = join_keep_left(readings, trusted_customers, "user", "email")
-    return kept.select(*[kept[c] for c in schemas.ACCELEROMETER_FIELDS])
+    return kept.select(*[F.col(c) for c in schemas.ACCELEROMETER_FIELDS])
 
 
 def customer_curated(trusted_customers: DataFrame, trusted_readings: DataFrame) -> DataFrame:
     """Distinct trusted records (all ten declared columns) with a trusted reading."""
-    customers = trusted_customers.select(*[trusted_customers[c] for c in schemas.CUSTOMER_FIELDS])
+    customers = trusted_customers.select(*[F.col(c) for c in schemas.CUSTOMER_FIELDS])
     return matching_rows(customers, trusted_readings, "email", "user")
 
 

@@ -57,3 +57,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make `DataFrame.checkpoint()` write under the shared folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_folder(spark)}/sensorlake/checkpoints")
