@@ -341,3 +341,10 @@ def zone_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Rows in every landing table and zone output."""
     land = _land(spark, source)
     return quality_runs.zone_row_counts(land.customers(), land.readings(), land.steps())
+
+
+def motion_sliding_windows(spark: SparkSession, source: str) -> DataFrame:
+    """Sliding five-minute motion windows per user, computed as a stream."""
+    from sensorlake.streaming import jobs as stream_jobs
+
+    return stream_jobs.motion_sliding_windows(spark, source, pipeline.ZoneStore.fresh(spark, "stream"))

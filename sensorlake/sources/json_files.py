@@ -33,3 +33,55 @@ def read_json(
     if isinstance(paths, str):
         paths = [paths]
     return reader.load(list(paths))
+
+
+def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
+    if a == b:
+        return a
+    numeric = (T.LongType, T.DoubleType)
+    if isinstance(a, numeric) and isinstance(b, numeric):
+        return T.DoubleType()
+    return T.StringType()
+
+
+def read_json_folding_case(spark: SparkSession, paths: str | Sequence[str], recursive: bool = True) -> DataFrame:
+    """Read JSON lines with an inferred schema, treating keys that differ
+    only in case as one column.
+
+    Deliveries drift between spellings (``serialNumber``, ``serialnumber``),
+    which makes plain case-insensitive inference fail.  The schema is
+    inferred case-sensitively, spellings are folded to lower case (types
+    widened where they disagree), and each line's value is then taken from
+    the one key matching a column ignoring case (null when none or several).
+    """
+    from pyspark.sql import functions as F
+
+    from sensorlake.functions.json import field_value, parse_object, typed_value
+
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        inferred = read_json(spark, paths, recursive=recursive).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+    folded: dict[str, T.DataType] = {}
+    for f in inferred.fields:
+        if f.name == "_corrupt_record":
+            continue
+        key = f.name.lower()
+        folded[key] = _wider(folded[key], f.dataType) if key in folded else f.dataType
+    reader = spark.read.format("text")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    lines = reader.load([paths] if isinstance(paths, str) else list(paths))
+    obj = parse_object(F.col("value"))
+    staged = lines.select(obj.alias("obj")).where(F.col("obj").isNotNull())
+    cols = []
+    for name, dtype in sorted(folded.items()):
+        raw = field_value(F.col("obj"), name)
+        if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+            value = F.from_json(raw, dtype)
+        else:
+            value = typed_value(raw, dtype)
+        cols.append(value.alias(name))
+    return staged.select(*cols)
