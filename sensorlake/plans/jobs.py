@@ -348,3 +348,37 @@ def motion_sliding_windows(spark: SparkSession, source: str) -> DataFrame:
     from sensorlake.streaming import jobs as stream_jobs
 
     return stream_jobs.motion_sliding_windows(spark, source, pipeline.ZoneStore.fresh(spark, "stream"))
+
+
+def machine_learning_curated_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Training table rebuilt in full from landing tables plus delivered lines."""
+    from sensorlake.plans import lake_jobs
+
+    land = _land(spark, source)
+    return lake_jobs.refresh_training_table(
+        pipeline.ZoneStore.fresh(spark), land.customers(), land.readings(), land.steps(), land.lines()
+    )
+
+
+def accelerometer_schema_evolution(spark: SparkSession, source: str) -> DataFrame:
+    """Trusted readings after appending delivered readings with a firmware field."""
+    from sensorlake.plans import lake_jobs
+
+    land = _land(spark, source)
+    return lake_jobs.append_with_firmware(pipeline.ZoneStore.fresh(spark), land.customers(), land.readings(), land.lines())
+
+
+def customer_upsert_from_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Current customer table after merging delivered customer records."""
+    from sensorlake.plans import lake_jobs
+
+    land = _land(spark, source)
+    return lake_jobs.upsert_customers(pipeline.ZoneStore.fresh(spark), land.customers(), land.lines())
+
+
+def step_trainer_by_day(spark: SparkSession, source: str) -> DataFrame:
+    """Trusted step readings laid out by day, read back."""
+    from sensorlake.plans import lake_jobs
+
+    land = _land(spark, source)
+    return lake_jobs.steps_by_day(pipeline.ZoneStore.fresh(spark), land.customers(), land.readings(), land.steps())

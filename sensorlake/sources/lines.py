@@ -68,12 +68,12 @@ def parse_lines(lines: DataFrame, keep_body: bool = True) -> DataFrame:
     return staged.select(*cols)
 
 
-def parsed_feed(lines: DataFrame, feed: str) -> DataFrame:
+def parsed_feed(lines: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Usable records of one feed, in the feed's declared schema, with the
-    line's path, line number and arrival kept for lineage."""
+    line's path, line number and arrival (and any `keep` columns) kept."""
     _, schema, _ = schemas.FEEDS[feed]
     parsed = parse_lines(lines.where(F.col("feed") == feed), keep_body=False)
-    extra = [c for c in ("received_at",) if c in parsed.columns]
+    extra = [c for c in ("received_at", *keep) if c in parsed.columns]
     return parsed.where(~F.col("malformed")).select(
         *[F.col(f.name) for f in schema.fields], "path", "line_no", *extra
     )
