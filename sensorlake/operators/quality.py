@@ -129,20 +129,20 @@ def _metrics(df: DataFrame, rules: list[Rule]) -> dict[str, float | None]:
     out: dict[str, float | None] = {"columns": float(len(df.columns))}
     if not need_rows:
         return out
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count(df[c]).alias(f"nn_{i}") for i, c in enumerate(complete_cols)]
+    aggs = [F.count(F.lit(1)).alias("_dq_rows")]
+    aggs += [F.count(df[c]).alias(f"_dq_nn_{i}") for i, c in enumerate(complete_cols)]
     row = df.agg(*aggs).first()
-    rows = row["rows"]
+    rows = row["_dq_rows"]
     out["rows"] = float(rows)
     for i, c in enumerate(complete_cols):
-        out[f"complete:{c}"] = None if rows == 0 else row[f"nn_{i}"] / rows
+        out[f"complete:{c}"] = None if rows == 0 else row[f"_dq_nn_{i}"] / rows
     for c in unique_cols:
         singles = (
             df.where(df[c].isNotNull())
             .groupBy(df[c])
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("n") == 1, 1)), F.lit(0)).alias("s"))
-            .first()["s"]
+            .agg(F.count(F.lit(1)).alias("_dq_copies"))
+            .agg(F.coalesce(F.sum(F.when(F.col("_dq_copies") == 1, 1)), F.lit(0)).alias("_dq_singles"))
+            .first()["_dq_singles"]
         )
         out[f"unique:{c}"] = None if rows == 0 else singles / rows
     return out
