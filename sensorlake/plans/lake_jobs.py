@@ -42,6 +42,13 @@ def append_with_firmware(
     """Publish the trusted accelerometer table, then append newly delivered
     readings that carry a firmware field, widening the table's schema."""
     pipeline.run(store, customers, readings, None, until="accelerometer_trusted")
+    return append_firmware_readings(store, customers, lines)
+
+
+def append_firmware_readings(store: pipeline.ZoneStore, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Append delivered readings of trusted customers, with the firmware key
+    of their line (matched ignoring case), to the published trusted table.
+    The table gains the firmware column first; its files are not rewritten."""
     accel = lines.where(F.col("feed") == "accelerometer").withColumn(
         "firmware", field_value(parse_object(F.col("body")), "firmware")
     )
@@ -56,11 +63,13 @@ def append_with_firmware(
 def upsert_customers(
     store: pipeline.ZoneStore, customers: DataFrame, lines: DataFrame, buckets: int = 64
 ) -> DataFrame:
-    """Keep one current record per email in a bucketed table and merge newly
-    delivered customer records into it in place."""
+    """Keep one current record per email in a bucketed table (created from
+    the landing records on first use) and merge newly delivered customer
+    records into it in place."""
     table = (store.database, "customer_current")
-    current = consent.latest_version(customers).withColumn("source", F.lit("landing"))
-    create_bucketed(current, table, f"{store.root}/customer/current/", "email", buckets)
+    if not store.spark.catalog.tableExists(f"{store.database}.customer_current"):
+        current = consent.latest_version(customers).withColumn("source", F.lit("landing"))
+        create_bucketed(current, table, f"{store.root}/customer/current/", "email", buckets)
     changes = (
         parsed_feed(lines, "customer")
         .where(F.col("email").isNotNull())
