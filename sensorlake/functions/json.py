@@ -22,14 +22,21 @@ JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 DECIMAL_INTEGER = r"^-?[0-9]+$"
 
 
-def is_one_object(body: Column) -> Column:
+def wrapped_objects(body: Column) -> Column:
+    """The line parsed inside brackets, as an array of objects."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECT_MAP)
+
+
+def is_one_object(body: Column, wrapped: Column | None = None) -> Column:
     """True when the text is exactly one JSON object (surrounding blanks allowed).
 
     The line is parsed inside brackets, so trailing content after the first
     object, or a second object, makes the array invalid or longer than one.
+    `wrapped` may pass an already computed `wrapped_objects(body)`.
     """
-    trimmed = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECT_MAP)
+    trimmed = F.trim(body, F.lit(" \t\r\n"))
+    if wrapped is None:
+        wrapped = wrapped_objects(body)
     return F.coalesce(
         trimmed.startswith("{")
         & trimmed.endswith("}")
@@ -39,15 +46,16 @@ def is_one_object(body: Column) -> Column:
     )
 
 
-def parse_object(body: Column) -> Column:
+def parse_object(body: Column, wrapped: Column | None = None) -> Column:
     """Top-level keys and values of a one-object line as map<string,string>,
     null when the line is not exactly one JSON object.
 
     Values keep strings unquoted and numbers, objects and arrays as JSON
     text.  Keys that repeat stay as separate entries.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECT_MAP)
-    return F.when(is_one_object(body), wrapped.getItem(0))
+    if wrapped is None:
+        wrapped = wrapped_objects(body)
+    return F.when(is_one_object(body, wrapped), wrapped.getItem(0))
 
 
 def key_matches(obj: Column, name: str) -> Column:
@@ -61,6 +69,27 @@ def field_value(obj: Column, name: str) -> Column:
     return F.when(F.size(m) == 1, m.getItem(0)["value"])
 
 
+def lowered_keys(obj: Column) -> Column:
+    """The object's keys in lower case, in order (repeats kept)."""
+    return F.transform(F.map_keys(obj), lambda k: F.lower(k))
+
+
+def folded_fields(obj: Column, keys_lower: Column) -> Column:
+    """map<lower-cased key, raw value> holding only the keys that fold to
+    a name no other key of the object folds to.  Looking a field up here
+    gives the single matching value, or null when no key or several keys
+    match it ignoring case."""
+    entries = F.zip_with(
+        keys_lower, F.map_values(obj), lambda k, v: F.struct(k.alias("key"), v.alias("value"))
+    )
+    once = F.filter(entries, lambda e: F.size(F.filter(keys_lower, lambda x: x == e["key"])) == 1)
+    return F.map_from_entries(once)
+
+
+def folded_value(fields: Column, name: str) -> Column:
+    return F.try_element_at(fields, F.lit(name.lower()))
+
+
 def strict_bigint(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_INTEGER), text.try_cast(T.LongType()))
 

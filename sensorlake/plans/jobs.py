@@ -288,8 +288,10 @@ def landing_json_parse(spark: SparkSession, source: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Delivered lines that cannot be used, with a reason."""
-    return landing.quarantine(_land(spark, source).lines())
+    """Delivered lines that cannot be used, with a reason, written to the
+    quarantine folder per feed with counts per reason published."""
+    store = pipeline.ZoneStore.fresh(spark, "quarantine")
+    return landing.publish_quarantine(store, _land(spark, source).lines())
 
 
 def landing_key_variants(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.functions import field_value, parse_object, utc_day
 from sensorlake.operators.relational import join_keep_left
+from sensorlake.runtime import ensure_checkpoint_dir
 from sensorlake.plans import consent, pipeline, zones
 from sensorlake.sinks.files import append_evolving, write_dataset
 from sensorlake.sinks.upsert import create_bucketed, upsert
@@ -92,3 +93,38 @@ def steps_by_day(store: pipeline.ZoneStore, customers: DataFrame, readings: Data
         fmt="parquet", partition_by=["reading_day"],
     )
     return store.table("step_trainer_by_day").select(*schemas.STEP_TRAINER_FIELDS, "reading_day")
+
+
+def purge_withdrawn(store: pipeline.ZoneStore, customers: DataFrame) -> DataFrame:
+    """Delete the published rows of customers who withdrew research consent.
+
+    Withdrawn emails are those whose latest version has no research date
+    although an earlier one had it.  Their readings leave the trusted
+    accelerometer table, their records leave the trusted customer table, and
+    the step readings of the serials of their curated records leave the
+    trusted step table; the curated tables are then rebuilt from what
+    remains.  Running it again deletes nothing more.  Returns the rebuilt
+    training table.
+    """
+    ensure_checkpoint_dir(store.spark)
+    withdrawn = consent.withdrawn_customers(customers).select(F.col("email").alias("_w"))
+    trusted = store.table("customer_trusted")
+    readings = store.table("accelerometer_trusted")
+    steps = store.table("step_trainer_trusted")
+    curated = store.table("customer_curated")
+    serials = (
+        curated.join(withdrawn, F.col("email") == F.col("_w"), "left_semi")
+        .where(F.col("serialnumber").isNotNull())
+        .select(F.col("serialnumber").alias("_s"))
+        .distinct()
+    )
+    kept = {
+        "customer_trusted": trusted.join(withdrawn, F.col("email") == F.col("_w"), "left_anti"),
+        "accelerometer_trusted": readings.join(withdrawn, F.col("user") == F.col("_w"), "left_anti"),
+        "step_trainer_trusted": steps.join(serials, F.col("serialnumber") == F.col("_s"), "left_anti"),
+    }
+    for name, df in kept.items():
+        # Materialise before the table's own files are replaced.
+        store.publish_zone(name, df.checkpoint())
+    pipeline.run_customer_curated(store)
+    return pipeline.run_machine_learning_curated(store)

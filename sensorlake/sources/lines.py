@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.functions.json import field_value, key_matches, parse_object, typed_value
+from sensorlake.functions.json import (
+    folded_fields,
+    folded_value,
+    lowered_keys,
+    parse_object,
+    typed_value,
+    wrapped_objects,
+)
 
 # Every declared field over the three feeds, in output order, with its type
 # and the feeds that carry it.
@@ -38,21 +45,40 @@ def is_blank(body: Column) -> Column:
     return F.coalesce(body.rlike(r"^\s*$"), F.lit(True))
 
 
+def derive_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    The columns come out of a one-element ``inline`` generator.  The
+    optimizer neither pushes a filter on them below the generator nor merges
+    projections through it, so an expensive parse is never copied into
+    every predicate and expression that uses its result.
+    """
+    struct = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(struct)))
+
+
 def with_object(lines: DataFrame) -> DataFrame:
-    """Add `obj`, the line's top-level entries, null unless one JSON object."""
-    return lines.withColumn("obj", parse_object(F.col("body")))
+    """Add `obj`, the line's top-level entries, null unless one JSON object.
+    The JSON text is parsed once per line."""
+    staged = derive_once(lines, _wrapped=wrapped_objects(F.col("body")))
+    staged = derive_once(staged, obj=parse_object(F.col("body"), F.col("_wrapped")))
+    return staged.drop("_wrapped")
 
 
 def _field(feed: Column, obj: Column, name: str, data_type, feeds) -> Column:
-    value = typed_value(field_value(obj, name), data_type)
+    raw = folded_value(F.col("_fields"), name)
+    value = typed_value(raw, data_type)
     return F.when(feed.isin(*feeds), value).cast(data_type).alias(name)
 
 
 def parse_lines(lines: DataFrame, keep_body: bool = True) -> DataFrame:
     """One row per delivered line: path, line_no, feed, malformed, the
     declared fields of all feeds (only the line's own feed filled) and,
-    with `keep_body`, the raw line."""
-    staged = with_object(lines)
+    with `keep_body`, the raw line.
+
+    Keys are folded to lower case once per line into a map of the
+    unambiguous ones; each field is then one map lookup."""
+    staged = with_keys(lines)
     feed, obj = F.col("feed"), F.col("obj")
     cols = [
         F.col("path"),
@@ -61,7 +87,9 @@ def parse_lines(lines: DataFrame, keep_body: bool = True) -> DataFrame:
         obj.isNull().alias("malformed"),
     ]
     cols += [_field(feed, obj, n, t, fs) for n, t, fs in PARSED_FIELDS]
-    extra = [c for c in lines.columns if c not in ("path", "line_no", "feed", "body")]
+    extra = [
+        c for c in lines.columns if c not in ("path", "line_no", "feed", "body", "obj", "_keys", "_fields")
+    ]
     if keep_body:
         cols.append(F.col("body"))
     cols += [F.col(c) for c in extra]
@@ -79,39 +107,47 @@ def parsed_feed(lines: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> Data
     )
 
 
+def with_keys(lines: DataFrame) -> DataFrame:
+    """Add `obj`, its lower-cased keys (`_keys`) and the map of keys that
+    fold uniquely (`_fields`), once per line."""
+    staged = derive_once(with_object(lines), _keys=lowered_keys(F.col("obj")))
+    return derive_once(staged, _fields=folded_fields(F.col("obj"), F.col("_keys")))
+
+
+def _feed_reason(schema, join_field: str) -> Column:
+    """Quarantine reason for a parsed line of one feed, or null."""
+    keys, fields = F.col("_keys"), F.col("_fields")
+    dup = None
+    bad = None
+    for f in schema.fields:
+        d = F.array_contains(keys, F.lit(f.name)) & ~F.map_contains_key(fields, F.lit(f.name))
+        dup = d if dup is None else dup | d
+        raw = folded_value(fields, f.name)
+        b = raw.isNotNull() & typed_value(raw, f.dataType).isNull()
+        bad = b if bad is None else bad | b
+    missing = typed_value(folded_value(fields, join_field), schema[join_field].dataType).isNull()
+    return (
+        F.when(dup, "duplicate_key")
+        .when(F.coalesce(bad, F.lit(False)), "bad_value")
+        .when(missing, "missing_key")
+    )
+
+
 def quarantine_reason(feed: Column, body: Column, obj: Column) -> Column:
-    """Why a line cannot be used, or null when it can.
+    """Why a line cannot be used, or null when it can.  Needs the columns
+    added by `with_keys`.
 
     In order: 'empty', 'malformed', 'duplicate_key' (a declared field
     matches several keys ignoring case), 'bad_value' (a declared field holds
     a value that does not convert), 'missing_key' (the feed's join field is
-    absent or null).  Extra keys alone never quarantine a line.
+    absent or null).  Extra keys alone never quarantine a line.  Only the
+    line's own feed's fields are examined.
     """
-    dup_checks, bad_checks, missing = [], [], None
-    for name, (table, schema, join_field) in schemas.FEEDS.items():
-        is_feed = feed == F.lit(name)
-        for f in schema.fields:
-            matches = key_matches(obj, f.name)
-            raw = field_value(obj, f.name)
-            dup_checks.append(is_feed & (F.size(matches) > 1))
-            bad_checks.append(is_feed & raw.isNotNull() & typed_value(raw, f.dataType).isNull())
-        join_type = schema[join_field].dataType
-        join_missing = is_feed & typed_value(field_value(obj, join_field), join_type).isNull()
-        missing = join_missing if missing is None else (missing | join_missing)
-
-    def any_of(checks):
-        out = checks[0]
-        for c in checks[1:]:
-            out = out | c
-        return F.coalesce(out, F.lit(False))
-
-    return (
-        F.when(is_blank(body), "empty")
-        .when(obj.isNull(), "malformed")
-        .when(any_of(dup_checks), "duplicate_key")
-        .when(any_of(bad_checks), "bad_value")
-        .when(F.coalesce(missing, F.lit(False)), "missing_key")
-    )
+    by_feed = None
+    for name, (_, schema, join_field) in schemas.FEEDS.items():
+        r = _feed_reason(schema, join_field)
+        by_feed = F.when(feed == F.lit(name), r) if by_feed is None else by_feed.when(feed == F.lit(name), r)
+    return F.when(is_blank(body), "empty").when(obj.isNull(), "malformed").otherwise(by_feed)
 
 
 def top_level_keys(obj: Column) -> Column:

@@ -79,3 +79,31 @@ def components(edges: list[tuple[str, str]], nodes: set[str]) -> dict[str, str]:
             if ra != rb:
                 parent[max(ra, rb)] = min(ra, rb)
     return {n: find(n) for n in nodes}
+
+
+BLANK_RE = re.compile(r"^[ \t\n\x0b\f\r]*$")
+
+
+def quarantine_reason(feed: str, body: str | None) -> str | None:
+    """First reason a delivered line cannot be used, or None."""
+    if body is None or BLANK_RE.match(body):
+        return "empty"
+    try:
+        parsed = json.loads(body, object_pairs_hook=lambda p: ("obj", p))
+    except ValueError:
+        return "malformed"
+    if not (isinstance(parsed, tuple) and parsed[0] == "obj"):
+        return "malformed"
+    items = parsed[1]
+    _, schema, join_field = schemas.FEEDS[feed]
+    matches = {f.name: [v for k, v in items if k.lower() == f.name] for f in schema.fields}
+    if any(len(m) > 1 for m in matches.values()):
+        return "duplicate_key"
+    for f in schema.fields:
+        m = matches[f.name]
+        if len(m) == 1 and m[0] is not None and _convert(m[0], f.dataType.simpleString()) is None:
+            return "bad_value"
+    m = matches[join_field]
+    if len(m) != 1 or _convert(m[0], schema[join_field].dataType.simpleString()) is None:
+        return "missing_key"
+    return None

@@ -114,3 +114,25 @@ def test_io_round_trips(spark, data_dir, scratch):
     write_dataset(cust.limit(5), f"{scratch}/w3", table=("t_io", "w3"), mode="append")
     w3 = spark.table("t_io.w3")
     assert "birthday" in w3.columns and w3.count() == 10
+
+
+def test_purge_withdrawn_removes_counted_rows(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.01")
+    land = Landing(spark, src)
+    report = {r["email"]: r for r in jobs.consent_withdrawal_purge(spark, src).collect()}
+    assert report
+    store = pipeline.ZoneStore(spark, scratch, database="t_purge")
+    pipeline.run(store, land.customers(), land.readings(), land.steps())
+    before_a = store.table("accelerometer_trusted").count()
+    before_s = store.table("step_trainer_trusted").count()
+    lake_jobs.purge_withdrawn(store, land.customers())
+    after_a = store.table("accelerometer_trusted").count()
+    after_s = store.table("step_trainer_trusted").count()
+    assert before_a - after_a == sum(r["accelerometer_rows"] for r in report.values())
+    assert before_s - after_s <= sum(r["step_rows"] for r in report.values())
+    emails = list(report)
+    assert store.table("accelerometer_trusted").where(F.col("user").isin(emails)).count() == 0
+    assert store.table("customer_curated").where(F.col("email").isin(emails)).count() == 0
+    lake_jobs.purge_withdrawn(store, land.customers())
+    assert store.table("accelerometer_trusted").count() == after_a
+    assert store.table("step_trainer_trusted").count() == after_s

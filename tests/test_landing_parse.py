@@ -67,3 +67,19 @@ def test_parse_edge_cases(spark):
         (True, None, None, None),
         (True, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_python(spark, data_dir, folder):
+    from brute import quarantine_reason
+    from sensorlake.plans.landing import quarantine
+
+    src = os.path.join(data_dir, folder)
+    lines = spark.read.parquet(f"{src}/landing_lines.parquet")
+    want = {}
+    for r in lines.collect():
+        reason = quarantine_reason(r["feed"], r["body"])
+        if reason is not None:
+            want[(r["path"], r["line_no"])] = reason
+    got = {(r["path"], r["line_no"]): r["reason"] for r in quarantine(lines).collect()}
+    assert got == want
