@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def with_session_start(
-    df: DataFrame, key: str, time: str, gap: int, chunk: int = 3_600_000
+    df: DataFrame, key: str, time: str, gap: int, chunk: int = 600_000
 ) -> DataFrame:
     """Add `session_start`: the first instant of the session each row is in.
 

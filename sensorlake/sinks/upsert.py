@@ -21,16 +21,21 @@ from sensorlake.sources.catalog import qualified
 BUCKET = "_bucket"
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def bucket_of(key: str | Sequence[str], buckets: int) -> Column:
+    cols = [F.col(k) for k in _keys(key)]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
 def create_bucketed(
-    df: DataFrame, table: tuple[str, str], path: str, key: str, buckets: int = 64
+    df: DataFrame, table: tuple[str, str], path: str, key: str | Sequence[str], buckets: int = 64
 ) -> None:
     """Write the initial state, partitioned by the key's hash bucket."""
     (
-        df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+        df.withColumn(BUCKET, bucket_of(key, buckets))
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy(BUCKET)
@@ -43,15 +48,16 @@ def upsert(
     spark: SparkSession,
     changes: DataFrame,
     table: tuple[str, str],
-    key: str,
-    primary: Sequence[str],
+    key: str | Sequence[str],
+    primary: Sequence[str] = (),
     tie_breakers: Sequence[str] = (),
     buckets: int = 64,
 ) -> None:
     """Merge `changes` into `table` by `key`.
 
-    Per key the candidate with the greatest `primary` columns wins (nulls
-    lowest); on a tie a change beats the stored row, and among changes the
+    Per key (one column or several) the candidate with the greatest
+    `primary` columns wins (nulls lowest); on a tie, or with no `primary`
+    columns, a change beats the stored row, and among changes the
     greatest `tie_breakers` (columns only the changes carry) win.  Only the
     buckets holding a changed key are read and replaced.
     """
@@ -62,7 +68,7 @@ def upsert(
     staged = changes.select(
         *columns, F.lit(True).alias("_is_change"), *[F.col(c).alias(f"_t{i}") for i, c in enumerate(tie_breakers)]
     )
-    touched = staged.select(bucket_of(F.col(key), buckets).alias(BUCKET)).distinct()
+    touched = staged.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
     existing = current.join(touched, BUCKET, "left_semi").select(
         *columns,
         F.lit(False).alias("_is_change"),
@@ -70,8 +76,10 @@ def upsert(
     )
     candidates = existing.unionByName(staged)
     rank = F.struct(*[F.col(c) for c in primary], F.col("_is_change"), *[F.col(f"_t{i}") for i in range(len(tie_breakers))])
-    winners = candidates.groupBy(key).agg(F.max(F.struct(rank.alias("r"), F.struct(*columns).alias("row"))).alias("w"))
-    out = winners.select(*[F.col(f"w.row.{c}").alias(c) for c in columns]).withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    winners = candidates.groupBy(*_keys(key)).agg(
+        F.max(F.struct(rank.alias("r"), F.struct(*columns).alias("row"))).alias("w")
+    )
+    out = winners.select(*[F.col(f"w.row.{c}").alias(c) for c in columns]).withColumn(BUCKET, bucket_of(key, buckets))
     # Materialise before overwriting the buckets it was read from.
     out = out.checkpoint()
     out.select(*current.columns).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)

@@ -3,10 +3,11 @@
 The aggregations are keyed by reading-time windows and count every reading
 however late it lands, so each window's state stays open; the state grows
 with the time span covered (minutes x keys), not with the number of rows.
-After every micro-batch the complete, current result replaces the result
-table (``foreachBatch`` with an overwrite, which is idempotent if a batch is
-replayed after a failure), and the checkpoint lets a restart resume without
-recounting.
+Each micro-batch emits only the windows it changed (update mode), and those
+rows are merged by key into a result table laid out in hash buckets of the
+key: only the buckets holding changed windows are rewritten, and replaying
+a batch after a failure writes the same values again.  The checkpoint lets
+a restart resume without recounting.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import epoch_ms, floor_to, magnitude
+from sensorlake.sinks.upsert import BUCKET, create_bucketed, upsert
 from sensorlake.streaming.incremental import parsed_records
 
 
@@ -62,24 +64,32 @@ def sliding_motion(readings: DataFrame, length_ms: int = 300_000, slide_ms: int
 
 def run_to_table(
     aggregated: DataFrame,
+    table: tuple[str, str],
     result_path: str,
     checkpoint: str,
-    fmt: str = "parquet",
-) -> None:
-    """Run a streaming aggregation over everything available, keeping its
-    complete current result at `result_path`."""
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(result_path)
+    keys: list[str],
+    buckets: int = 16,
+) -> DataFrame:
+    """Run a streaming aggregation over everything newly available, merging
+    the windows each batch changes into `table`; return the table."""
+    spark = aggregated.sparkSession
+    name = f"{table[0]}.{table[1]}"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not spark.catalog.tableExists(name):
+            create_bucketed(batch, table, result_path, keys, buckets)
+        else:
+            upsert(spark, batch, table, keys, buckets=buckets)
 
     query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return spark.table(name).drop(BUCKET)
 
 
 def readings_stream(lines: DataFrame) -> DataFrame:
