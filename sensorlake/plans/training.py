@@ -213,8 +213,9 @@ def step_detection(customers: DataFrame, readings: DataFrame, steps: DataFrame,
 
     Labels come from the own-device training pairs; features are the three
     axes and the magnitude.  Users are split by a hash so a person's
-    readings are all in training or all in testing.  Returns one row per
-    held-out reading with label, probability and prediction.
+    readings are all in training or all in testing.  Returns every distinct
+    trusted reading with its split ('train' or 'test'), label, probability
+    and prediction; held-out quality is read off the 'test' rows.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -231,16 +232,17 @@ def step_detection(customers: DataFrame, readings: DataFrame, steps: DataFrame,
         magnitude(F.col("x"), F.col("y"), F.col("z")).alias("magnitude"),
         F.col("_lu").isNotNull().cast("double").alias("label"),
     )
-    bucket = F.pmod(F.xxhash64("user"), F.lit(1000)) < F.lit(int(test_share * 1000))
+    held_out = (F.xxhash64("user").cast("double") / F.lit(2.0**64) + F.lit(0.5)) < F.lit(test_share)
     features = VectorAssembler(inputCols=["x", "y", "z", "magnitude"], outputCol="features")
-    train = features.transform(labelled.where(~bucket))
-    test = features.transform(labelled.where(bucket))
-    model = LogisticRegression(maxIter=50, regParam=0.0, featuresCol="features", labelCol="label").fit(train)
-    scored = model.transform(test)
+    data = features.transform(labelled.withColumn("split", F.when(held_out, "test").otherwise("train")))
+    model = LogisticRegression(maxIter=50, regParam=0.0, featuresCol="features", labelCol="label").fit(
+        data.where(F.col("split") == "train")
+    )
+    scored = model.transform(data)
     from pyspark.ml.functions import vector_to_array
 
     return scored.select(
-        "user", "timestamp", "x", "y", "z",
+        "user", "timestamp", "x", "y", "z", "split",
         F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("probability"),
         F.col("prediction").cast("int").alias("prediction"),

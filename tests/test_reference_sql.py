@@ -7,16 +7,47 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from sensorlake.plans import jobs
+from sensorlake.plans import feeds, jobs
 from sensorlake.plans.reference import all_reference_sql
 
 REFERENCE = all_reference_sql()
 
+# Queries whose job lives beside the operators it demonstrates.
+FEED_JOBS = {
+    "filter_not_null": feeds.public_sharing_customers,
+    "project_columns": feeds.reading_axis_z,
+    "project_star": feeds.steps_of_registered_devices_sql,
+    "join_keep_left": feeds.steps_of_registered_devices,
+    "sql_over_frames": feeds.readings_with_customer_name,
+    "join_on_keys": feeds.readings_joined_to_customers,
+    "join_exists_distinct": feeds.customers_with_readings,
+    "join_on_timestamp": feeds.landing_feeds_on_time,
+    "distinct_rows": feeds.sharing_date_pairs,
+    "quality_observe": feeds.customer_feed_profile,
+    "sink_json": feeds.trusted_customers_rewritten,
+    "sink_register_table": feeds.trusted_readings_registered,
+    "scan_catalog_table": feeds.customer_feed_by_name,
+    "sink_partitioned": feeds.steps_by_day_number,
+}
+
+
+def job_for(name):
+    return FEED_JOBS.get(name) or getattr(jobs, name)
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_query_matches_reference_sql(spark, data_dir, folder, name):
     src = os.path.join(data_dir, folder)
-    got = rows_of_spark(getattr(jobs, name)(spark, src))
+    got = rows_of_spark(job_for(name)(spark, src))
     want = rows_of_duck(duck(src), REFERENCE[name])
     assert diff(got, want) is None, diff(got, want)
+
+
+def test_quality_rule_rows(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    got = sorted(tuple(r) for r in feeds.trusted_column_rules(spark, src).collect())
+    assert got == [("ColumnCount > 0", 10.0, True), ("ColumnCount > 10", 10.0, False)]
+    published = feeds.published_rule_results(spark, src).collect()
+    assert len(published) == 4
+    assert {r["context"] for r in published} == {"customer_trusted_quality_check", "customer_trusted_nightly"}
