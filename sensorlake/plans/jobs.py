@@ -2,8 +2,8 @@
 landing tables (as Parquet) and returns the job's result as a DataFrame.
 
 Jobs that publish zone tables write them under a fresh folder inside the
-cluster's shared folder (``spark.checkpoint.dir``) and register them in the
-``sensorlake`` database.
+cluster's shared folder (``spark.checkpoint.dir``) and register them in a
+catalog database of that run's own.
 """
 
 from __future__ import annotations
@@ -384,3 +384,14 @@ def step_trainer_by_day(spark: SparkSession, source: str) -> DataFrame:
 
     land = _land(spark, source)
     return lake_jobs.steps_by_day(pipeline.ZoneStore.fresh(spark), land.customers(), land.readings(), land.steps())
+
+
+def consent_purge_apply(spark: SparkSession, source: str) -> DataFrame:
+    """Publish all zones, delete the rows of customers who withdrew research
+    consent, rebuild the curated zones and return the training table."""
+    from sensorlake.plans import lake_jobs
+
+    land = _land(spark, source)
+    store = pipeline.ZoneStore.fresh(spark)
+    pipeline.run(store, land.customers(), land.readings(), land.steps())
+    return lake_jobs.purge_withdrawn(store, land.customers())

@@ -55,8 +55,12 @@ class ZoneStore:
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "lake", **kw) -> "ZoneStore":
-        """A store in a new folder under the cluster's shared folder."""
-        return cls(spark, new_run_folder(spark, purpose), **kw)
+        """A store in a new folder under the cluster's shared folder, with
+        its own catalog database (unless one is given), so one run never
+        attaches to tables another run registered."""
+        root = new_run_folder(spark, purpose)
+        kw.setdefault("database", "sensorlake_" + root.rsplit("-", 1)[-1])
+        return cls(spark, root, **kw)
 
     def path(self, table: str) -> str:
         entity, zone = ZONE_LOCATIONS.get(table, (table, "data"))
