@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake import schemas
 from sensorlake.functions import magnitude, utc_day
 from sensorlake.operators.asof import band_join
 from sensorlake.operators.kmeans import kmeans

@@ -148,8 +148,3 @@ def quarantine_reason(feed: Column, body: Column, obj: Column) -> Column:
         r = _feed_reason(schema, join_field)
         by_feed = F.when(feed == F.lit(name), r) if by_feed is None else by_feed.when(feed == F.lit(name), r)
     return F.when(is_blank(body), "empty").when(obj.isNull(), "malformed").otherwise(by_feed)
-
-
-def top_level_keys(obj: Column) -> Column:
-    """Top-level key spellings of the object, repeats kept."""
-    return F.map_keys(obj)
