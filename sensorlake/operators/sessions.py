@@ -4,56 +4,62 @@ A session of a key is a maximal run of its rows, in time order, where no gap
 between consecutive rows exceeds `gap` milliseconds.
 
 A plain window partitioned by the key would put all rows of a key in one
-task; one bench-rig account can hold a tenth of all readings.  Instead rows
-are windowed by (key, time chunk).  The first row of a chunk looks back to
-the last instant of the key's previous non-empty chunk, taken from a small
-per-chunk summary (keys x chunks rows, not readings).  A session that spans
-chunk boundaries is stitched by carrying the latest session start forward
-over that summary.  Every step is a built-in window or aggregate.
+task; one bench-rig account can hold a tenth of all readings.  Instead the
+rows are read once and windowed by (key, time chunk): inside a chunk they
+are cut into session pieces, which are aggregated on the spot.  Pieces of
+one chunk are more than `gap` apart by construction, so only pieces on
+either side of a chunk boundary can belong together; a second, much smaller
+window over the pieces of each key stitches them into sessions.  The
+session aggregates are sums of the piece aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_session_start(
-    df: DataFrame, key: str, time: str, gap: int, chunk: int = 600_000
+def gap_sessions(
+    df: DataFrame,
+    key: str,
+    time: str,
+    gap: int,
+    sums: dict[str, Column] | None = None,
+    chunk: int = 600_000,
 ) -> DataFrame:
-    """Add `session_start`: the first instant of the session each row is in.
+    """One row per session: key, session_start, session_end, readings and,
+    for each entry of `sums`, the sum of that expression over the session.
 
-    Rows with a null key or time are dropped.  Rows sharing an instant are
+    Rows with a null key or time are left out.  Rows sharing an instant are
     in the same session.  `chunk` (ms) bounds the rows one window task sees
     for a single key.
     """
-    rows = df.where(df[key].isNotNull() & df[time].isNotNull()).withColumn(
-        "_chunk", F.floor(F.col(time) / F.lit(chunk))
+    sums = sums or {}
+    t = F.col(time)
+    rows = df.where(F.col(key).isNotNull() & t.isNotNull()).withColumn(
+        "_chunk", F.floor(t / F.lit(chunk))
     )
-    k, t, c = F.col(key), F.col(time), F.col("_chunk")
-
-    # Per (key, chunk): last instant of the previous non-empty chunk.
-    chunks = rows.groupBy(key, "_chunk").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    by_key = Window.partitionBy(key).orderBy("_chunk")
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_key))
-
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(time)
-    marked = (
-        rows.join(chunks.select(key, "_chunk", "_prev_last"), [key, "_chunk"], "inner")
-        .withColumn("_prev", F.coalesce(F.lag(t).over(in_chunk), F.col("_prev_last")))
-        .withColumn("_new", F.col("_prev").isNull() | ((t - F.col("_prev")) > F.lit(gap)))
-    )
-    # Latest session start inside the chunk up to each row (null if the
-    # chunk continues a session begun earlier).
+    prev = F.lag(t).over(in_chunk)
+    rows = rows.withColumn("_new", prev.isNull() | ((t - prev) > F.lit(gap)))
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn(
-        "_local_start", F.max(F.when(F.col("_new"), t)).over(upto)
+    rows = rows.withColumn("_piece", F.max(F.when(F.col("_new"), t)).over(upto))
+    pieces = rows.groupBy(key, "_piece").agg(
+        F.max(time).alias("_end"),
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(expr).alias(f"_s_{name}") for name, expr in sums.items()],
+    )
+    by_key = Window.partitionBy(key).orderBy("_piece")
+    prev_end = F.lag("_end").over(by_key)
+    pieces = pieces.withColumn("_joins", prev_end.isNotNull() & ((F.col("_piece") - prev_end) <= F.lit(gap)))
+    pieces = pieces.withColumn(
+        "session_start",
+        F.max(F.when(~F.col("_joins"), F.col("_piece"))).over(
+            by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
-    # Per chunk: latest session start in it; carried forward over chunks.
-    starts = marked.groupBy(key, "_chunk").agg(F.max(F.when(F.col("_new"), t)).alias("_chunk_start"))
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carried", F.max("_chunk_start").over(before))
-    out = marked.join(starts.select(key, "_chunk", "_carried"), [key, "_chunk"], "inner").withColumn(
-        "session_start", F.coalesce(F.col("_local_start"), F.col("_carried"))
+    return pieces.groupBy(key, "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum("_rows").alias("readings"),
+        *[F.sum(f"_s_{name}").alias(name) for name in sums],
     )
-    return out.drop("_chunk", "_prev_last", "_prev", "_new", "_local_start", "_carried")

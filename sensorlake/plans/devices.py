@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions import norm_text, utc_day
 from sensorlake.operators.components import component_labels
 from sensorlake.operators.relational import key_counts
-from sensorlake.operators.sessions import with_session_start
+from sensorlake.operators.sessions import gap_sessions
 from sensorlake.plans import zones
 
 CONSENT = "sharewithresearchasofdate"
@@ -192,15 +192,15 @@ def distance_outliers(steps: DataFrame, z: float = 3.0) -> DataFrame:
 
 def trainer_sessions(steps: DataFrame, gap: int = 30_000) -> DataFrame:
     """Use sessions of each device separated by more than `gap` ms."""
-    s = with_session_start(
+    valid_d = F.when(_valid_distance(), F.col("distancefromobject").cast("double"))
+    s = gap_sessions(
         steps.select("serialnumber", "sensorreadingtime", "distancefromobject"),
         "serialnumber", "sensorreadingtime", gap,
+        sums={"_dist": valid_d, "_valid": F.when(_valid_distance(), F.lit(1))},
     )
-    valid_d = F.when(_valid_distance(), F.col("distancefromobject").cast("double"))
-    return s.groupBy("serialnumber", "session_start").agg(
-        F.max("sensorreadingtime").alias("session_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(valid_d).alias("mean_distance"),
+    return s.select(
+        "serialnumber", "session_start", "session_end", "readings",
+        (F.col("_dist") / F.col("_valid")).alias("mean_distance"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import floor_to, magnitude, utc_day
 from sensorlake.operators.heavy_hitters import heavy_hitters
-from sensorlake.operators.sessions import with_session_start
+from sensorlake.operators.sessions import gap_sessions
 
 AXES = ["x", "y", "z"]
 
@@ -47,12 +47,10 @@ def resample_1s(readings: DataFrame) -> DataFrame:
 
 def phone_sessions(readings: DataFrame, gap: int = 30_000) -> DataFrame:
     """Sessions of each user separated by more than `gap` ms without readings."""
-    s = with_session_start(readings.select("user", "timestamp"), "user", "timestamp", gap)
-    return (
-        s.groupBy("user", "session_start")
-        .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("readings"))
-        .withColumn("duration_ms", F.col("session_end") - F.col("session_start"))
-        .select("user", "session_start", "session_end", "readings", "duration_ms")
+    s = gap_sessions(readings.select("user", "timestamp"), "user", "timestamp", gap)
+    return s.select(
+        "user", "session_start", "session_end", "readings",
+        (F.col("session_end") - F.col("session_start")).alias("duration_ms"),
     )
 
 

@@ -14,7 +14,7 @@ from sensorlake.operators.heavy_hitters import heavy_hitters
 from sensorlake.operators.kmeans import kmeans
 from sensorlake.operators.quality import evaluate, parse_rule
 from sensorlake.operators.regression import least_squares
-from sensorlake.operators.sessions import with_session_start
+from sensorlake.operators.sessions import gap_sessions
 from sensorlake.plans import jobs
 
 
@@ -47,8 +47,8 @@ def test_sessions_match_python_across_chunk_sizes(spark, chunk):
             rows.append((k, t))
     rows += [("a", None)]
     df = spark.createDataFrame(rows, "k string, t bigint")
-    got = with_session_start(df, "k", "t", gap=10, chunk=chunk).groupBy("k", "session_start").count().collect()
-    assert {(r["k"], r["session_start"]): r["count"] for r in got} == python_sessions(rows, 10)
+    got = gap_sessions(df, "k", "t", gap=10, chunk=chunk).collect()
+    assert {(r["k"], r["session_start"]): r["readings"] for r in got} == python_sessions(rows, 10)
 
 
 def test_phone_sessions_sf(spark, data_dir):
