@@ -12,17 +12,21 @@ from sensorlake.streaming.incremental import parsed_records
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Accelerometer readings of a line stream, keeping the first delivery
-    of each (user, instant).
+    of each (user, instant): the line with the least arrival, then path,
+    then line number.
 
-    Files stream in arrival order and lines keep file order, so with one
-    file per micro-batch the row kept is the one with the least arrival,
-    path and line number.  The de-duplication state holds one entry per
-    (user, instant) seen, in the checkpointed state store.
+    A streaming aggregate keeps, per (user, instant), the least (arrival,
+    path, line) seen so far, so the answer does not depend on how files are
+    grouped into micro-batches or on their order.  The state holds one entry
+    per (user, instant), in the checkpointed state store.
     """
     r = parsed_records(lines, "accelerometer").where(
         F.col("user").isNotNull() & F.col("timestamp").isNotNull()
     )
-    return r.dropDuplicates(["user", "timestamp"]).select("user", "timestamp", "x", "y", "z", "path", "line_no")
+    first = r.groupBy("user", "timestamp").agg(
+        F.min(F.struct("received_at", "path", "line_no", "x", "y", "z")).alias("f")
+    )
+    return first.select("user", "timestamp", "f.x", "f.y", "f.z", "f.path", "f.line_no")
 
 
 def training_pairs(
