@@ -141,11 +141,14 @@ def nearest_accel_asof(customers: DataFrame, readings: DataFrame, steps: DataFra
     """Each trusted step row with its owners' latest phone reading at or up
     to `window` ms before it (ties: least user, then x, y, z)."""
     z = zones.all_zones(customers, readings, steps)
-    st, at, cc = z["step_trainer_trusted"], z["accelerometer_trusted"], z["customer_curated"]
+    st, cc = z["step_trainer_trusted"], z["customer_curated"]
     keys = st.select("sensorreadingtime", "serialnumber").where(F.col("sensorreadingtime").isNotNull()).distinct()
     owners = _owners(cc)
     keyed = keys.join(owners, F.col("serialnumber") == F.col("_os")).drop("_os")
-    cand = at.select(F.col("user").alias("_u"), F.col("timestamp").alias("_t"), "x", "y", "z").distinct()
+    # Owners are curated, hence trusted, so every reading of an owner is a
+    # trusted reading; the minimum below ignores repeats, so the landing
+    # readings serve directly, without the multiplying trusted join.
+    cand = readings.select(F.col("user").alias("_u"), F.col("timestamp").alias("_t"), "x", "y", "z")
     pairs = band_join(keyed, cand, "_owner", "_u", "sensorreadingtime", "_t", before=window, after=0)
     best = pairs.groupBy(F.col("sensorreadingtime").alias("_k_t"), F.col("serialnumber").alias("_k_s")).agg(
         F.min(F.struct((-F.col("_t")).alias("nt"), F.col("_u").alias("user"), "x", "y", "z")).alias("b")
@@ -164,11 +167,13 @@ def accel_within_tolerance(customers: DataFrame, readings: DataFrame, steps: Dat
     """Distinct trusted step rows paired with distinct trusted phone rows of
     the device's owners within `tolerance` ms either side."""
     z = zones.all_zones(customers, readings, steps)
-    st, at, cc = z["step_trainer_trusted"], z["accelerometer_trusted"], z["customer_curated"]
+    st, cc = z["step_trainer_trusted"], z["customer_curated"]
     s = st.distinct()
     owners = _owners(cc)
     keyed = s.join(owners, F.col("serialnumber") == F.col("_os")).drop("_os")
-    a = at.distinct().select(F.col("user").alias("_u"), F.col("timestamp").alias("_t"), "x", "y", "z")
+    # Readings of an owner are trusted readings (owners are curated, hence
+    # trusted), so distinct landing readings are the distinct trusted rows.
+    a = readings.select(F.col("user").alias("_u"), F.col("timestamp").alias("_t"), "x", "y", "z").distinct()
     pairs = band_join(keyed, a, "_owner", "_u", "sensorreadingtime", "_t", before=tolerance, after=tolerance)
     return pairs.select(
         "sensorreadingtime", "serialnumber", "distancefromobject",
