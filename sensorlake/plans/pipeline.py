@@ -13,7 +13,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import quality
 from sensorlake.plans import zones
@@ -85,10 +86,35 @@ class ZoneStore:
         return rows
 
     def publish_zone(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Check, write and register one zone output; return it read by name."""
-        self.check(name, df)
-        write_dataset(df, self.path(name), table=(self.database, name), fmt=self.fmt, mode=mode)
-        return self.table(name)
+        """Write and register one zone output, then check it; return it read
+        by name.
+
+        Row and non-null counts are observed while the output is written
+        (no extra pass) and recorded in ``zone_observations``.  Rules that
+        need the data are evaluated on the written table, so the transform
+        is not computed twice.  Neither step can block the write.
+        """
+        observation = Observation(f"{name}_write")
+        observed = df.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count(F.col(c)).alias(f"non_null:{c}") for c in df.columns],
+        )
+        write_dataset(observed, self.path(name), table=(self.database, name), fmt=self.fmt, mode=mode)
+        self.record_observations(name, observation)
+        table = self.table(name)
+        self.check(name, table)
+        return table
+
+    def record_observations(self, name: str, observation: Observation) -> None:
+        """Append the counts observed during a write, best effort."""
+        try:
+            values = observation.get
+            rows = [(name, metric, float(v)) for metric, v in values.items()]
+            frame = self.spark.createDataFrame(rows, "table_name string, metric string, value double")
+            frame.write.mode("append").format("parquet").saveAsTable(qualified(self.database, "zone_observations"))
+        except Exception as exc:  # observations are informational only
+            log.warning("recording observations of %s failed: %s", name, exc)
 
 
 def run_customer_trusted(store: ZoneStore, customer_landing: DataFrame) -> DataFrame:

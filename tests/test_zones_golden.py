@@ -86,3 +86,12 @@ def test_failing_rule_does_not_block_write(spark, landing, scratch):
     assert out.count() == 7
     outcomes = [r["outcome"] for r in spark.table("golden_rules.quality_results").collect()]
     assert outcomes == ["fail"]
+
+
+def test_write_observations_are_recorded(spark, landing, scratch):
+    store = pipeline.ZoneStore(spark, scratch, database="golden_obs")
+    pipeline.run(store, *landing)
+    obs = {(r["table_name"], r["metric"]): r["value"] for r in spark.table("golden_obs.zone_observations").collect()}
+    assert obs[("customer_trusted", "rows")] == 7
+    assert obs[("machine_learning_curated", "rows")] == 10
+    assert obs[("customer_trusted", "non_null:email")] == 6
