@@ -116,9 +116,23 @@ def readings_with_consent_as_of(spark: SparkSession, source: str) -> DataFrame:
 
 
 def consent_withdrawal_purge(spark: SparkSession, source: str) -> DataFrame:
-    """Withdrawn customers and the trusted rows a purge removes."""
+    """Withdrawn customers and the trusted rows the purge removes.
+
+    Publishes the zones, fixes the report (checkpointed) before anything is
+    deleted, deletes those rows from the published trusted tables, rebuilds
+    the curated ones, and returns the report.  Running the purge again
+    deletes nothing more.
+    """
+    from sensorlake.plans import lake_jobs
+    from sensorlake.runtime import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     land = _land(spark, source)
-    return consent.withdrawal_purge_report(land.customers(), land.readings(), land.steps())
+    store = pipeline.ZoneStore.fresh(spark)
+    pipeline.run(store, land.customers(), land.readings(), land.steps())
+    report = consent.withdrawal_purge_report(land.customers(), land.readings(), land.steps()).checkpoint()
+    lake_jobs.purge_withdrawn(store, land.customers())
+    return report
 
 
 def accelerometer_after_consent(spark: SparkSession, source: str) -> DataFrame:
