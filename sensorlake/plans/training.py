@@ -237,17 +237,21 @@ def step_detection(customers: DataFrame, readings: DataFrame, steps: DataFrame,
         F.col("_lu").isNotNull().cast("double").alias("label"),
     )
     held_out = (F.xxhash64("user").cast("double") / F.lit(2.0**64) + F.lit(0.5)) < F.lit(test_share)
-    features = VectorAssembler(inputCols=["x", "y", "z", "magnitude"], outputCol="features")
-    data = features.transform(labelled.withColumn("split", F.when(held_out, "test").otherwise("train")))
+    inputs = ["x", "y", "z", "magnitude"]
+    data = labelled.withColumn("split", F.when(held_out, "test").otherwise("train"))
+    features = VectorAssembler(inputCols=inputs, outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.0, featuresCol="features", labelCol="label").fit(
-        data.where(F.col("split") == "train")
+        features.transform(data.where(F.col("split") == "train"))
     )
-    scored = model.transform(data)
-    from pyspark.ml.functions import vector_to_array
-
-    return scored.select(
+    # The fitted model is four coefficients and an intercept; scoring with a
+    # built-in expression keeps the scoring pass inside generated code.
+    linear = F.lit(float(model.intercept))
+    for name, coefficient in zip(inputs, model.coefficients.toArray()):
+        linear = linear + F.col(name) * F.lit(float(coefficient))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+    return data.select(
         "user", "timestamp", "x", "y", "z", "split",
         F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("int").alias("prediction"),
+        probability.alias("probability"),
+        (probability > 0.5).cast("int").alias("prediction"),
     )
