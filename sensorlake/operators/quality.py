@@ -229,10 +229,22 @@ def publish(
     publish is logged and swallowed so it never stops the job.  Returns the
     run id, or None when publishing failed.
     """
+    return publish_many(spark, [(context, rows)], results_table, run_id)
+
+
+def publish_many(
+    spark: SparkSession,
+    batches: list[tuple[str | None, list[tuple]]],
+    results_table: str,
+    run_id: str | None = None,
+) -> str | None:
+    """`publish` for several (context, rows) batches in one append."""
     run_id = run_id or uuid.uuid4().hex
     try:
         data = [
-            (context or f"{r[0]}_quality_check", r[1], r[2], r[3], r[4], run_id) for r in rows
+            (context or f"{r[0]}_quality_check", r[1], r[2], r[3], r[4], run_id)
+            for context, rows in batches
+            for r in rows
         ]
         frame = spark.createDataFrame(
             data,

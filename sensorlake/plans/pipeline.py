@@ -50,6 +50,8 @@ class ZoneStore:
     fmt: str = "json"
     results_table: str = "quality_results"
     rules: dict[str, list[tuple[int, str]]] = field(default_factory=dict)
+    pending_results: list[tuple] = field(default_factory=list)
+    pending_observations: list[tuple] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         ensure_database(self.spark, self.database, f"{self.root}/_catalog/{self.database}.db")
@@ -74,18 +76,33 @@ class ZoneStore:
         return qualified(self.database, self.results_table)
 
     def check(self, name: str, df: DataFrame, context: str | None = None) -> list[tuple]:
-        """Evaluate the table's rules and publish them; never raises for a
-        failing rule or a failed publish."""
+        """Evaluate the table's rules and queue the results for publishing;
+        never raises for a failing rule."""
         rules = self.rules.get(name, DEFAULT_RULES)
         try:
             rows = quality.evaluate(df, rules, ruleset=name)
         except Exception as exc:  # evaluation problems must not block the write
             log.warning("quality evaluation of %s failed: %s", name, exc)
             return []
-        quality.publish(self.spark, rows, self.results_name(), context=context or name)
+        self.pending_results.append((context or name, rows))
         return rows
 
-    def publish_zone(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
+    def flush(self) -> None:
+        """Publish queued quality results and write observations, best
+        effort: one write per table however many steps ran."""
+        results, self.pending_results = self.pending_results, []
+        if results:
+            quality.publish_many(self.spark, results, self.results_name())
+        observations, self.pending_observations = self.pending_observations, []
+        if not observations:
+            return
+        try:
+            frame = self.spark.createDataFrame(observations, "table_name string, metric string, value double")
+            frame.write.mode("append").format("parquet").saveAsTable(qualified(self.database, "zone_observations"))
+        except Exception as exc:  # observations are informational only
+            log.warning("recording observations failed: %s", exc)
+
+    def publish_zone(self, name: str, df: DataFrame, mode: str = "overwrite", flush: bool = True) -> DataFrame:
         """Write and register one zone output, then check it; return it read
         by name.
 
@@ -101,51 +118,46 @@ class ZoneStore:
             *[F.count(F.col(c)).alias(f"non_null:{c}") for c in df.columns],
         )
         write_dataset(observed, self.path(name), table=(self.database, name), fmt=self.fmt, mode=mode)
-        self.record_observations(name, observation)
+        try:
+            self.pending_observations += [(name, m, float(v)) for m, v in observation.get.items()]
+        except Exception as exc:  # observations are informational only
+            log.warning("reading observations of %s failed: %s", name, exc)
         table = self.table(name)
         self.check(name, table)
+        if flush:
+            self.flush()
         return table
 
-    def record_observations(self, name: str, observation: Observation) -> None:
-        """Append the counts observed during a write, best effort."""
-        try:
-            values = observation.get
-            rows = [(name, metric, float(v)) for metric, v in values.items()]
-            frame = self.spark.createDataFrame(rows, "table_name string, metric string, value double")
-            frame.write.mode("append").format("parquet").saveAsTable(qualified(self.database, "zone_observations"))
-        except Exception as exc:  # observations are informational only
-            log.warning("recording observations of %s failed: %s", name, exc)
-
 
-def run_customer_trusted(store: ZoneStore, customer_landing: DataFrame) -> DataFrame:
-    return store.publish_zone("customer_trusted", zones.customer_trusted(customer_landing))
+def run_customer_trusted(store: ZoneStore, customer_landing: DataFrame, flush: bool = True) -> DataFrame:
+    return store.publish_zone("customer_trusted", zones.customer_trusted(customer_landing), flush=flush)
 
 
-def run_accelerometer_trusted(store: ZoneStore, accelerometer_landing: DataFrame) -> DataFrame:
+def run_accelerometer_trusted(store: ZoneStore, accelerometer_landing: DataFrame, flush: bool = True) -> DataFrame:
     trusted = store.table("customer_trusted")
     return store.publish_zone(
-        "accelerometer_trusted", zones.accelerometer_trusted(accelerometer_landing, trusted)
+        "accelerometer_trusted", zones.accelerometer_trusted(accelerometer_landing, trusted), flush=flush
     )
 
 
-def run_customer_curated(store: ZoneStore) -> DataFrame:
+def run_customer_curated(store: ZoneStore, flush: bool = True) -> DataFrame:
     trusted = store.table("customer_trusted")
     readings = store.table("accelerometer_trusted")
-    return store.publish_zone("customer_curated", zones.customer_curated(trusted, readings))
+    return store.publish_zone("customer_curated", zones.customer_curated(trusted, readings), flush=flush)
 
 
-def run_step_trainer_trusted(store: ZoneStore, step_trainer_landing: DataFrame) -> DataFrame:
+def run_step_trainer_trusted(store: ZoneStore, step_trainer_landing: DataFrame, flush: bool = True) -> DataFrame:
     curated = store.table("customer_curated")
     return store.publish_zone(
-        "step_trainer_trusted", zones.step_trainer_trusted(step_trainer_landing, curated)
+        "step_trainer_trusted", zones.step_trainer_trusted(step_trainer_landing, curated), flush=flush
     )
 
 
-def run_machine_learning_curated(store: ZoneStore) -> DataFrame:
+def run_machine_learning_curated(store: ZoneStore, flush: bool = True) -> DataFrame:
     steps = store.table("step_trainer_trusted")
     readings = store.table("accelerometer_trusted")
     return store.publish_zone(
-        "machine_learning_curated", zones.machine_learning_curated(steps, readings)
+        "machine_learning_curated", zones.machine_learning_curated(steps, readings), flush=flush
     )
 
 
@@ -157,17 +169,21 @@ def run(
     until: str = "machine_learning_curated",
 ) -> DataFrame:
     """Run the zone jobs in order up to and including `until`; return that
-    table as read back from the catalog."""
+    table as read back from the catalog.  Quality results and observations
+    of all steps are published once at the end, also when a step fails."""
     steps = {
-        "customer_trusted": lambda: run_customer_trusted(store, customer_landing),
-        "accelerometer_trusted": lambda: run_accelerometer_trusted(store, accelerometer_landing),
-        "customer_curated": lambda: run_customer_curated(store),
-        "step_trainer_trusted": lambda: run_step_trainer_trusted(store, step_trainer_landing),
-        "machine_learning_curated": lambda: run_machine_learning_curated(store),
+        "customer_trusted": lambda: run_customer_trusted(store, customer_landing, flush=False),
+        "accelerometer_trusted": lambda: run_accelerometer_trusted(store, accelerometer_landing, flush=False),
+        "customer_curated": lambda: run_customer_curated(store, flush=False),
+        "step_trainer_trusted": lambda: run_step_trainer_trusted(store, step_trainer_landing, flush=False),
+        "machine_learning_curated": lambda: run_machine_learning_curated(store, flush=False),
     }
     out = None
-    for name in ZONE_ORDER:
-        out = steps[name]()
-        if name == until:
-            break
+    try:
+        for name in ZONE_ORDER:
+            out = steps[name]()
+            if name == until:
+                break
+    finally:
+        store.flush()
     return out
