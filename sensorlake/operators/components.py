@@ -1,15 +1,14 @@
-"""Connected components of a bipartite node-link graph, by label propagation.
-
-Nodes (say emails) are linked through shared attributes (say serial
-numbers).  Every node starts labelled with itself; each round, an attribute
-takes the least label of its nodes and each node takes the least label of
-its attributes.  The labels stop changing after about the graph's diameter
-in rounds, and every node then carries the least node of its component.
-
-Each round is two grouped minimums (partial aggregation keeps a hot
-attribute cheap) and the labels are checkpointed to the shared folder each
-round, so lineage stays one round long and a lost executor recomputes at
-most one round.
+"""Connected components of large graphs by alternating star contractions.
+
+Each round has two steps.  In the first, every node ties its greater
+neighbours to the least node it knows; in the second, its smaller ones.  Both
+keep what is connected connected.  The edges end as stars around the least
+node of each component.  Long chains halve from round to round, so rounds grow
+with the logarithm of a component's length, and the loop runs until nothing
+changes.
+
+The edges are checkpointed to the shared folder each round: lineage stays one
+round long, and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -20,39 +19,45 @@ from pyspark.sql import functions as F
 from sensorlake.runtime import ensure_checkpoint_dir
 
 
-def component_labels(
-    nodes: DataFrame,
-    links: DataFrame,
-    node: str,
-    attribute: str,
-    max_rounds: int = 100,
-) -> DataFrame:
-    """(node, label) for every node: the least node of its component.
+def _star(edges: DataFrame) -> DataFrame:
+    """Every edge with `least`, the least node that its `u` has an edge to.
+
+    Grouping by a second key makes Spark exchange the minimums again for the
+    join, which lets it split the edges of a hot node there.
+    """
+    least = edges.groupBy("u", F.hash("u").alias("_spread")).agg(F.min("v").alias("least")).drop("_spread")
+    return edges.join(least, "u")
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of an edge between two different nodes.
+
+    `component` is the least node connected to it.  Edges with a null end are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    ends = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    current = ends.where("u != v").distinct().checkpoint()
+    state = None
+    while True:
+        digest = current.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if digest == state:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(current.select("v", "v").distinct())
+        state = digest
+        both = current.union(current.select("v", "u"))
+        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct()
+        small = _star(large).select(F.explode(F.array(F.struct("u", F.col("least").alias("v")), F.struct(F.col("v").alias("u"), F.col("least").alias("v")))).alias("e"))
+        current = small.select("e.*").where("u != v").distinct().checkpoint()
+
+
+def component_labels(nodes: DataFrame, links: DataFrame, node: str, attribute: str) -> DataFrame:
+    """(node, label) for every node: the least node it shares attributes with, transitively.
 
     `nodes` has a `node` column; `links` has `node` and `attribute`
     columns (nulls ignored).
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = (
-        links.select(node, attribute)
-        .where(F.col(node).isNotNull() & F.col(attribute).isNotNull())
-        .distinct()
-        .checkpoint()
-    )
-    labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("label", F.col(node))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        attr_label = (
-            links.join(labels, node).groupBy(attribute).agg(F.min("label").alias("alabel"))
-        )
-        proposed = links.join(attr_label, attribute).groupBy(node).agg(F.min("alabel").alias("plabel"))
-        updated = (
-            labels.join(proposed, node, "left")
-            .select(node, F.least("label", F.coalesce("plabel", "label")).alias("label"), F.col("label").alias("_old"))
-        )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select(node, "label")
-        if changed == 0:
-            break
-    return labels
+    links = links.select(node, attribute).where(F.col(node).isNotNull() & F.col(attribute).isNotNull()).distinct()
+    least = links.groupBy(attribute, F.hash(attribute).alias("_spread")).agg(F.min(node).alias("_least")).drop("_spread")
+    found = connected_components(links.join(least, attribute), node, "_least")
+    everyone = nodes.select(node).where(F.col(node).isNotNull()).distinct()
+    labels = everyone.join(found, everyone[node] == found["node"], "left")
+    return labels.select(everyone[node], F.coalesce("component", everyone[node]).alias("label"))
