@@ -7,8 +7,8 @@ node of each component.  Long chains halve from round to round, so rounds grow
 with the logarithm of a component's length, and the loop runs until nothing
 changes.
 
-The edges are checkpointed to the shared folder each round: lineage stays one
-round long, and a lost executor recomputes at most one round.
+The edges are written to the shared folder each round: lineage stays one round
+long, and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.runtime import ensure_checkpoint_dir
+from sensorlake.runtime import written
 
 
 def _star(edges: DataFrame) -> DataFrame:
@@ -34,9 +34,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
     `component` is the least node connected to it.  Edges with a null end are ignored.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     ends = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    current = ends.where("u != v").distinct().checkpoint()
+    current = written(ends.where("u != v").distinct(), "component-edges")
     state = None
     while True:
         digest = current.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
@@ -44,9 +43,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(current.select("v", "v").distinct())
         state = digest
         both = current.union(current.select("v", "u"))
-        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct()
+        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
         small = _star(large).select(F.explode(F.array(F.struct("u", F.col("least").alias("v")), F.struct(F.col("v").alias("u"), F.col("least").alias("v")))).alias("e"))
-        current = small.select("e.*").where("u != v").distinct().checkpoint()
+        current = written(small.select("e.*").where("u != v").distinct(), "component-edges")
 
 
 def component_labels(nodes: DataFrame, links: DataFrame, node: str, attribute: str) -> DataFrame:

@@ -64,3 +64,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_folder(spark)}/sensorlake/checkpoints")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` as a table in the shared folder: worked out once, and safe from lost executors."""
+    path = f"{new_run_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
