@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm import benchmark_search, mixing, near_duplicates, sharding, toxicity
-from sensorlake.llm.tables import written
-from sensorlake.runtime import read_table_file
+from sensorlake.runtime import read_table_file, written
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

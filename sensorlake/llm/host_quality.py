@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import WHITE, words, written
+from sensorlake.llm.tables import WHITE, words
+from sensorlake.runtime import written
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5

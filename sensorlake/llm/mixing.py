@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import chunk_of, chunk_offsets, random_key, set_aside, words, written
+from sensorlake.llm.tables import chunk_of, chunk_offsets, random_key, set_aside, words
+from sensorlake.runtime import written
 
 WEIGHTS = (3, 1, 2)
 ADDED = ("size", "source_size", "target", "taken")

@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import chunk_of, chunk_offsets, random_key, written
+from sensorlake.llm.tables import chunk_of, chunk_offsets, random_key
+from sensorlake.runtime import written
 
 PROBES = 256
 KEY_BITS = 63

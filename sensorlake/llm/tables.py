@@ -1,12 +1,10 @@
-"""Intermediate tables in the cluster's shared folder, and ordered running totals."""
+"""Words, repeatable random keys, and running totals over groups of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.runtime import new_run_folder
-
 #: Parts that a group is cut into by the leading bits of its rows' keys.
 CHUNK_BITS = 12
 
@@ -14,13 +12,6 @@ CHUNK_BITS = 12
 WHITE = " \t\n\x0b\x0c\r"
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` as a table of its own: worked out once, and safe from lost executors."""
-    path = f"{new_run_folder(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """The runs of characters between white space; null has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")
