@@ -68,8 +68,10 @@ def _responses(words: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
 
 def _log_odds(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, prior: float = 4.0) -> np.ndarray:
     """How much more often a bucket's words stand in toxic texts; rare words are drawn to 0."""
-    pairs = np.unique(owner.astype(np.int64) * (BUCKETS + 1) + words)
-    text, word = np.divmod(pairs, BUCKETS + 1)
+    order = np.lexsort((words, owner))
+    text, word = owner[order], words[order]
+    once = np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1]))
+    text, word = text[once], word[once]
     share = toxic.mean()
     hits = np.bincount(word, toxic[text], BUCKETS + 1)
     n = np.bincount(word, minlength=BUCKETS + 1)
@@ -88,7 +90,7 @@ def train(words: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, rounds: int
     """
     random = np.random.default_rng(seed)
     n = len(toxic)
-    owner = np.repeat(np.arange(n), np.diff(offsets))
+    owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(offsets))
     embeddings = random.normal(0, 0.05, (BUCKETS + 1, SIZE)).astype(np.float32)
     embeddings[:, 0] = _log_odds(words, owner, toxic)
     embeddings[BUCKETS] = 0
@@ -149,7 +151,7 @@ def best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
     return float((ranked[k] + ranked[min(k + 1, len(ranked) - 1)]) / 2)
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, most_documents: int = 6_000) -> Classifier:
     """Train on `docs` (doc_id, text, lang) with `labels` (doc_id, toxic).
 
     At most about `most_documents` labelled documents are used, chosen by a
