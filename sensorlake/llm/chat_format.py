@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,13 +110,16 @@ def digest(rendered: DataFrame) -> DataFrame:
     one, so a conversation may be longer than a task's memory.
     """
 
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    columns = pa.schema([
+        ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+    ])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
 
-        def row() -> tuple:
-            return current, n, turns.hexdigest(), learned_chars, loss.hexdigest(), chars
+        def row() -> dict:
+            return dict(zip(columns.names, (current, n, turns.hexdigest(), learned_chars, loss.hexdigest(), chars)))
 
         n = learned_chars = chars = 0
         turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -133,9 +135,9 @@ def digest(rendered: DataFrame) -> DataFrame:
                 loss.update(learned.encode())
                 n, learned_chars, chars = n + 1, learned_chars + len(learned), chars + length
             if rows:
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=names))
+                yield pa.RecordBatch.from_pylist(rows, columns)
         if n:
-            yield pa.RecordBatch.from_pandas(pd.DataFrame([row()], columns=names))
+            yield pa.RecordBatch.from_pylist([row()], columns)
 
     read = read_rendered(rendered).select("conv_id", "message", "role", "said", "learned", F.length("text").alias("length"))
     ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", "message")

@@ -81,12 +81,13 @@ def _log_odds(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray, prior: fl
     return odds
 
 
-def train(words: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, rounds: int = 4, rate: float = 0.05, seed: int = 7) -> Network:
+def train(words: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, steps: int = 240, rate: float = 0.2, seed: int = 7) -> Network:
     """Fit embeddings, filters and the logistic unit by stochastic gradient descent.
 
     Embeddings start from each word's log odds of toxicity in one place and
     small random numbers in the others.  Only the words that gave a filter its
-    strongest response get a gradient.
+    strongest response get a gradient.  There are about `steps` batches of 128
+    texts, whatever the number of texts.
     """
     random = np.random.default_rng(seed)
     n = len(toxic)
@@ -101,8 +102,9 @@ def train(words: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, rounds: int
     caches = [np.full_like(f, 0.1) for f in filters]
     cache_words, cache_unit = np.full(BUCKETS + 1, 0.1, np.float32), np.full(len(weights) + 1, 0.1)
 
-    for _ in range(rounds):
-        for batch in np.array_split(random.permutation(n), max(1, n // 128)):
+    n_batches = max(1, n // 128)
+    for _ in range(-(-steps // n_batches)):
+        for batch in np.array_split(random.permutation(n), n_batches):
             part = np.concatenate([words[offsets[i] : offsets[i + 1]] for i in batch])
             starts = np.concatenate([[0], np.cumsum(np.diff(offsets)[batch])])
             pooled, winners = [], []
