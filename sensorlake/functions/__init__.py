@@ -10,10 +10,9 @@ from sensorlake.functions.columns import (
 )
 from sensorlake.functions.json import (
     field_value,
-    is_one_object,
     parse_object,
     strict_bigint,
-    strict_float,
+    strict_number,
     strict_int,
 )
 
@@ -21,13 +20,12 @@ __all__ = [
     "epoch_ms",
     "field_value",
     "floor_to",
-    "is_one_object",
     "magnitude",
     "norm_text",
     "parse_object",
     "sha256_hex",
     "strict_bigint",
-    "strict_float",
+    "strict_number",
     "strict_int",
     "utc_day",
 ]

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: 0001-01-01 and 9999-12-31 in days since 1970-01-01.
+FIRST_DAY, LAST_DAY = -719162, 2932896
+
 
 def utc_day(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond instant.
 
-    Integer division keeps the arithmetic exact and independent of the
-    session time zone; null stays null.
+    It does not depend on the session time zone.  Null stays null, and so does
+    the day of an instant outside the years 1 to 9999, such as one in nanoseconds.
     """
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / F.lit(86400000)).cast("int"))
+    day = F.floor(ms / F.lit(86400000))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.when(day.between(FIRST_DAY, LAST_DAY), day).try_cast("int"))
 
 
 def floor_to(ms: Column, step: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OBJECT_MAP = "array<map<string,string>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A JSON number, as text.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -23,39 +23,37 @@ DECIMAL_INTEGER = r"^-?[0-9]+$"
 
 
 def wrapped_objects(body: Column) -> Column:
-    """The line parsed inside brackets, as an array of objects."""
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), OBJECT_MAP)
+    """The line parsed inside brackets, as an array of objects with typed values."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,variant>>", STRICT)
 
 
-def is_one_object(body: Column, wrapped: Column | None = None) -> Column:
-    """True when the text is exactly one JSON object (surrounding blanks allowed).
+def nested_object(body: Column) -> Column:
+    """The line parsed as the value of another object's key.
 
-    The line is parsed inside brackets, so trailing content after the first
-    object, or a second object, makes the array invalid or longer than one.
-    `wrapped` may pass an already computed `wrapped_objects(body)`.
+    Values keep strings unquoted and numbers, objects and arrays as JSON text.
     """
-    trimmed = F.trim(body, F.lit(" \t\r\n"))
-    if wrapped is None:
-        wrapped = wrapped_objects(body)
-    return F.coalesce(
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & (F.size(wrapped) == 1)
-        & wrapped.getItem(0).isNotNull(),
-        F.lit(False),
-    )
+    return F.from_json(F.concat(F.lit('{"o":'), body, F.lit("}")), "o map<string,string>", STRICT)["o"]
 
 
-def parse_object(body: Column, wrapped: Column | None = None) -> Column:
+def parse_object(body: Column, wrapped: Column | None = None, nested: Column | None = None) -> Column:
     """Top-level keys and values of a one-object line as map<string,string>,
-    null when the line is not exactly one JSON object.
+    null when the line is not exactly one JSON object (surrounding blanks
+    allowed).  Keys that repeat stay as separate entries.
 
-    Values keep strings unquoted and numbers, objects and arrays as JSON
-    text.  Keys that repeat stay as separate entries.
+    No text but a single object is valid both inside brackets, as the only
+    entry, and as a value.  `wrapped` and `nested` may pass what those two
+    functions gave for the line.
     """
-    if wrapped is None:
-        wrapped = wrapped_objects(body)
-    return F.when(is_one_object(body, wrapped), wrapped.getItem(0))
+    wrapped = wrapped_objects(body) if wrapped is None else wrapped
+    nested = nested_object(body) if nested is None else nested
+    trimmed = F.trim(body, F.lit(" \t\r\n"))
+    single = trimmed.startswith("{") & trimmed.endswith("}") & (F.size(wrapped) == 1) & F.get(wrapped, F.lit(0)).isNotNull()
+    return F.when(single, nested)
+
+
+def text_values(wrapped: Column) -> Column:
+    """For each value of the line's object, in order, whether it is a JSON string."""
+    return F.transform(F.map_values(F.get(wrapped, F.lit(0))), lambda v: F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False)))
 
 
 def key_matches(obj: Column, name: str) -> Column:
@@ -86,6 +84,12 @@ def folded_fields(obj: Column, keys_lower: Column) -> Column:
     return F.map_from_entries(once)
 
 
+def text_fields(is_text: Column, keys_lower: Column) -> Column:
+    """The lower-cased keys that hold a JSON string."""
+    entries = F.zip_with(keys_lower, is_text, lambda k, t: F.when(t, k))
+    return F.filter(entries, lambda k: k.isNotNull())
+
+
 def folded_value(fields: Column, name: str) -> Column:
     return F.try_element_at(fields, F.lit(name.lower()))
 
@@ -98,8 +102,8 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_INTEGER), text.try_cast(T.IntegerType()))
 
 
-def strict_float(text: Column) -> Column:
-    return F.when(text.rlike(JSON_NUMBER), text.try_cast(T.FloatType()))
+def strict_number(text: Column, data_type: T.DataType) -> Column:
+    return F.when(text.rlike(JSON_NUMBER), text.try_cast(data_type))
 
 
 def typed_value(text: Column, data_type: T.DataType) -> Column:
@@ -109,5 +113,5 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.IntegerType):
         return strict_int(text)
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return strict_float(text).cast(data_type)
+        return strict_number(text, data_type)
     return text.cast(data_type)

@@ -6,8 +6,11 @@ the right side is first reduced to one row per key with its multiplicity
 (a partial-then-final aggregate, so only distinct keys cross the network),
 joined many-to-one, and the left row is repeated by that multiplicity.  The
 result is the same multiset as the plain inner join, but the build side is
-bounded by the number of distinct keys and a hot key no longer fans out
-right-side duplicates inside one task.
+bounded by the number of distinct keys.
+
+The right side is grouped by the key and a hash of it.  Its rows are then not
+yet laid out by the key alone, so Spark exchanges both sides for the join, and
+adaptive execution can split a hot key's left rows over several tasks.
 """
 
 from __future__ import annotations
@@ -56,8 +59,9 @@ def key_counts(df: DataFrame, key: str, alias: str = "_key") -> DataFrame:
     """One row per non-null key value with the number of rows holding it."""
     return (
         df.where(df[key].isNotNull())
-        .groupBy(df[key].alias(alias))
+        .groupBy(df[key].alias(alias), F.xxhash64(df[key]).alias("_spread"))
         .agg(F.count(F.lit(1)).alias("_copies"))
+        .drop("_spread")
     )
 
 
@@ -78,7 +82,7 @@ def join_keep_left(left: DataFrame, right: DataFrame, left_key: str, right_key:
 def matching_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Distinct left rows that have at least one match on the right
     (inner join then ``DISTINCT``, planned as a left-semi join)."""
-    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    keys = key_counts(right, right_key).select("_key")
     return left.join(keys, F.col(left_key) == F.col("_key"), "left_semi").distinct()
 
 

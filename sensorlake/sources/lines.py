@@ -21,7 +21,10 @@ from sensorlake.functions.json import (
     folded_fields,
     folded_value,
     lowered_keys,
+    nested_object,
     parse_object,
+    text_fields,
+    text_values,
     typed_value,
     wrapped_objects,
 )
@@ -58,17 +61,24 @@ def derive_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_object(lines: DataFrame) -> DataFrame:
-    """Add `obj`, the line's top-level entries, null unless one JSON object.
-    The JSON text is parsed once per line."""
-    staged = derive_once(lines, _wrapped=wrapped_objects(F.col("body")))
-    staged = derive_once(staged, obj=parse_object(F.col("body"), F.col("_wrapped")))
-    return staged.drop("_wrapped")
+    """Add `obj`, the line's top-level entries, null unless one JSON object, and
+    `_is_text`, which of its values are JSON strings."""
+    body = F.col("body")
+    staged = derive_once(lines, _wrapped=wrapped_objects(body), _nested=nested_object(body))
+    staged = derive_once(staged, obj=parse_object(body, F.col("_wrapped"), F.col("_nested")), _is_text=text_values(F.col("_wrapped")))
+    return staged.drop("_wrapped", "_nested")
 
 
-def _field(feed: Column, obj: Column, name: str, data_type, feeds) -> Column:
+def _typed(name: str, data_type) -> Column:
+    """A declared field's value; a text field takes JSON strings only."""
     raw = folded_value(F.col("_fields"), name)
-    value = typed_value(raw, data_type)
-    return F.when(feed.isin(*feeds), value).cast(data_type).alias(name)
+    if data_type.simpleString() == "string":
+        return F.when(F.array_contains("_texts", name.lower()), raw)
+    return typed_value(raw, data_type)
+
+
+def _field(feed: Column, obj: Column, name: str, data_type, feeds) -> Column:
+    return F.when(feed.isin(*feeds), _typed(name, data_type)).cast(data_type).alias(name)
 
 
 def parse_lines(lines: DataFrame, keep_body: bool = True) -> DataFrame:
@@ -88,7 +98,7 @@ def parse_lines(lines: DataFrame, keep_body: bool = True) -> DataFrame:
     ]
     cols += [_field(feed, obj, n, t, fs) for n, t, fs in PARSED_FIELDS]
     extra = [
-        c for c in lines.columns if c not in ("path", "line_no", "feed", "body", "obj", "_keys", "_fields")
+        c for c in lines.columns if c not in ("path", "line_no", "feed", "body", "obj", "_is_text", "_keys", "_fields", "_texts")
     ]
     if keep_body:
         cols.append(F.col("body"))
@@ -109,9 +119,9 @@ def parsed_feed(lines: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> Data
 
 def with_keys(lines: DataFrame) -> DataFrame:
     """Add `obj`, its lower-cased keys (`_keys`) and the map of keys that
-    fold uniquely (`_fields`), once per line."""
+    fold uniquely (`_fields`), and the keys of strings (`_texts`), once per line."""
     staged = derive_once(with_object(lines), _keys=lowered_keys(F.col("obj")))
-    return derive_once(staged, _fields=folded_fields(F.col("obj"), F.col("_keys")))
+    return derive_once(staged, _fields=folded_fields(F.col("obj"), F.col("_keys")), _texts=text_fields(F.col("_is_text"), F.col("_keys")))
 
 
 def _feed_reason(schema, join_field: str) -> Column:
@@ -123,9 +133,9 @@ def _feed_reason(schema, join_field: str) -> Column:
         d = F.array_contains(keys, F.lit(f.name)) & ~F.map_contains_key(fields, F.lit(f.name))
         dup = d if dup is None else dup | d
         raw = folded_value(fields, f.name)
-        b = raw.isNotNull() & typed_value(raw, f.dataType).isNull()
+        b = raw.isNotNull() & _typed(f.name, f.dataType).isNull()
         bad = b if bad is None else bad | b
-    missing = typed_value(folded_value(fields, join_field), schema[join_field].dataType).isNull()
+    missing = _typed(join_field, schema[join_field].dataType).isNull()
     return (
         F.when(dup, "duplicate_key")
         .when(F.coalesce(bad, F.lit(False)), "bad_value")

@@ -98,5 +98,6 @@ def readings_stream(lines: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """A given Parquet table under `folder` read as a file stream."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    """A given Parquet table under `folder`, one file or a folder of them, as a file stream."""
+    # As a pattern, the path may name a single file, which a stream does not take otherwise.
+    return spark.readStream.schema(schema).parquet(f"{folder}/{table}.parque[t]")

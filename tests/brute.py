@@ -40,12 +40,16 @@ def _convert(value, type_name):
     return value if isinstance(value, str) else None
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_line(feed: str, body: str | None) -> tuple[bool, dict]:
     """(malformed, fields) of one delivered line."""
     if body is None or body.strip() == "":
         return True, {}
     try:
-        pairs = json.loads(body, object_pairs_hook=lambda p: ("obj", p))
+        pairs = json.loads(body, object_pairs_hook=lambda p: ("obj", p), parse_constant=_no_constant)
     except ValueError:
         return True, {}
     if not (isinstance(pairs, tuple) and pairs[0] == "obj"):

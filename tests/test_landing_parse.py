@@ -5,11 +5,8 @@ import os
 import pytest
 
 from brute import parse_line
-from sensorlake import schemas
 from sensorlake.plans import jobs
 
-STRING_FREE = {f.name for _, s, _ in schemas.FEEDS.values() for f in s.fields if f.dataType.simpleString() != "string"}
-
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_parse_matches_python_json(spark, data_dir, folder):
@@ -26,8 +23,6 @@ def test_parse_matches_python_json(spark, data_dir, folder):
             continue
         for name, want in fields.items():
             got = row[name]
-            if name not in STRING_FREE and not isinstance(want, str):
-                continue  # non-string JSON values in text fields: kept as JSON text
             if isinstance(want, float) and got is not None:
                 got = float(got)
             if got != want:
@@ -69,6 +64,18 @@ def test_parse_edge_cases(spark):
     ]
 
 
+def test_what_looks_like_json_is_refused(spark):
+    # Lines made up for the test: not JSON though lenient parsers take them, then text fields without text.
+    bodies = ["{'a':1}", '{"serialnumber":NaN}', '{"a":1}][{"b":2}', '{"a":1}} {{"b":2}', '{"a":1},{"b":2}', '{"a":1}}', "[]", "null", ' {"serialnumber":"ok"}\n']
+    bodies += [f'{{"serialnumber":{v},"distancefromobject":3}}' for v in ("123", "true", '{"a":1}', '["x"]', "null", '"123"', '"true"')]
+    df = spark.createDataFrame([("f.json", i, "step_trainer", b) for i, b in enumerate(bodies)], "path string, line_no int, feed string, body string")
+    from sensorlake.plans.landing import landing_json_parse
+
+    for r in landing_json_parse(df).collect():
+        malformed, fields = parse_line("step_trainer", bodies[r["line_no"]])
+        assert (r["malformed"], r["serialnumber"], r["distancefromobject"]) == (malformed, fields.get("serialnumber"), fields.get("distancefromobject")), bodies[r["line_no"]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quarantine_matches_python(spark, data_dir, folder):
     from brute import quarantine_reason
