@@ -7,7 +7,7 @@ array operations and no Python object is made per word.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
+HASHED_AT_ONCE = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -51,15 +52,24 @@ def _powers(base: int, log2: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def slice_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of codes[start:end], from one running polynomial sum.
+def slice_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, spread: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """64-bit hashes of codes[start:end], from running polynomial sums.
 
-    `codes` are uint64 values that are already spread over 64 bits.
+    Neither `starts` nor `ends` may decrease.  `spread` turns codes into 64-bit
+    integers with evenly set bits; without it they are such integers already.
+    A few megabytes are hashed at a time, so memory does not grow with the text.
     """
-    log2 = max(12, int(len(codes)).bit_length())
-    total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(int(BASE), log2)[: len(codes)], dtype=np.uint64, out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers(int(BASE_INVERSE), log2)[starts] + (ends - starts).astype(np.uint64))
+    found = np.empty(len(starts), np.uint64)
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(codes), HASHED_AT_ONCE)), len(starts)))
+    for a, b in zip(edges, edges[1:]):
+        low, high = starts[a], ends[b - 1]
+        part = codes[low:high] if spread is None else spread(codes[low:high])
+        log2 = max(12, int(len(part)).bit_length())
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _powers(int(BASE), log2)[: len(part)], dtype=np.uint64, out=total[1:])
+        first, last = starts[a:b] - low, ends[a:b] - low
+        found[a:b] = mix((total[last] - total[first]) * _powers(int(BASE_INVERSE), log2)[first] + (last - first).astype(np.uint64))
+    return found
 
 
 #: Bytes that separate words: ASCII characters other than letters and digits.
@@ -82,7 +92,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = split[(inside[split] == 1) & (inside[split + 1] == 1)]  # words that meet where two texts meet
     starts = np.sort(np.concatenate([np.flatnonzero(edge == 1), split]))
     ends = np.sort(np.concatenate([np.flatnonzero(edge == -1), split]))
-    return slice_hashes(_BYTE_CODES[data], starts, ends), np.searchsorted(starts, offsets)
+    return slice_hashes(data, starts, ends, _BYTE_CODES.__getitem__), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

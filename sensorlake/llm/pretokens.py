@@ -27,6 +27,10 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 LAST_ASSIGNED = 0x323B0
 
 
+def _spread(codes: np.ndarray) -> np.ndarray:
+    return mix(codes.astype(np.uint64) + np.uint64(1))
+
+
 class PreTokenizer:
     """Cuts texts as the tokenizer of a `tokenizers` JSON file does."""
 
@@ -106,7 +110,7 @@ class PreTokenizer:
 
         starts = np.flatnonzero(first)
         ends = np.append(starts[1:], n)
-        return Cut(text, starts, ends, np.searchsorted(starts, offsets), slice_hashes(mix(codes.astype(np.uint64) + np.uint64(1)), starts, ends))
+        return Cut(text, starts, ends, np.searchsorted(starts, offsets), slice_hashes(codes, starts, ends, _spread))
 
 
 class Cut:

@@ -29,7 +29,7 @@ from sensorlake.runtime import new_run_folder
 BLOCK = "block long, doc_ids binary, null_ids binary, n_bytes binary, offsets binary, pretokens binary, times binary, words array<string>"
 
 
-def count_tokens(docs: DataFrame, tokenizer: str | os.PathLike, text: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str | os.PathLike, text: str = "text", block_bytes: int = 6 << 20) -> DataFrame:
     """One row per document: doc_id, n_bytes (UTF-8) and n_tokens.
 
     Counts are those of the `tokenizers` library for the byte-level BPE file

@@ -39,7 +39,7 @@ from sensorlake.llm.pretokens import encode_words, pretokenizer
 MAGIC = b"SLTOKEN1"
 HEAD = struct.Struct(">8sIQ")
 #: Distinct pre-tokens a worker remembers before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 class TokenFile:
@@ -105,7 +105,7 @@ def _encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str | os.PathLike, end_id: int = 0, file_ids: int = 16 << 20, text: str = "text") -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str | os.PathLike, end_id: int = 0, file_ids: int = 8 << 20, text: str = "text") -> None:
     """Write the ids of all documents below `path`, in ascending doc_id order.
 
     Every text is encoded whole; a null text has no ids but the end id, which
