@@ -53,26 +53,25 @@ def readings_with_consent_as_of(readings: DataFrame, customers: DataFrame) -> Da
     """Each reading of a known email with the consent interval in force at
     its instant (version_from null and not consenting before the first).
 
-    An equi-join on email with a range filter: each reading meets only the
-    few versions of its own email.
+    One equi-join on email with a range filter: each reading meets only the
+    few versions of its own email.  An interval without a start covers the
+    time before the first version, so every reading falls into exactly one.
     """
     history = consent_history(customers)
-    emails = history.select(F.col("email").alias("_email")).distinct()
-    r = readings.where(readings["timestamp"].isNotNull())
-    known = r.join(emails, F.col("user") == F.col("_email"), "inner").drop("_email")
-    h = history.select(
+    versions = history.select(
         F.col("email").alias("_e"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), F.col("consenting").alias("_c")
     )
+    earlier = history.groupBy("email", F.xxhash64("email").alias("_spread")).agg(F.min("valid_from").alias("_first")).select(
+        F.col("email").alias("_e"), F.lit(None).cast("bigint").alias("_from"), F.col("_first").alias("_to"), F.lit(False).alias("_c")
+    )
     cond = (
         (F.col("user") == F.col("_e"))
-        & (F.col("_from") <= F.col("timestamp"))
+        & (F.col("_from").isNull() | (F.col("_from") <= F.col("timestamp")))
         & (F.col("_to").isNull() | (F.col("timestamp") < F.col("_to")))
     )
-    joined = known.join(h, cond, "left")
+    joined = readings.where(readings["timestamp"].isNotNull()).join(versions.union(earlier), cond)
     return joined.select(
-        "user", "timestamp", "x", "y", "z",
-        F.col("_from").alias("version_from"),
-        F.coalesce(F.col("_c"), F.lit(False)).alias("consenting"),
+        "user", "timestamp", "x", "y", "z", F.col("_from").alias("version_from"), F.col("_c").alias("consenting")
     )
 
 
@@ -142,10 +141,11 @@ def accelerometer_after_consent(readings: DataFrame, customers: DataFrame) -> Da
 
 def readings_before_consent(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Per consenting email with readings: readings, those taken before the
-    earliest research-consent date, and that date."""
+    earliest research-consent date, and that date.  The second grouping key
+    lets Spark split a hot user's readings in the join."""
     consent = (
         customers.where(customers["email"].isNotNull() & customers[CONSENT].isNotNull())
-        .groupBy("email")
+        .groupBy("email", F.xxhash64("email").alias("_spread"))
         .agg(F.min(CONSENT).alias("consent_from"))
     )
     joined = readings.join(consent, F.col("user") == F.col("email"), "inner")
@@ -238,23 +238,27 @@ def consent_funnel(customers: DataFrame, readings: DataFrame, steps: DataFrame)
 def readings_rollup_day_consent(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Readings per UTC day by the user's consent status ('consenting',
     'registered', 'unknown'), with day subtotals (status null) and a grand
-    total (both null)."""
+    total (both null).  Readings are counted by user and day before the join."""
     status_of = (
         customers.where(customers["email"].isNotNull())
         .groupBy(F.col("email").alias("_e"))
         .agg(F.max(F.col(CONSENT).isNotNull()).alias("_consenting"))
     )
-    r = readings.where(readings["timestamp"].isNotNull())
-    joined = r.join(status_of, F.col("user") == F.col("_e"), "left")
+    per_user = (
+        readings.where(readings["timestamp"].isNotNull())
+        .groupBy("user", utc_day(F.col("timestamp")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    joined = per_user.join(status_of, F.col("user") == F.col("_e"), "left")
     status = (
         F.when(F.col("_consenting"), "consenting")
         .when(F.col("_e").isNotNull(), "registered")
         .otherwise("unknown")
     )
     return (
-        joined.select(utc_day(F.col("timestamp")).alias("day"), status.alias("status"))
+        joined.select("day", status.alias("status"), "_n")
         .rollup("day", "status")
-        .agg(F.count(F.lit(1)).alias("readings"))
+        .agg(F.sum("_n").alias("readings"))
     )
 
 

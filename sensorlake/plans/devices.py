@@ -82,12 +82,18 @@ def email_variant_collisions(customers: DataFrame, readings: DataFrame) -> DataF
     )
 
 
+def households(customers: DataFrame) -> DataFrame:
+    """(email, label): every email with the least email that shared serial
+    numbers link it to, transitively."""
+    c = customers.where(customers["email"].isNotNull())
+    return component_labels(c.select("email"), c.select("email", "serialnumber"), "email", "serialnumber")
+
+
 def household_components(customers: DataFrame) -> DataFrame:
     """Emails grouped into households through shared serial numbers,
     transitively; the household is named by its least email."""
-    c = customers.where(customers["email"].isNotNull())
-    links = c.select("email", "serialnumber").where(F.col("serialnumber").isNotNull())
-    labels = component_labels(c.select("email"), links, "email", "serialnumber")
+    links = customers.select("email", "serialnumber").where("email IS NOT NULL AND serialnumber IS NOT NULL")
+    labels = households(customers)
     members = labels.groupBy(F.col("label").alias("_h")).agg(F.count(F.lit(1)).alias("members"))
     serials = (
         links.join(labels, "email")
@@ -132,12 +138,12 @@ def consenting_without_phone_data(customers: DataFrame, readings: DataFrame, ste
 def daily_active_devices(steps: DataFrame, readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct devices and users per UTC day, overall and in the trusted
     zones.  Distinct counts only need existence, so the trusted sets are
-    taken by semi-joins instead of the multiplying zone joins."""
+    looked up once per day and device or user, not once per reading."""
     trusted = zones.customer_trusted(customers)
     curated = zones.customer_curated(trusted, readings)
     s = steps.where(steps["sensorreadingtime"].isNotNull()).select(
         utc_day(F.col("sensorreadingtime")).alias("day"), "serialnumber"
-    )
+    ).distinct()
     cur_serials = curated.select(F.col("serialnumber").alias("_s")).where(F.col("_s").isNotNull()).distinct()
     s_flag = s.join(cur_serials, F.col("serialnumber") == F.col("_s"), "left").select(
         "day", "serialnumber", F.col("_s").alias("trusted_serial")
@@ -146,7 +152,7 @@ def daily_active_devices(steps: DataFrame, readings: DataFrame, customers: DataF
         F.count_distinct("serialnumber").alias("devices"),
         F.count_distinct("trusted_serial").alias("trusted_devices"),
     )
-    r = readings.where(readings["timestamp"].isNotNull()).select(utc_day(F.col("timestamp")).alias("day"), "user")
+    r = readings.where(readings["timestamp"].isNotNull()).select(utc_day(F.col("timestamp")).alias("day"), "user").distinct()
     trusted_emails = trusted.select(F.col("email").alias("_e")).where(F.col("_e").isNotNull()).distinct()
     r_flag = r.join(trusted_emails, F.col("user") == F.col("_e"), "left").select(
         "day", "user", F.col("_e").alias("trusted_user")
@@ -177,9 +183,10 @@ def step_distance_daily(steps: DataFrame) -> DataFrame:
 
 def distance_outliers(steps: DataFrame, z: float = 3.0) -> DataFrame:
     """Valid readings more than `z` population standard deviations from
-    their device's mean distance."""
+    their device's mean distance.  The second grouping key lets Spark split a
+    hot device's readings in the join."""
     s = steps.where(steps["serialnumber"].isNotNull() & _valid_distance())
-    stats = s.groupBy(F.col("serialnumber").alias("_s")).agg(
+    stats = s.groupBy(F.col("serialnumber").alias("_s"), F.xxhash64("serialnumber").alias("_spread")).agg(
         F.avg(F.col("distancefromobject").cast("double")).alias("_m"),
         F.stddev_pop(F.col("distancefromobject").cast("double")).alias("_sd"),
     ).where(F.col("_sd") > 0)

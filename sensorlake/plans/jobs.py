@@ -278,6 +278,18 @@ def step_accel_within_tolerance(spark: SparkSession, source: str) -> DataFrame:
     return training.accel_within_tolerance(land.customers(), land.readings(), land.steps())
 
 
+def training_split_by_household(spark: SparkSession, source: str) -> DataFrame:
+    """Own-device training pairs split so that no household is in two parts."""
+    land = _land(spark, source)
+    return training.split_by_household(land.customers(), land.readings(), land.steps())
+
+
+def device_clock_offset(spark: SparkSession, source: str) -> DataFrame:
+    """How far each step trainer's clock is from its owners' phones."""
+    land = _land(spark, source)
+    return training.clock_offsets(land.customers(), land.readings(), land.steps())
+
+
 def motion_kmeans(spark: SparkSession, source: str) -> DataFrame:
     """Four motion clusters of trusted readings."""
     land = _land(spark, source)
@@ -308,6 +320,13 @@ def landing_quarantine(spark: SparkSession, source: str) -> DataFrame:
     return landing.publish_quarantine(store, _land(spark, source).lines())
 
 
+def landing_usable_records(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered lines that the quarantine lets through, as typed records,
+    written to one table per feed; the other lines go to the quarantine."""
+    store = pipeline.ZoneStore.fresh(spark, "delivered")
+    return landing.publish_usable(store, _land(spark, source).lines())
+
+
 def landing_key_variants(spark: SparkSession, source: str) -> DataFrame:
     """Key spellings seen per feed."""
     return landing.key_variants(_land(spark, source).lines())

@@ -16,7 +16,8 @@ from sensorlake.functions import magnitude, utc_day
 from sensorlake.operators.asof import band_join
 from sensorlake.operators.kmeans import kmeans
 from sensorlake.operators.regression import least_squares
-from sensorlake.plans import zones
+from sensorlake.plans import devices, zones
+from sensorlake.runtime import written
 
 
 def _owners(curated: DataFrame) -> DataFrame:
@@ -182,6 +183,41 @@ def accel_within_tolerance(customers: DataFrame, readings: DataFrame, steps: Dat
     )
 
 
+def split_by_household(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Own-device training pairs with the part of the data they belong to.
+
+    A hash of the household's name decides: three quarters of households are
+    'train', an eighth each 'validation' and 'test'.  People who share a device
+    are one household, so no person and no device is in two parts, and new
+    customers move nobody.
+    """
+    digit = F.substring(F.sha2("label", 256), 1, 1)
+    split = F.when(digit <= "b", "train").when(digit <= "d", "validation").otherwise("test")
+    parts = written(devices.households(customers).select(F.col("email").alias("_email"), split.alias("split")), "household-splits")
+    pairs = machine_learning_own_device(customers, readings, steps)
+    return pairs.join(parts, F.col("user") == F.col("_email")).drop("_email")
+
+
+def clock_offsets(customers: DataFrame, readings: DataFrame, steps: DataFrame, most: int = 1000) -> DataFrame:
+    """Per device, the most frequent difference between its instants and those
+    of its curated owners' phones, up to `most` ms either way.
+
+    Each pair of distinct instants counts once.  Ties go to the difference
+    nearest 0, then to the negative one.  A device whose clock is right has
+    offset 0; another's readings are lost to the exact-time join.
+    """
+    curated = zones.customer_curated(zones.customer_trusted(customers), readings)
+    instants = steps.select("serialnumber", "sensorreadingtime").dropna().distinct()
+    keyed = instants.join(_owners(curated), F.col("serialnumber") == F.col("_os")).drop("_os")
+    phone = readings.select(F.col("user").alias("_u"), F.col("timestamp").alias("_t")).dropna().distinct()
+    pairs = band_join(keyed, phone, "_owner", "_u", "sensorreadingtime", "_t", before=most, after=most)
+    counts = pairs.groupBy("serialnumber", (F.col("_t") - F.col("sensorreadingtime")).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.struct("n", (-F.abs("d")).alias("near"), (-F.col("d")).alias("minus")))
+    return counts.groupBy("serialnumber").agg(best.alias("b"), F.sum(F.when(F.col("d") == 0, F.col("n")).otherwise(0)).alias("pairs_at_zero")).select(
+        "serialnumber", (-F.col("b.minus")).alias("offset_ms"), F.col("b.n").alias("pairs_at_offset"), "pairs_at_zero"
+    )
+
+
 # Start centres of the four motion states, in cluster order.
 MOTION_START = [(0.0, 0.0, -1.0), (1.0, 0.0, -1.0), (-1.0, 0.0, -1.0), (0.0, 0.5, -0.7)]
 

@@ -87,8 +87,9 @@ def parse_lines(lines: DataFrame, keep_body: bool = True) -> DataFrame:
     with `keep_body`, the raw line.
 
     Keys are folded to lower case once per line into a map of the
-    unambiguous ones; each field is then one map lookup."""
-    staged = with_keys(lines)
+    unambiguous ones; each field is then one map lookup.  Lines that
+    `with_keys` has been applied to are not parsed again."""
+    staged = lines if "_fields" in lines.columns else with_keys(lines)
     feed, obj = F.col("feed"), F.col("obj")
     cols = [
         F.col("path"),
