@@ -1,13 +1,16 @@
 """Hot keys are split, long chains are followed to the end, and odd inputs do not stop a job."""
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.columns import utc_day
 from sensorlake.operators.components import component_labels
 from sensorlake.operators.relational import join_keep_left
+from sensorlake.plans import consent, devices
 from sensorlake.streaming.aggregates import stream_table
 
 SPLIT_EARLY = {
@@ -19,20 +22,48 @@ SPLIT_EARLY = {
 }
 
 
-def test_hot_key_is_split_in_a_filtering_join(spark):
+#: Names for the rows of a range: one has 70 % of them.
+HOT = "CASE WHEN id % 10 < 7 THEN 'hot' ELSE concat('u', id % 500) END"
+
+
+@pytest.fixture
+def split_early(spark):
     old = {k: spark.conf.get(k, None) for k in SPLIT_EARLY}
-    try:
-        for k, v in SPLIT_EARLY.items():
-            spark.conf.set(k, v)
-        hot = F.when(F.col("id") % 10 < 7, "hot").otherwise(F.concat(F.lit("u"), F.col("id") % 500))
-        readings = spark.range(0, 60_000, 1, 8).select(hot.alias("user"), F.rand(1).alias("x"))
-        customers = spark.range(500).select(F.concat(F.lit("u"), "id").alias("email")).union(spark.createDataFrame([("hot",), ("hot",)], "email string"))
-        joined = join_keep_left(readings, customers, "user", "email")
-        assert len(joined.collect()) == 42_000 * 2 + 18_000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in old.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for k, v in SPLIT_EARLY.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_key_is_split_in_a_filtering_join(spark, split_early):
+    readings = spark.range(0, 60_000, 1, 8).select(F.expr(HOT).alias("user"), F.rand(1).alias("x"))
+    customers = spark.range(500).select(F.concat(F.lit("u"), "id").alias("email")).union(spark.createDataFrame([("hot",), ("hot",)], "email string"))
+    joined = join_keep_left(readings, customers, "user", "email")
+    assert len(joined.collect()) == 42_000 * 2 + 18_000
+    assert "skew=true" in executed_plan(joined)
+
+
+def test_hot_user_is_split_when_readings_meet_consent(spark, split_early):
+    axes = [F.rand(i).cast("float").alias(c) for i, c in enumerate("xyz")]
+    readings = spark.range(0, 60_000, 1, 8).select(F.expr(HOT).alias("user"), F.col("id").alias("timestamp"), *axes)
+    emails = spark.range(500).select(F.concat(F.lit("u"), "id").alias("email")).union(spark.createDataFrame([("hot",)], "email string"))
+    customers = emails.select("email", F.lit(100).cast("long").alias("lastupdatedate"), F.lit(50).cast("long").alias("sharewithresearchasofdate"))
+    dated = consent.readings_with_consent_as_of(readings, customers)
+    assert Counter(r.consenting for r in dated.collect()) == {False: 100, True: 59_900}
+    assert "skew=true" in executed_plan(dated)
+
+
+def test_hot_device_is_split_when_outliers_are_sought(spark, split_early):
+    distance = F.when(F.col("id") == 0, 10_000).otherwise(F.col("id") % 7).cast("int")
+    steps = spark.range(0, 60_000, 1, 8).select(F.col("id").alias("sensorreadingtime"), F.expr(HOT).alias("serialnumber"), distance.alias("distancefromobject"))
+    outliers = devices.distance_outliers(steps)
+    assert [r.sensorreadingtime for r in outliers.collect()] == [0]
+    assert "skew=true" in executed_plan(outliers)
 
 
 def test_long_chain_is_one_component(spark):
