@@ -363,13 +363,13 @@ def quality_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_results_publish(spark: SparkSession, source: str) -> DataFrame:
-    """One run's rule results appended to a results table; returns that run."""
-    from pyspark.sql import functions as F
-
+    """Publish the zones, evaluate the stored rules on them and append the
+    results to a results table; returns that run's results."""
     land = _land(spark, source)
     store = pipeline.ZoneStore.fresh(spark, "quality")
-    run_id = quality_runs.publish_stored_rules(spark, land.rules(), _zone_targets(land), store.results_name())
-    return store.table(store.results_table).where(F.col("run_id") == run_id)
+    pipeline.run(store, land.customers(), land.readings(), land.steps())
+    zone_tables = {name: store.table(name) for name in pipeline.ZONE_ORDER}
+    return quality_runs.publish_stored_rules(spark, land.rules(), zone_tables, store.results_name())
 
 
 def zone_row_counts(spark: SparkSession, source: str) -> DataFrame:

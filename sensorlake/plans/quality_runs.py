@@ -42,13 +42,16 @@ def publish_stored_rules(
     targets: dict[str, DataFrame],
     results_table: str,
     run_id: str | None = None,
-) -> str:
+) -> DataFrame:
     """Evaluate and append results under context '<ruleset>_quality_check'
-    with one run id; a publishing failure is logged, not raised."""
+    with one run id, and return the run's rows.  A publishing failure is
+    logged, not raised; the rows then come from the evaluation itself."""
     run_id = run_id or uuid.uuid4().hex
-    evaluated = evaluate_stored_rules(spark, rules, targets).collect()
-    quality.publish(spark, [tuple(r) for r in evaluated], results_table, run_id=run_id)
-    return run_id
+    evaluated = evaluate_stored_rules(spark, rules, targets)
+    if quality.publish(spark, [tuple(r) for r in evaluated.collect()], results_table, run_id=run_id):
+        return spark.table(results_table).where(F.col("run_id") == run_id)
+    context = F.concat("ruleset", F.lit("_quality_check")).alias("context")
+    return evaluated.select(context, "rule_no", "rule", "observed", "outcome", F.lit(run_id).alias("run_id"))
 
 
 def profile_zones(targets: dict[str, DataFrame]) -> DataFrame:
