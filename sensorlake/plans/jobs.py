@@ -378,13 +378,6 @@ def zone_row_counts(spark: SparkSession, source: str) -> DataFrame:
     return quality_runs.zone_row_counts(land.customers(), land.readings(), land.steps())
 
 
-def motion_sliding_windows(spark: SparkSession, source: str) -> DataFrame:
-    """Sliding five-minute motion windows per user, computed as a stream."""
-    from sensorlake.streaming import jobs as stream_jobs
-
-    return stream_jobs.motion_sliding_windows(spark, source, pipeline.ZoneStore.fresh(spark, "stream"))
-
-
 def machine_learning_curated_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Training table rebuilt in full from landing tables plus delivered lines."""
     from sensorlake.plans import lake_jobs

@@ -27,6 +27,8 @@ def write_dataset(
     doubling it.  Partition columns (none by default) become one folder per
     value; nulls get their own folder.
     """
+    if partition_by:  # few files in each folder; hot values are split over several tasks
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,6 +43,19 @@ def write_dataset(
     writer.option("path", path).saveAsTable(name)
 
 
+def replace_partitions(df: DataFrame, table: tuple[str, str], partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet table that `df` has rows of, and no others.
+
+    Rows are brought together by partition first, so tasks write few files."""
+    spark, name = df.sparkSession, qualified(*table)
+    # `insertInto` ignores this option and would empty the other partitions; a write to the path heeds it.
+    path = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    laid = df.hint("rebalance", *partition_by)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    spark.catalog.recoverPartitions(".".join(table))
+    spark.catalog.refreshTable(name)
+
+
 def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return a.simpleString() == b.simpleString()
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.runtime import ensure_checkpoint_dir
+from sensorlake.sinks.files import replace_partitions
 from sensorlake.sources.catalog import qualified
 
 BUCKET = "_bucket"
@@ -36,6 +37,7 @@ def create_bucketed(
     """Write the initial state, partitioned by the key's hash bucket."""
     (
         df.withColumn(BUCKET, bucket_of(key, buckets))
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy(BUCKET)
@@ -82,5 +84,4 @@ def upsert(
     out = winners.select(*[F.col(f"w.row.{c}").alias(c) for c in columns]).withColumn(BUCKET, bucket_of(key, buckets))
     # Materialise before overwriting the buckets it was read from.
     out = out.checkpoint()
-    out.select(*current.columns).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
+    replace_partitions(out.select(*current.columns), table, [BUCKET])

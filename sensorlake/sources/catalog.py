@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sensorlake.schemas import ddl
+from sensorlake.schemas import FEEDS, ddl
 
 
 def qualified(database: str, table: str) -> str:
@@ -49,3 +49,19 @@ def create_external_json_table(
         f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'{table_comment} "
         f"TBLPROPERTIES ({prop_text})"
     )
+
+
+def declare_landing_tables(spark: SparkSession, folders: dict[str, str], database: str) -> DataFrame:
+    """Declare the landing feeds as typed tables over their folders of JSON lines.
+
+    `folders` names each feed's folder.  Returns one row per declared column, with
+    its table's row count."""
+    ensure_database(spark, database)
+    rows = []
+    for feed, (table, schema, _) in FEEDS.items():
+        create_external_json_table(spark, database, table, schema, folders[feed], comment=f"landed {feed} records")
+        count = read_catalog_table(spark, database, table).count()
+        rows += [(table, f.name, f.dataType.simpleString(), i, count) for i, f in enumerate(schema.fields, start=1)]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, data_type string, ordinal int, row_count bigint"
+    )

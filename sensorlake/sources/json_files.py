@@ -58,12 +58,9 @@ def read_json_folding_case(spark: SparkSession, paths: str | Sequence[str], recu
 
     from sensorlake.functions.json import field_value, parse_object, typed_value
 
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        inferred = read_json(spark, paths, recursive=recursive).schema
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
+    exact = spark.newSession()  # the setting must not reach queries that run at the same time
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    inferred = read_json(exact, paths, recursive=recursive).schema
     folded: dict[str, T.DataType] = {}
     for f in inferred.fields:
         if f.name == "_corrupt_record":

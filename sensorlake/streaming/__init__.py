@@ -1,7 +1,5 @@
-"""Structured Streaming jobs over landed JSON-lines files.
+"""Structured Streaming jobs over delivered lines.
 
-Landing folders receive JSON-lines files over time.  These jobs read them as
-file streams (each file once, tracked in a checkpoint), parse lines with the
-same expressions as the batch jobs, and either append zone rows through an
-exactly-once file sink or maintain aggregate result tables.
+The jobs read tables or folders of JSON lines as file streams, each file once,
+and parse lines with the same expressions as the batch jobs.
 """

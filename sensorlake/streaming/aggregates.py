@@ -1,103 +1,73 @@
-"""Streaming aggregations over parsed readings.
-
-The aggregations are keyed by reading-time windows and count every reading
-however late it lands, so each window's state stays open; the state grows
-with the time span covered (minutes x keys), not with the number of rows.
-Each micro-batch emits only the windows it changed (update mode), and those
-rows are merged by key into a result table laid out in hash buckets of the
-key: only the buckets holding changed windows are rewritten, and replaying
-a batch after a failure writes the same values again.  The checkpoint lets
-a restart resume without recounting.
+"""Aggregates of delivered readings, in two steps.
+
+The first function of each pair summarises one micro-batch, the second puts the
+summaries of all batches together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import epoch_ms, floor_to, magnitude
-from sensorlake.sinks.upsert import BUCKET, create_bucketed, upsert
-from sensorlake.streaming.incremental import parsed_records
+
+MINUTE = 60_000
 
 
-def minute_counts(readings: DataFrame) -> DataFrame:
-    """Per one-minute window of reading time: readings and distinct users."""
+def minute_users(readings: DataFrame) -> DataFrame:
+    """Readings per minute of reading time and user."""
     r = readings.where(F.col("timestamp").isNotNull())
-    start = floor_to(F.col("timestamp"), 60_000)
-    return r.groupBy(start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.size(F.collect_set("user")).cast("bigint").alias("users"),
-    ).select("window_start", (F.col("window_start") + 60_000).alias("window_end"), "readings", "users")
-
-
-def minute_counts_with_cutoff(records: DataFrame, instant: str, lateness_ms: int = 3_600_000) -> DataFrame:
-    """Per feed and minute window: readings that arrived within
-    `lateness_ms` of their instant (on_time) and later ones (dropped);
-    windows with no on-time reading are left out."""
-    r = records.where(F.col(instant).isNotNull())
-    late = (epoch_ms(F.col("received_at")) - F.col(instant)) > lateness_ms
-    agg = r.groupBy("feed", floor_to(F.col(instant), 60_000).alias("window_start")).agg(
-        F.count(F.when(~late, 1)).alias("on_time"),
-        F.count(F.when(late, 1)).alias("dropped"),
-    )
-    return agg
+    return r.groupBy(floor_to(F.col("timestamp"), MINUTE).alias("window_start"), "user").agg(F.count("*").alias("readings"))
 
 
-def sliding_motion(readings: DataFrame, length_ms: int = 300_000, slide_ms: int = 60_000) -> DataFrame:
-    """Per user and window [s, s+length) for every multiple s of `slide_ms`:
-    readings, mean and max acceleration magnitude."""
-    r = readings.where(
-        F.col("user").isNotNull() & F.col("timestamp").isNotNull()
-        & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
-    )
-    steps = length_ms // slide_ms
-    last = floor_to(F.col("timestamp"), slide_ms)
-    starts = F.sequence(last - F.lit((steps - 1) * slide_ms), last, F.lit(slide_ms).cast("bigint"))
-    m = magnitude(F.col("x"), F.col("y"), F.col("z"))
-    exploded = r.select("user", F.explode(starts).alias("window_start"), m.alias("_m"))
-    return exploded.groupBy("user", "window_start").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("_m").alias("mean_magnitude"),
-        F.max("_m").alias("max_magnitude"),
+def minute_counts(parts: DataFrame) -> DataFrame:
+    """Per minute: readings and distinct users."""
+    return parts.groupBy("window_start").agg(
+        F.sum("readings").alias("readings"), F.count_distinct("user").alias("users")
+    ).select("window_start", (F.col("window_start") + MINUTE).alias("window_end"), "readings", "users")
+
+
+def punctual_readings(records: DataFrame, lateness_ms: int) -> DataFrame:
+    """Per feed and minute of `instant`: readings that arrived within `lateness_ms`
+    of their instant (on_time), later ones (dropped), and the last arrival."""
+    late = epoch_ms(F.col("received_at")) - F.col("instant") > lateness_ms
+    return records.where(F.col("instant").isNotNull()).groupBy("feed", floor_to(F.col("instant"), MINUTE).alias("window_start")).agg(
+        F.count_if(~late).alias("on_time"), F.count_if(late).alias("dropped"), F.max(epoch_ms(F.col("received_at"))).alias("last_arrival"),
     )
 
 
-def run_to_table(
-    aggregated: DataFrame,
-    table: tuple[str, str],
-    result_path: str,
-    checkpoint: str,
-    keys: list[str],
-    buckets: int = 16,
-) -> DataFrame:
-    """Run a streaming aggregation over everything newly available, merging
-    the windows each batch changes into `table`; return the table."""
-    spark = aggregated.sparkSession
-    name = f"{table[0]}.{table[1]}"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not spark.catalog.tableExists(name):
-            create_bucketed(batch, table, result_path, keys, buckets)
-        else:
-            upsert(spark, batch, table, keys, buckets=buckets)
-
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def punctual_counts(parts: DataFrame) -> DataFrame:
+    """On-time and dropped readings of every window with an on-time one."""
+    sums = parts.groupBy("feed", "window_start").agg(F.sum("on_time").alias("on_time"), F.sum("dropped").alias("dropped"))
+    return sums.where("on_time > 0")
+
+
+def minute_motion(readings: DataFrame) -> DataFrame:
+    """Count, sum and maximum of acceleration magnitude per user and minute."""
+    r = readings.dropna(subset=["user", "timestamp", "x", "y", "z"])
+    m = magnitude(F.col("x"), F.col("y"), F.col("z"))
+    return r.groupBy("user", floor_to(F.col("timestamp"), MINUTE).alias("minute")).agg(
+        F.count("*").alias("readings"), F.sum(m).alias("total"), F.max(m).alias("max_magnitude")
     )
-    query.awaitTermination()
-    return spark.table(name).drop(BUCKET)
 
 
-def readings_stream(lines: DataFrame) -> DataFrame:
-    """Parsed accelerometer readings of a line stream, with lineage."""
-    return parsed_records(lines, "accelerometer")
+def sliding_motion(parts: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per user and window of `minutes`, one starting every minute: readings, mean
+    and greatest acceleration magnitude."""
+    starts = F.sequence(F.col("minute") - (minutes - 1) * MINUTE, F.col("minute"), F.lit(MINUTE).cast("bigint"))
+    summed = parts.groupBy("user", "minute").agg(
+        F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("max_magnitude").alias("greatest")
+    )
+    return summed.withColumn("window_start", F.explode(starts)).groupBy("user", "window_start").agg(
+        F.sum("readings").alias("readings"),
+        (F.sum("total") / F.sum("readings")).alias("mean_magnitude"),
+        F.max("greatest").alias("max_magnitude"),
+    )
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """A given Parquet table under `folder`, one file or a folder of them, as a file stream."""
-    # As a pattern, the path may name a single file, which a stream does not take otherwise.
-    return spark.readStream.schema(schema).parquet(f"{folder}/{table}.parque[t]")
+def first_deliveries(readings: DataFrame) -> DataFrame:
+    """The first delivery of each (user, instant): least arrival, then path, then line
+    number.  Summaries of batches are put together by the same rule."""
+    r = readings.dropna(subset=["user", "timestamp"])
+    first = r.groupBy("user", "timestamp").agg(F.min(F.struct("received_at", "path", "line_no", "x", "y", "z")).alias("f"))
+    return first.select("user", "timestamp", "f.*")

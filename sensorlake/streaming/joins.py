@@ -1,50 +1,59 @@
-"""Streaming de-duplication and the stream-to-stream training join."""
+"""The training table as a join of two streams."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.plans import zones
-from sensorlake.streaming.incremental import parsed_records
+from sensorlake.plans.pipeline import ZoneStore
+from sensorlake.sources.catalog import qualified
+from sensorlake.sources.lines import parsed_feed
+from sensorlake.streaming.parts import BATCH, create_parts, run_batches, write_part
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Accelerometer readings of a line stream, keeping the first delivery
-    of each (user, instant): the line with the least arrival, then path,
-    then line number.
+def _around(rows: DataFrame, instant: str, others: DataFrame, other_instant: str) -> DataFrame:
+    """`rows` between the first and last instant of `others`, which lets the scan skip the rest."""
+    first, last = others.agg(F.min(other_instant), F.max(other_instant)).first()
+    return rows.where(F.col(instant).between(F.lit(first).cast("bigint"), F.lit(last).cast("bigint")))
 
-    A streaming aggregate keeps, per (user, instant), the least (arrival,
-    path, line) seen so far, so the answer does not depend on how files are
-    grouped into micro-batches or on their order.  The state holds one entry
-    per (user, instant), in the checkpointed state store.
+
+def join_training_pairs(spark: SparkSession, lines: DataFrame, customers: DataFrame, readings: DataFrame, store: ZoneStore) -> DataFrame:
+    """Pair delivered step and phone readings at equal instants.
+
+    Phone readings are kept once per trusted customer record of their user, and
+    step readings once per curated record of their device, as in the batch
+    training table.  Each batch stores what it keeps, then joins its new steps with
+    all stored readings and its new readings with the steps before them.  So
+    readings meet however far apart they arrive.  Returns the training table.
     """
-    r = parsed_records(lines, "accelerometer").where(
-        F.col("user").isNotNull() & F.col("timestamp").isNotNull()
-    )
-    first = r.groupBy("user", "timestamp").agg(
-        F.min(F.struct("received_at", "path", "line_no", "x", "y", "z")).alias("f")
-    )
-    return first.select("user", "timestamp", "f.x", "f.y", "f.z", "f.path", "f.line_no")
-
-
-def training_pairs(
-    step_lines: DataFrame,
-    accel_lines: DataFrame,
-    customers: DataFrame,
-    readings: DataFrame,
-) -> DataFrame:
-    """Stream-to-stream inner join of parsed step and accelerometer lines at
-    equal instants.  Accelerometer lines are kept once per trusted customer
-    record of their user and step lines once per curated record of their
-    serial (static sides), as in the batch training table."""
     trusted = zones.customer_trusted(customers)
     curated = zones.customer_curated(trusted, readings)
-    steps = zones.step_trainer_trusted(
-        parsed_records(step_lines, "step_trainer").select(*schemas.STEP_TRAINER_FIELDS), curated
-    )
-    accel = zones.accelerometer_trusted(
-        parsed_records(accel_lines, "accelerometer").select(*schemas.ACCELEROMETER_FIELDS), trusted
-    )
-    return zones.machine_learning_curated(steps, accel)
+    names = ("delivered_steps", "delivered_readings", "machine_learning_curated")
+    step_table, reading_table, pair_table = ((store.database, name) for name in names)
+
+    def kept(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        steps = parsed_feed(batch, "step_trainer").select(*schemas.STEP_TRAINER_FIELDS)
+        phone = parsed_feed(batch, "accelerometer").select(*schemas.ACCELEROMETER_FIELDS)
+        return zones.step_trainer_trusted(steps, curated), zones.accelerometer_trusted(phone, trusted)
+
+    steps, phone = kept(spark.createDataFrame([], lines.schema))
+    frames = (steps, phone, zones.machine_learning_curated(steps, phone))
+    for table, frame in zip((step_table, reading_table, pair_table), frames):
+        create_parts(spark, table, frame.schema, store.path(table[1]))
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        for table, rows in zip((step_table, reading_table), kept(batch)):
+            write_part(rows, table, batch_id)
+        all_steps, all_readings = (spark.table(qualified(*t)) for t in (step_table, reading_table))
+        new_steps, new_readings = (t.where(F.col(BATCH) == batch_id) for t in (all_steps, all_readings))
+        before = _around(all_steps.where(F.col(BATCH) < batch_id), "sensorreadingtime", new_readings, "timestamp")
+        until_now = _around(all_readings.where(F.col(BATCH) <= batch_id), "timestamp", new_steps, "sensorreadingtime")
+        pairs = zones.machine_learning_curated(new_steps.drop(BATCH), until_now.drop(BATCH)).union(
+            zones.machine_learning_curated(before.drop(BATCH), new_readings.drop(BATCH))
+        )
+        write_part(pairs, pair_table, batch_id)
+
+    run_batches(lines, f"{store.root}/_checkpoints/training_join", pair)
+    return spark.table(qualified(*pair_table)).drop(BATCH)

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from brute import parse_line
-from sensorlake.plans import jobs
+from sensorlake.plans import jobs, landing
+from sensorlake.sources.landing import Landing
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -90,3 +91,9 @@ def test_quarantine_matches_python(spark, data_dir, folder):
             want[(r["path"], r["line_no"])] = reason
     got = {(r["path"], r["line_no"]): r["reason"] for r in quarantine(lines).collect()}
     assert got == want
+
+
+def test_every_line_is_usable_or_quarantined(spark, data_dir):
+    lines = Landing(spark, os.path.join(data_dir, "sf0.001")).lines()
+    usable, bad = landing.split_lines(lines)
+    assert usable.count() + bad.count() == lines.count()

@@ -9,6 +9,7 @@ import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from sensorlake.plans import feeds, jobs
 from sensorlake.plans.reference import all_reference_sql
+from sensorlake.streaming import jobs as streams
 
 REFERENCE = all_reference_sql()
 
@@ -28,6 +29,7 @@ FEED_JOBS = {
     "sink_register_table": feeds.trusted_readings_registered,
     "scan_catalog_table": feeds.customer_feed_by_name,
     "sink_partitioned": feeds.steps_by_day_number,
+    "motion_sliding_windows": streams.motion_sliding_windows,
 }
 
 

@@ -11,7 +11,7 @@ from sensorlake.functions.columns import utc_day
 from sensorlake.operators.components import component_labels
 from sensorlake.operators.relational import join_keep_left
 from sensorlake.plans import consent, devices
-from sensorlake.streaming.aggregates import stream_table
+from sensorlake.streaming.files import stream_table
 
 SPLIT_EARLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
