@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import consent, devices, landing, motion, pipeline, quality_runs, training, zones
+from sensorlake.plans import consent, deliveries, devices, inventory, landing, motion, pipeline, quality_runs, training, zones
 from sensorlake.sources.landing import Landing
 
 
@@ -421,3 +421,33 @@ def consent_purge_apply(spark: SparkSession, source: str) -> DataFrame:
     store = pipeline.ZoneStore.fresh(spark)
     pipeline.run(store, land.customers(), land.readings(), land.steps())
     return lake_jobs.purge_withdrawn(store, land.customers())
+
+
+def late_consent_catchup(spark: SparkSession, source: str) -> DataFrame:
+    """Earlier readings of customers whose consent arrives with delivered records,
+    appended to the trusted readings."""
+    land = _land(spark, source)
+    store = pipeline.ZoneStore.fresh(spark)
+    pipeline.run(store, land.customers(), land.readings(), land.steps(), until="accelerometer_trusted")
+    return deliveries.catch_up_consent(store, land.customers(), land.readings(), land.lines())
+
+
+def training_table_day_backfill(spark: SparkSession, source: str) -> DataFrame:
+    """The days of the training table that delivered readings change, before and after."""
+    land = _land(spark, source)
+    store = pipeline.ZoneStore.fresh(spark)
+    deliveries.publish_training_days(store, land.customers(), land.readings(), land.steps())
+    return deliveries.backfill_training_days(store, land.customers(), land.readings(), land.steps(), land.lines())
+
+
+def trusted_undeclared_fields(spark: SparkSession, source: str) -> DataFrame:
+    """Fields beyond the declared schemas in the trusted delivered records."""
+    land = _land(spark, source)
+    return deliveries.publish_with_undeclared(pipeline.ZoneStore.fresh(spark), land.customers(), land.readings(), land.lines())
+
+
+def customer_data_inventory(spark: SparkSession, source: str) -> DataFrame:
+    """Rows about each customer in every table of the lake."""
+    land = _land(spark, source)
+    recordings = land.table("accelerometer_recordings"), land.table("step_trainer_recordings")
+    return inventory.customer_inventory(land.customers(), land.readings(), land.steps(), land.lines(), *recordings)

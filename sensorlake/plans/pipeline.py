@@ -11,6 +11,7 @@ overwrite, so a rerun replaces all five tables instead of doubling them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,7 +43,7 @@ DEFAULT_RULES = [(1, quality.column_count(">", 0))]
 @dataclass
 class ZoneStore:
     """Where a lake's zone tables live: a storage root, a catalog database
-    and an output format (JSON by default)."""
+    an output format (JSON by default) and each zone's partition columns (none by default)."""
 
     spark: SparkSession
     root: str
@@ -50,6 +51,7 @@ class ZoneStore:
     fmt: str = "json"
     results_table: str = "quality_results"
     rules: dict[str, list[tuple[int, str]]] = field(default_factory=dict)
+    partition_by: dict[str, Sequence[str]] = field(default_factory=dict)
     pending_results: list[tuple] = field(default_factory=list)
     pending_observations: list[tuple] = field(default_factory=list)
 
@@ -102,9 +104,9 @@ class ZoneStore:
         except Exception as exc:  # observations are informational only
             log.warning("recording observations failed: %s", exc)
 
-    def publish_zone(self, name: str, df: DataFrame, mode: str = "overwrite", flush: bool = True) -> DataFrame:
+    def publish_zone(self, name: str, df: DataFrame, mode: str = "overwrite", flush: bool = True, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write and register one zone output, then check it; return it read
-        by name.
+        by name.  `partition_by` overrides the store's partition columns.
 
         Row and non-null counts are observed while the output is written
         (no extra pass) and recorded in ``zone_observations``.  Rules that
@@ -117,7 +119,7 @@ class ZoneStore:
             F.count(F.lit(1)).alias("rows"),
             *[F.count(F.col(c)).alias(f"non_null:{c}") for c in df.columns],
         )
-        write_dataset(observed, self.path(name), table=(self.database, name), fmt=self.fmt, mode=mode)
+        write_dataset(observed, self.path(name), table=(self.database, name), fmt=self.fmt, mode=mode, partition_by=partition_by or self.partition_by.get(name, ()))
         try:
             self.pending_observations += [(name, m, float(v)) for m, v in observation.get.items()]
         except Exception as exc:  # observations are informational only

@@ -20,3 +20,11 @@ def test_small_upsert_keeps_other_rows_and_files(spark):
     assert after.count() == 1001
     assert {r["email"] for r in after.where("version = 2").collect()} == {"u7", "new"}
     assert len(before - set(after.inputFiles())) <= 2
+
+
+def test_zone_is_laid_out_by_its_partition_columns(spark):
+    store = ZoneStore.fresh(spark, "zones", partition_by={"step_trainer_trusted": ["serialnumber"]})
+    steps = spark.range(0, 100, 1, 10).select(F.col("id").alias("sensorreadingtime"), (F.col("id") % 4).cast("string").alias("serialnumber"))
+    published = store.publish_zone("step_trainer_trusted", steps)
+    assert published.count() == 100
+    assert len(published.inputFiles()) == 4
