@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import consent, deliveries, devices, inventory, landing, motion, pipeline, quality_runs, training, zones
+from sensorlake.plans import consent, deliveries, devices, inventory, landing, motion, pipeline, quality_runs, step_use, training, zones
+from sensorlake.runtime import new_run_folder
 from sensorlake.sources.landing import Landing
 
+#: The model of step-trainer use learns from recordings before this instant, 2024-04-15.
+LEARN_UNTIL = 1_713_139_200_000
+
 
 def _run_until(spark: SparkSession, source: str, until: str) -> DataFrame:
     land = Landing(spark, source)
@@ -303,9 +307,11 @@ def distance_from_motion_regression(spark: SparkSession, source: str) -> DataFra
 
 
 def step_detection_model(spark: SparkSession, source: str) -> DataFrame:
-    """Held-out predictions of a step-trainer-use classifier."""
+    """Step-trainer use recognised from phone motion, in recordings after those learned from."""
     land = _land(spark, source)
-    return training.step_detection(land.customers(), land.readings(), land.steps())
+    recordings = land.table("accelerometer_recordings"), land.table("step_trainer_recordings")
+    model = f"{new_run_folder(spark, 'models')}/step-use"
+    return step_use.detect_use(land.customers(), *recordings, LEARN_UNTIL, model)
 
 
 def landing_json_parse(spark: SparkSession, source: str) -> DataFrame:

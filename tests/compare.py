@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LANDING_TABLES = ["customer_landing", "accelerometer_landing", "step_trainer_landing", "landing_lines", "quality_rules"]
+LANDING_TABLES = ["accelerometer_recordings", "step_trainer_recordings", "customer_landing", "accelerometer_landing", "step_trainer_landing", "landing_lines", "quality_rules"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

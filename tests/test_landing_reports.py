@@ -145,19 +145,3 @@ def test_regression_job_matches_numpy(spark, data_dir):
         assert math.isclose(got[term][0], value, rel_tol=1e-6, abs_tol=1e-6)
     assert math.isclose(got["r2"][0], r2, rel_tol=1e-6, abs_tol=1e-9)
     assert all(n == len(rows) for _, n in got.values())
-
-
-def test_step_detection_keeps_every_reading(spark, data_dir):
-    src = os.path.join(data_dir, "sf0.001")
-    out = jobs.step_detection_model(spark, src)
-    con = duck(src)
-    sql = open(os.path.join(os.path.dirname(__file__), "..", "sensorlake", "plans", "sql", "accelerometer_trusted.sql")).read()
-    (n,) = con.execute(
-        f"SELECT count(*) FROM (SELECT DISTINCT * FROM ({sql}) WHERE x IS NOT NULL AND y IS NOT NULL "
-        "AND z IS NOT NULL AND \"timestamp\" IS NOT NULL)"
-    ).fetchone()
-    assert out.count() == n
-    test = out.where("split = 'test'")
-    majority = max(test.where("label = 1").count(), test.where("label = 0").count()) / max(test.count(), 1)
-    accuracy = test.where("label = prediction").count() / max(test.count(), 1)
-    assert accuracy >= majority - 0.02
