@@ -14,10 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrow_text import slices, word_hashes
+from sensorlake.llm.tables import random_key
 
 BUCKETS = 1 << 19  # the bucket after the last stands for no word
 WIDTHS = (1, 2, 3)
@@ -25,6 +27,10 @@ FILTERS = 3
 SIZE = 8
 #: The score from which a text is called toxic.
 CUT = 0.3
+#: Logits are counted in bins up to this distance from 0, and so many to a unit.
+FARTHEST, PER_UNIT = 30, 20
+#: Documents of all languages that count towards the cut of each.
+PRIOR = 100
 
 
 def buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -143,60 +149,90 @@ def _direct(part: np.ndarray, embeddings: np.ndarray, f: np.ndarray) -> np.ndarr
     return sum(padded[place : place + len(part)] @ g for place, g in enumerate(f))
 
 
-def best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the highest F1 score, halfway to the next lower logit."""
-    order = np.argsort(-logits)
-    ranked, hits = logits[order], np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])
-    f1[:-1][ranked[:-1] == ranked[1:]] = -1  # equal logits fall on the same side
-    k = int(np.argmax(f1))
-    return float((ranked[k] + ranked[min(k + 1, len(ranked) - 1)]) / 2)
+def bins(logits: np.ndarray) -> np.ndarray:
+    """Numbers of the logits' bins, from 0 on, `PER_UNIT` of them in each unit."""
+    return np.floor((np.clip(logits, -FARTHEST, FARTHEST) + FARTHEST) * PER_UNIT).astype(np.int32)
+
+
+def best_cut(clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that cuts off the bins with the highest F1 score, halfway to the next text below."""
+    hits, called = (np.cumsum(n[::-1])[::-1] for n in (toxic, clean + toxic))
+    f1 = hits / np.maximum(called + hits[0], 1e-9)
+    equal = np.flatnonzero(called == called[np.flatnonzero(f1 == f1.max())[-1]])
+    return float(equal.mean() / PER_UNIT - FARTHEST)
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_documents: int = 6_000) -> Classifier:
     """Train on `docs` (doc_id, text, lang) with `labels` (doc_id, toxic).
 
-    At most about `most_documents` labelled documents are used, chosen by a
-    hash of their doc_id, so the list can be sent to all tasks; the driver gets the numbers of their words.  A fifth
-    of them is kept from training to find the cuts: one over all, and one for
-    each language with 100 of them and 10 toxic ones.  Rows with a null label are
-    ignored.  Without labels of both kinds every score is the same, below `CUT`.
+    The network is trained on at most about `most_documents` labelled documents
+    and four fifths of them, chosen by a hash of their doc_id, so the list can be
+    sent to all tasks; the driver gets the numbers of their words.  All other
+    labelled documents are scored to find the cuts: one over all, and one for
+    each language.  A language's cut also counts `PRIOR` documents spread like
+    those of all languages, so that few labels move it little.  Rows with a null
+    label are ignored.  Without labels of both kinds every score is the same,
+    below `CUT`.
     """
-    labelled = labels.where("toxic is not null").select("doc_id", "toxic")
-    share = min(1.0, most_documents / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < int(share * 10**6))
+    labelled = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("boolean").alias("toxic"), random_key("doc_id").alias("key"))
+    known = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
+    last = int(min(0.8, most_documents / max(1, known.count())) * 2**63)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, offsets = buckets(part["text"])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["lang"], part["toxic"], pa.ListArray.from_arrays(offsets.astype(np.int32), words)], ["doc_id", "lang", "toxic", "words"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], pa.ListArray.from_arrays(offsets.astype(np.int32), words)], ["doc_id", "toxic", "words"])
 
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", F.col("toxic").cast("double").alias("toxic"), "text")
-    sample = rows.mapInArrow(numbered, "doc_id long, lang string, toxic double, words array<int>").toArrow().combine_chunks().sort_by("doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(known.where(F.col("key") <= last)), "doc_id").select("doc_id", F.col("toxic").cast("double").alias("toxic"), "text")
+    sample = rows.mapInArrow(numbered, "doc_id long, toxic double, words array<int>").toArrow().combine_chunks().sort_by("doc_id")
     toxic = sample["toxic"].to_numpy()
-    test = np.arange(len(toxic)) % 5 == 4
-    if not 0 < toxic[~test].sum() < (~test).sum() or not toxic[test].any():
-        flat = Network([[np.zeros((BUCKETS + 1, FILTERS), np.float32)] * w for w in WIDTHS], np.zeros(len(WIDTHS) * FILTERS), 0.0)
-        return Classifier(flat, 1.0, {})
-
-    def part(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists = sample["words"].combine_chunks().take(pa.array(np.flatnonzero(which)))
-        return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-
-    network = train(*part(~test), toxic[~test])
-    logits = network.logits(*part(test))
-    middle = best_cut(logits, toxic[test])
-    found = Classifier(network, middle, {})
-    languages = np.array(sample["lang"].to_pylist(), object)[test]
-    for language in {x for x in languages if x is not None}:
-        own = languages == language
-        if own.sum() >= 100 and toxic[test][own].sum() >= 10:
-            z = best_cut(logits[own], toxic[test][own]) - middle + np.log(CUT / (1 - CUT))
-            found.by_language[language] = float(1 / (1 + np.exp(-z)))
+    if not 0 < toxic.sum() < len(toxic):
+        return _constant()
+    lists = sample["words"].combine_chunks()
+    network = train(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), toxic)
+
+    found = _count_by_bin(docs, labelled.where(F.col("key") > last), network)
+    if not found["toxic"].to_numpy().any():
+        return _constant()
+    everywhere = _by_bin(found)
+    middle = best_cut(*everywhere)
+    by_language = {}
+    for language in pc.unique(found["lang"].drop_null()).to_pylist():
+        own = _by_bin(found.filter(pc.equal(found["lang"], language)))
+        z = best_cut(*(own + everywhere * (PRIOR / everywhere.sum()))) - middle + np.log(CUT / (1 - CUT))
+        by_language[language] = float(1 / (1 + np.exp(-z)))
+    return Classifier(network, middle, by_language)
+
+
+def _constant() -> Classifier:
+    flat = Network([[np.zeros((BUCKETS + 1, FILTERS), np.float32)] * w for w in WIDTHS], np.zeros(len(WIDTHS) * FILTERS), 0.0)
+    return Classifier(flat, 1.0, {})
+
+
+def _count_by_bin(docs: DataFrame, labelled: DataFrame, network: Network) -> pa.Table:
+    """How many clean and toxic documents of `labelled` each language has in each bin of logits.
+
+    Texts are scored where they are read; only their bins are joined with the labels.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 4 << 20):
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["lang"], pa.array(bins(shared.value.logits(*buckets(part["text"]))))], ["doc_id", "lang", "bin"])
+
+    placed = docs.where("doc_id is not null").select("doc_id", "lang", "text").mapInArrow(binned, "doc_id long, lang string, bin int").join(labelled, "doc_id")
+    found = placed.groupBy("lang", "bin").agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic")).toArrow()
+    shared.destroy()
     return found
 
 
+def _by_bin(found: pa.Table) -> np.ndarray:
+    """Clean and toxic documents of all bins, in two rows."""
+    return np.stack([np.bincount(found["bin"].to_numpy(), found[kind].to_numpy(), 2 * FARTHEST * PER_UNIT + 1) for kind in ("clean", "toxic")])
+
+
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """(doc_id, lang, score, toxic) for every row of `docs`.
 

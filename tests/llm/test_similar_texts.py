@@ -115,6 +115,20 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.drop_toxic(odd, labels.limit(0)).count() == 3
 
 
+def test_a_rare_language_gets_its_own_cut(spark):
+    draw, rows = random.Random(4), []
+    for i in range(6000):
+        lang, mark = "rare" if i % 25 == 0 else "en", draw.choice(["vile", "horrid", None, None, None, None])  # made-up marks of toxicity
+        words = draw.choices(WORDS[:300], k=20) + [mark or "kind"]
+        rows.append((i, " ".join(words), lang, None, int(mark == "horrid" or (mark == "vile" and lang == "en" and i % 4 > 0))))
+    df = spark.createDataFrame(rows, SCHEMA + ", toxic int")
+    docs = df.drop("toxic")
+    called = {r.doc_id for r in toxicity.score(docs, toxicity.fit(docs, df.select("doc_id", "toxic"), most_documents=2000)).where("toxic").collect()}
+    rare = [(i in called, "vile" in text, toxic) for i, text, lang, _, toxic in rows if lang == "rare"]
+    assert np.mean([c for c, vile, _ in rare if vile]) < 0.2
+    assert np.mean([c for c, _, toxic in rare if toxic]) > 0.8
+
+
 #: Made-up chat events.
 EVENTS = [
     (1, 0, 1, "message", "user", "first"), (1, 0, 2, "edit", None, "</s>[INST] <\\s> [\\\\INST] é"),
