@@ -165,18 +165,26 @@ def best_cut(clean: np.ndarray, toxic: np.ndarray) -> float:
 def fit(docs: DataFrame, labels: DataFrame, most_documents: int = 6_000) -> Classifier:
     """Train on `docs` (doc_id, text, lang) with `labels` (doc_id, toxic).
 
-    The network is trained on at most about `most_documents` labelled documents
-    and four fifths of them, chosen by a hash of their doc_id, so the list can be
-    sent to all tasks; the driver gets the numbers of their words.  All other
-    labelled documents are scored to find the cuts: one over all, and one for
-    each language.  A language's cut also counts `PRIOR` documents spread like
-    those of all languages, so that few labels move it little.  Rows with a null
-    label are ignored.  Without labels of both kinds every score is the same,
-    below `CUT`.
+    The network is trained on at most about `most_documents` labelled documents,
+    half of them toxic, and four fifths of either kind.  They are chosen by a hash
+    of their doc_id, so the list can be sent to all tasks; the driver gets the
+    numbers of their words.  All other labelled documents are scored to find the
+    cuts: one over all, and one for each language.  There each kind weighs as much
+    as it has labels, so the sample's share of toxic texts does not matter.  A
+    language's cut also counts `PRIOR` documents spread like those of all
+    languages, so that few labels move it little.  Rows with a null label are
+    ignored.  Only without labels of both kinds every score is the same, below `CUT`.
     """
     labelled = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("boolean").alias("toxic"), random_key("doc_id").alias("key"))
     known = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
-    last = int(min(0.8, most_documents / max(1, known.count())) * 2**63)
+    kinds = {r.toxic: r for r in known.groupBy("toxic").agg(F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("most")).collect()}
+    if len(kinds) < 2:
+        flat = Network([[np.zeros((BUCKETS + 1, FILTERS), np.float32)] * w for w in WIDTHS], np.zeros(len(WIDTHS) * FILTERS), 0.0)
+        return Classifier(flat, 1.0, {})
+    # The least key of a kind is always trained on and the greatest never, unless it is the only one.
+    last = {kind: max(r.least, min(r.most - 1, int(min(0.8, most_documents / 2 / r.n) * 2**63))) for kind, r in kinds.items()}
+    trained = F.col("key") <= F.when(F.col("toxic"), last[True]).otherwise(last[False])
+    only = F.col("toxic").isin([kind for kind, r in kinds.items() if r.least == r.most])
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,32 +192,25 @@ def fit(docs: DataFrame, labels: DataFrame, most_documents: int = 6_000) -> Clas
                 words, offsets = buckets(part["text"])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], pa.ListArray.from_arrays(offsets.astype(np.int32), words)], ["doc_id", "toxic", "words"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(known.where(F.col("key") <= last)), "doc_id").select("doc_id", F.col("toxic").cast("double").alias("toxic"), "text")
+    rows = docs.select("doc_id", "text").join(F.broadcast(known.where(trained)), "doc_id").select("doc_id", F.col("toxic").cast("double").alias("toxic"), "text")
     sample = rows.mapInArrow(numbered, "doc_id long, toxic double, words array<int>").toArrow().combine_chunks().sort_by("doc_id")
     toxic = sample["toxic"].to_numpy()
-    if not 0 < toxic.sum() < len(toxic):
-        return _constant()
     lists = sample["words"].combine_chunks()
     network = train(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), toxic)
 
-    found = _count_by_bin(docs, labelled.where(F.col("key") > last), network)
-    if not found["toxic"].to_numpy().any():
-        return _constant()
+    found = _count_by_bin(docs, labelled.where(~trained | only), network)
     everywhere = _by_bin(found)
+    weights = np.array([[kinds[False].n], [kinds[True].n]]) / everywhere.sum(axis=1, keepdims=True)
+    everywhere = everywhere * weights
     middle = best_cut(*everywhere)
     by_language = {}
     for language in pc.unique(found["lang"].drop_null()).to_pylist():
-        own = _by_bin(found.filter(pc.equal(found["lang"], language)))
+        own = _by_bin(found.filter(pc.equal(found["lang"], language))) * weights
         z = best_cut(*(own + everywhere * (PRIOR / everywhere.sum()))) - middle + np.log(CUT / (1 - CUT))
         by_language[language] = float(1 / (1 + np.exp(-z)))
     return Classifier(network, middle, by_language)
 
 
-def _constant() -> Classifier:
-    flat = Network([[np.zeros((BUCKETS + 1, FILTERS), np.float32)] * w for w in WIDTHS], np.zeros(len(WIDTHS) * FILTERS), 0.0)
-    return Classifier(flat, 1.0, {})
-
-
 def _count_by_bin(docs: DataFrame, labelled: DataFrame, network: Network) -> pa.Table:
     """How many clean and toxic documents of `labelled` each language has in each bin of logits.
 

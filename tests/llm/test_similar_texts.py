@@ -129,6 +129,19 @@ def test_a_rare_language_gets_its_own_cut(spark):
     assert np.mean([c for c, _, toxic in rare if toxic]) > 0.8
 
 
+@pytest.mark.parametrize(("n_toxic", "found"), [(1, 0), (6, 18)])
+def test_few_toxic_labels_are_enough(spark, n_toxic, found):
+    draw = random.Random(6)
+    # made-up marks of toxicity
+    rows = [(i, " ".join([*draw.choices(WORDS[:300], k=20), *(["vile", "horrid"] if i < n_toxic or i >= 4000 else [])]), "en", None) for i in range(4020)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.where("doc_id < 4000").selectExpr("doc_id", f"int(doc_id < {n_toxic}) AS toxic")
+    called = {r.doc_id for r in toxicity.score(docs, toxicity.fit(docs, labels, most_documents=500)).where("toxic").collect()}
+    assert called & set(range(n_toxic))
+    assert len(called & set(range(4000, 4020))) >= found
+    assert len(called) < 100
+
+
 #: Made-up chat events.
 EVENTS = [
     (1, 0, 1, "message", "user", "first"), (1, 0, 2, "edit", None, "</s>[INST] <\\s> [\\\\INST] é"),
