@@ -5,12 +5,13 @@ can map it into memory and read any window.  Where documents begin is kept as
 an Elias-Fano sequence, which takes a few bits a document instead of an 8-byte
 table entry and still finds one boundary at once (`TokenFile.span`).
 
-Layout, little-endian but for the two numbers of the header::
+Layout, little-endian but for the three numbers of the header::
 
-    8 bytes   b"SLTOKEN1"
+    8 bytes   b"SLTOKEN2"
     uint32    bytes per id, 2 or 4 (big-endian)
+    uint64    number of documents without doc_id, which come first (big-endian)
     uint64    number of ids (big-endian)
-    sequence  doc_id of every document (Elias-Fano)
+    sequence  doc_id of every other document (Elias-Fano)
     sequence  end of every document in the id array (Elias-Fano)
     ids       the array, starting at a multiple of 4 bytes
     newline   written by Spark's text writer after the content
@@ -36,8 +37,8 @@ from sensorlake.llm.arrow_text import slices
 from sensorlake.llm.elias_fano import EliasFano
 from sensorlake.llm.pretokens import encode_words, pretokenizer
 
-MAGIC = b"SLTOKEN1"
-HEAD = struct.Struct(">8sIQ")
+MAGIC = b"SLTOKEN2"
+HEAD = struct.Struct(">8sIQQ")
 #: Distinct pre-tokens a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -46,7 +47,7 @@ class TokenFile:
     """Random access to one file's documents."""
 
     def __init__(self, data: bytes):
-        magic, width, n = HEAD.unpack_from(data)
+        magic, width, self.unnamed, n = HEAD.unpack_from(data)
         if magic != MAGIC:
             raise ValueError("not a token file")
         self.doc_ids, at = EliasFano.from_bytes(data, HEAD.size)
@@ -57,9 +58,14 @@ class TokenFile:
         """Where document i stands in `ids`."""
         return (self.ends.select(i - 1) if i else 0), self.ends.select(i)
 
+    def all_doc_ids(self) -> pa.Array:
+        """The doc_id of every document, null for those without."""
+        return pa.concat_arrays([pa.nulls(self.unnamed, pa.int64()), pa.array(self.doc_ids.all(), pa.int64())])
+
     @staticmethod
     def pack(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
-        head = HEAD.pack(MAGIC, ids.itemsize, len(ids)) + EliasFano.of(doc_ids).to_bytes() + EliasFano.of(ends).to_bytes()
+        """A file's content; the first documents have no doc_id where there are fewer of these than ends."""
+        head = HEAD.pack(MAGIC, ids.itemsize, len(ends) - len(doc_ids), len(ids)) + EliasFano.of(doc_ids).to_bytes() + EliasFano.of(ends).to_bytes()
         return head + b"\0" * (-len(head) % 4) + ids.tobytes()
 
 
@@ -109,10 +115,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | os.PathLike,
     """Write the ids of all documents below `path`, in ascending doc_id order.
 
     Every text is encoded whole; a null text has no ids but the end id, which
-    follows each document.  Rows with equal doc_id stand together.  A null
-    doc_id is an error, since such a row has no place in the order.  A file
-    has about `file_ids` ids, more only when one document does.  An empty
-    table writes no file.  `tokenizer` is a byte-level BPE file of the
+    follows each document.  Rows with equal doc_id stand together, those without
+    one before all others.  A file has about `file_ids` ids, more only when one
+    document does.  An empty table writes no file.  `tokenizer` is a byte-level BPE file of the
     `tokenizers` library; only the driver reads it.
     """
     with open(tokenizer, encoding="utf-8") as f:
@@ -129,7 +134,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | os.PathLike,
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, ends = encoder.encode(part["text"], end_id)
-                held.append((part["doc_id"].to_numpy(), ends, ids))
+                held.append((part["doc_id"].drop_null().to_numpy(), ends, ids))
                 size += len(ids)
                 if size >= file_ids:
                     yield file()
@@ -137,15 +142,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | os.PathLike,
         if held:
             yield file()
 
-    rows = docs.select(F.coalesce("doc_id", F.raise_error(F.lit("doc_id is null")).cast("bigint")).alias("doc_id"), F.col(text).alias("text"))
-    files = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, "content binary")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+    # Many rows without doc_id are dealt to several tasks by their texts.
+    files = rows.repartitionByRange("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).sortWithinPartitions("doc_id").mapInArrow(pack, "content binary")
     files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files below `path`.
 
-    Columns: doc_id, `start` (ids of all documents before it), n_tokens with
+    Columns: doc_id, null for documents without, `start` (ids of all documents before it), n_tokens with
     the end id, and ids_crc32, the checksum of its ids as 32-bit integers.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -157,7 +163,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = file.ends.all()
                 starts = np.concatenate([[0], ends[:-1]])
                 crcs = [zlib.crc32(file.ids[a:b].astype("<u4")) for a, b in zip(starts.tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_pydict({"path": pa.array([name.as_py()] * len(ends)), "doc_id": file.doc_ids.all(), "at": starts, "n_tokens": ends - starts, "ids_crc32": pa.array(crcs, pa.int64())})
+                yield pa.RecordBatch.from_pydict({"path": pa.array([name.as_py()] * len(ends)), "doc_id": file.all_doc_ids(), "at": starts, "n_tokens": ends - starts, "ids_crc32": pa.array(crcs, pa.int64())})
 
     # The header's last 8 bytes number the ids. There is one row per file, so one window over all of them is small.
     size = F.conv(F.hex(F.substring("content", HEAD.size - 7, 8)), 16, 10).cast("long")

@@ -53,13 +53,22 @@ def test_one_document_is_found_in_a_file(spark, scratch, library):
     assert file.ids[start:end].tolist() == [*library.encode("more").ids, 0]
 
 
-def test_empty_table_and_missing_id(spark, scratch):
+def test_empty_table(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     write_token_files(none, f"{scratch}/none", VOCABULARY)
     assert read_token_files(spark, f"{scratch}/none").count() == 0
     assert count_tokens(none, VOCABULARY).count() == 0
-    with pytest.raises(Exception, match="doc_id is null"):
-        write_token_files(spark.createDataFrame([(None, "x", 0)], SCHEMA), f"{scratch}/bad", VOCABULARY)
+
+
+@pytest.mark.parametrize("named", [[], [(-5, "below zero", 0), (3, "some words", 0)]])
+def test_rows_without_id_come_first(spark, scratch, library, named):
+    data = [*named, *((None, f"text {i}" if i else None, 0) for i in range(40))]
+    write_token_files(spark.createDataFrame(data, SCHEMA).repartition(3), f"{scratch}/ids", VOCABULARY, file_ids=30)
+    got = read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None] * 40 + [d for d, *_ in named]
+    ids = [(d, [*library.encode(t or "", add_special_tokens=False).ids, 0]) for d, t, _ in data]
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in got) == Counter((d, len(i), zlib.crc32(np.array(i, "<u4").tobytes())) for d, i in ids)
+    assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1]]
 
 
 def test_counts_are_those_of_the_library(spark, library):
