@@ -1,7 +1,7 @@
 """The corpus operators as jobs on a folder of tables.
 
-Each job is a function of (spark, folder).  `documents`, `pages`, `labels` and
-`benchmark` are read as Parquet from the folder.  Tokenizer files are looked up
+Each job is a function of (spark, folder).  `documents`, `pages`, `labels`,
+`benchmark` and `embeddings` are read as Parquet from the folder.  Tokenizer files are looked up
 in the folder that TOKENIZER_DIR names, on the machine that starts the job.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import benchmark_search, host_quality, mixing, near_duplicates, sharding, token_counts, token_files, toxicity, url_filter
+from sensorlake.llm import benchmark_search, host_quality, mixing, multi_index, near_duplicates, ranked_search, sharding, token_counts, token_files, toxicity, url_filter
 from sensorlake.runtime import new_run_folder, read_table_file
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -88,3 +88,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table_file(spark, folder, "labels").where(~_held_out("doc_id"))
     scored = toxicity.score(docs, toxicity.fit(docs, labels))
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth one."""
+    return multi_index.nearest_neighbours(read_table_file(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(read_table_file(spark, folder, "documents"), read_table_file(spark, folder, "benchmark"))
