@@ -66,8 +66,8 @@ class MultiIndex:
         first, second = self.books
         return _nearest(vectors[:, : self.half], first) * len(second) + _nearest(vectors[:, self.half :], second)
 
-    def visits(self, queries: np.ndarray, near: int, missed: float) -> Iterator[list[int]]:
-        """The cells that each query visits, nearest first.
+    def visits(self, queries: np.ndarray, k: int, near: int, missed: float) -> Iterator[tuple[list[int], float]]:
+        """The cells that each query visits, nearest first, and a score that its k nearest others reach.
 
         All cells at least as near are visited as those of the `near` nearest vectors
         of the sample, but for the share `missed` of these.  A smaller sample counts in full.
@@ -80,8 +80,10 @@ class MultiIndex:
         best = np.argpartition(-scores, near - 1, axis=1)[:, :near]
         a, b = np.divmod(self.sample_cells[best], len(second))
         levels = np.quantile(np.take_along_axis(to_first, a, 1) + np.take_along_axis(to_second, b, 1), missed, axis=1, method="lower")
-        for x, y, level in zip(to_first, to_second, levels.tolist()):
-            yield self._traverse(x, y, level - 1e-9)
+        # One of the k + 1 nearest of the sample may be the query itself.
+        reached = np.partition(scores, -k - 1, axis=1)[:, -k - 1].tolist() if len(self.sample) > k else [-np.inf] * len(queries)
+        for x, y, level, least in zip(to_first, to_second, levels.tolist(), reached):
+            yield self._traverse(x, y, level - 1e-9), least
 
     @staticmethod
     def _traverse(to_first: np.ndarray, to_second: np.ndarray, level: float) -> list[int]:
@@ -115,15 +117,14 @@ def _best(scores: np.ndarray, queries: np.ndarray, ids: np.ndarray, k: int) -> n
     return order[np.arange(len(order)) - np.searchsorted(sorted_queries, sorted_queries) < k]
 
 
-def _compare(queries: np.ndarray, own: np.ndarray, entries: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, entry, score) of the k nearest entries of every query but itself."""
+def _compare(queries: np.ndarray, own: np.ndarray, least: np.ndarray, entries: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, entry, score) of the k nearest entries of every query but itself, if they score at least `least`."""
     found = []
     step, rows = max(1, COMPARED // len(entries)), max(1, COMPARED // entries.shape[1])
     for start in range(0, len(queries), step):
         scores = queries[start : start + step] @ entries.T
-        least = np.partition(scores, -k - 1, axis=1)[:, -k - 1, None] if len(entries) > k else -np.inf
-        # Matrix products may differ in the last digits, so near ties are worked out again, all in one way.
-        q, e = np.nonzero(scores >= least - 1e-9 * np.abs(scores).max())
+        # Matrix products may differ in the last digits, so scores are worked out again, all in one way.
+        q, e = np.nonzero(scores >= least[start : start + step, None] - 1e-9 * np.abs(scores).max())
         q += start
         other = own[q] != ids[e]
         q, e = q[other], e[other]
@@ -134,7 +135,7 @@ def _compare(queries: np.ndarray, own: np.ndarray, entries: np.ndarray, ids: np.
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: Column, k: int = 20, centroids: int = 64, sample: int = 20_000, near: int = 64, missed: float = 0.08,
+    vectors: DataFrame, queries: Column, k: int = 20, centroids: int = 64, sample: int = 8_192, near: int = 32, missed: float = 0.08,
     block: int = 16_384, query_block: int = 8_192,
 ) -> DataFrame:
     """The `k` entries with the largest inner product for each query: query_id, rank, vec_id, score.
@@ -156,9 +157,9 @@ def nearest_neighbours(
     schema = "query_id long, rank int, vec_id long, score double"
     if not asking:
         return vectors.sparkSession.createDataFrame([], schema)
-    rows = rows.where(F.size("vector") == longest)
+    rows = written(rows.where(F.size("vector") == longest).groupBy("vec_id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks")), "vectors")
     taken = min(sample, max(centroids, SAMPLE_BYTES // (8 * longest)))
-    drawn = rows.select("vector", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(taken).select("vector").toArrow()["vector"].combine_chunks()
+    drawn = rows.select("vector", "vec_id").orderBy(F.xxhash64("vec_id")).limit(taken).select("vector").toArrow()["vector"].combine_chunks()
     index = vectors.sparkSession.sparkContext.broadcast(MultiIndex(matrix(drawn), centroids))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,8 +167,7 @@ def nearest_neighbours(
             if batch.num_rows:
                 yield batch.append_column("cell", pa.array(index.value.cells(matrix(batch["vector"]))))
 
-    single = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks"))
-    entries = written(single.mapInArrow(placed, "vec_id long, vector array<double>, asks boolean, cell long"), "vector-cells")
+    entries = written(rows.mapInArrow(placed, "vec_id long, vector array<double>, asks boolean, cell long"), "vector-cells")
 
     # There are at most centroids x centroids cells. Those that share a block follow each other.
     sizes = dict(entries.groupBy("cell").count().collect())
@@ -184,19 +184,22 @@ def nearest_neighbours(
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
-                batch, at, cells, blocks = whole.slice(start, 256), [], [], []
-                for i, found in enumerate(index.value.visits(matrix(batch["vector"]), near, missed)):
+                batch, at, cells, blocks, reached = whole.slice(start, 256), [], [], [], []
+                for i, (found, least) in enumerate(index.value.visits(matrix(batch["vector"]), k, near, missed)):
                     by_block: dict[int, list[int]] = {}
                     for cell in found:
                         for part in range(parts.get(cell, 0)):
                             by_block.setdefault(first_block[cell] + part, []).append(cell)
                     at += [i] * len(by_block)
+                    reached += [least] * len(by_block)
                     blocks += by_block.keys()
                     cells += by_block.values()
                 sent = batch.select(["vec_id", "vector"]).take(pa.array(at, pa.int64()))
-                yield sent.append_column("block", pa.array(blocks, pa.int32())).append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+                for name, values, kind in (("least", reached, pa.float64()), ("block", blocks, pa.int32()), ("cells", cells, pa.list_(pa.int32()))):
+                    sent = sent.append_column(name, pa.array(values, kind))
+                yield sent
 
-    asked = entries.where("asks").select("vec_id", "vector").mapInArrow(visited, "vec_id long, vector array<double>, block int, cells array<int>")
+    asked = entries.where("asks").select("vec_id", "vector").mapInArrow(visited, "vec_id long, vector array<double>, least double, block int, cells array<int>")
     asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)))
     layout = vectors.sparkSession.createDataFrame([(c, first_block[c], parts[c]) for c in sizes], "cell long, first int, parts int")
     spread = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).cast("int")
@@ -209,7 +212,7 @@ def nearest_neighbours(
         if asked.num_rows and held.num_rows:
             held = held.sort_by([("cell", "ascending"), ("entry", "ascending")]).combine_chunks()
             ids, cells, vectors = held["entry"].to_numpy(), held["cell"].to_numpy(), matrix(held["entry_vector"].combine_chunks())
-            own, asking = asked["vec_id"].to_numpy(), matrix(asked["vector"].combine_chunks())
+            own, least, asking = asked["vec_id"].to_numpy(), asked["least"].to_numpy(), matrix(asked["vector"].combine_chunks())
             visits = asked["cells"].combine_chunks()
             visited, visitor = visits.flatten().to_numpy(), np.repeat(np.arange(len(own)), np.diff(visits.offsets.to_numpy()))
             order = np.argsort(visited, kind="stable")
@@ -218,7 +221,7 @@ def nearest_neighbours(
                 a, b = np.searchsorted(cells, [cell, cell + 1])
                 who = visitor[slice(*np.searchsorted(visited, [cell, cell + 1]))]
                 if len(who):
-                    q, e, score = _compare(asking[who], own[who], vectors[a:b], ids[a:b], k)
+                    q, e, score = _compare(asking[who], own[who], least[who], vectors[a:b], ids[a:b], k)
                     found.append((who[q], a + e, score))
             q, e, score = (np.concatenate(part) for part in zip(*found))
             kept = _best(score, q, ids[e], k)
