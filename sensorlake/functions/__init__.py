@@ -4,6 +4,7 @@ from sensorlake.functions.columns import (
     epoch_ms,
     floor_to,
     magnitude,
+    named,
     norm_text,
     sha256_hex,
     utc_day,
@@ -21,6 +22,7 @@ __all__ = [
     "field_value",
     "floor_to",
     "magnitude",
+    "named",
     "norm_text",
     "parse_object",
     "sha256_hex",

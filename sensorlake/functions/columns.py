@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 FIRST_DAY, LAST_DAY = -719162, 2932896
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, also where the name holds a dot."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def utc_day(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond instant.
 

@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlake.functions import named
+
 log = logging.getLogger(__name__)
 
 _NUM = r"-?\d+(?:\.\d+)?"
@@ -130,7 +132,7 @@ def _metrics(df: DataFrame, rules: list[Rule]) -> dict[str, float | None]:
     if not need_rows:
         return out
     aggs = [F.count(F.lit(1)).alias("_dq_rows")]
-    aggs += [F.count(df[c]).alias(f"_dq_nn_{i}") for i, c in enumerate(complete_cols)]
+    aggs += [F.count(named(c)).alias(f"_dq_nn_{i}") for i, c in enumerate(complete_cols)]
     row = df.agg(*aggs).first()
     rows = row["_dq_rows"]
     out["rows"] = float(rows)
@@ -138,8 +140,8 @@ def _metrics(df: DataFrame, rules: list[Rule]) -> dict[str, float | None]:
         out[f"complete:{c}"] = None if rows == 0 else row[f"_dq_nn_{i}"] / rows
     for c in unique_cols:
         singles = (
-            df.where(df[c].isNotNull())
-            .groupBy(df[c])
+            df.where(named(c).isNotNull())
+            .groupBy(named(c))
             .agg(F.count(F.lit(1)).alias("_dq_copies"))
             .agg(F.coalesce(F.sum(F.when(F.col("_dq_copies") == 1, 1)), F.lit(0)).alias("_dq_singles"))
             .first()["_dq_singles"]
@@ -195,8 +197,8 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     aggregate pass, returned as one row per column."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
-        aggs.append(F.count(df[c]).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(df[c]).alias(f"_nd{i}"))
+        aggs.append(F.count(named(c)).alias(f"_nn{i}"))
+        aggs.append(F.count_distinct(named(c)).alias(f"_nd{i}"))
     wide = df.agg(*aggs)
     entries = [
         F.struct(

@@ -20,10 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions import named
+
 
 def require_present(df: DataFrame, column: str) -> DataFrame:
     """Rows where `column` has a value (``WHERE column IS NOT NULL``)."""
-    return df.where(df[column].isNotNull())
+    return df.where(named(column).isNotNull())
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
@@ -58,32 +60,34 @@ def join_on_keys(
 def key_counts(df: DataFrame, key: str, alias: str = "_key") -> DataFrame:
     """One row per non-null key value with the number of rows holding it."""
     return (
-        df.where(df[key].isNotNull())
-        .groupBy(df[key].alias(alias), F.xxhash64(df[key]).alias("_spread"))
+        df.where(named(key).isNotNull())
+        .groupBy(named(key).alias(alias), F.xxhash64(named(key)).alias("_spread"))
         .agg(F.count(F.lit(1)).alias("_copies"))
         .drop("_spread")
     )
 
 
+def with_copies(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left rows with a match, each once, with the number of matching right rows in `_copies`."""
+    require_columns(left, [left_key])
+    require_columns(right, [right_key])
+    return left.join(key_counts(right, right_key), named(left_key) == F.col("_key"), "inner").drop("_key")
+
+
 def join_keep_left(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Inner join used as a filter: left columns only, once per matching
     right row (``SELECT l.* FROM l JOIN r ON l.k = r.k``).  Not a semi-join:
     two right rows with one key double the left row."""
-    require_columns(left, [left_key])
-    require_columns(right, [right_key])
-    counts = key_counts(right, right_key)
-    joined = left.join(counts, F.col(left_key) == F.col("_key"), "inner")
-    repeated = joined.withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))
-    )
-    return repeated.select(*[F.col(c) for c in left.columns])
+    joined = with_copies(left, right, left_key, right_key)
+    repeated = joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int"))))
+    return repeated.select(*[named(c) for c in left.columns])
 
 
 def matching_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Distinct left rows that have at least one match on the right
     (inner join then ``DISTINCT``, planned as a left-semi join)."""
     keys = key_counts(right, right_key).select("_key")
-    return left.join(keys, F.col(left_key) == F.col("_key"), "left_semi").distinct()
+    return left.join(keys, named(left_key) == F.col("_key"), "left_semi").distinct()
 
 
 def align_on_time(

@@ -110,6 +110,6 @@ def publish_with_undeclared(
         report = kept.select(F.explode(F.map_keys("undeclared")).alias("field")).groupBy("field").agg(F.count("*").alias("rows"))
         names = sorted(r["field"] for r in report.select("field").collect())  # the new columns of the table
         columns = [F.try_element_at("undeclared", F.lit(n)).alias(n) for n in names]
-        store.publish_zone(zone, kept.select("*", *columns).drop("undeclared"))
+        store.publish_zone(zone, kept.select(*(c for c in kept.columns if c != "undeclared"), *columns))
         reports.append(report.select(F.lit(zone).alias("zone"), "field", "rows"))
     return reports[0].union(reports[1])

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import consent, deliveries, devices, inventory, landing, motion, pipeline, quality_runs, step_use, training, zones
+from sensorlake.operators.dependencies import find_dependencies
+from sensorlake.plans import cadence, consent, consent_changes, daily_summaries, deliveries, devices, inventory, landing, motion, pipeline, quality_runs, research_release, shop_links, step_use, training, zones
 from sensorlake.runtime import new_run_folder
+from sensorlake.sinks.snake import file_ranges, write_snake
 from sensorlake.sources.landing import Landing
 
 #: The model of step-trainer use learns from recordings before this instant, 2024-04-15.
@@ -457,3 +459,58 @@ def customer_data_inventory(spark: SparkSession, source: str) -> DataFrame:
     land = _land(spark, source)
     recordings = land.table("accelerometer_recordings"), land.table("step_trainer_recordings")
     return inventory.customer_inventory(land.customers(), land.readings(), land.steps(), land.lines(), *recordings)
+
+
+def consent_changes_all_zones(spark: SparkSession, source: str) -> DataFrame:
+    """Rows that each zone gains and loses with the delivered customer records."""
+    land = _land(spark, source)
+    logs = consent_changes.ZoneLogs(pipeline.ZoneStore.fresh(spark))
+    logs.start(land.customers(), land.readings(), land.steps())
+    return logs.deliver(land.lines(), land.readings(), land.steps())
+
+
+def shop_registrations_linked(spark: SparkSession, source: str) -> DataFrame:
+    """The customer account behind each hand-typed shop registration."""
+    land = _land(spark, source)
+    return shop_links.link_registrations(land.table("shop_registrations"), land.customers())
+
+
+def training_pairs_sample(spark: SparkSession, source: str) -> DataFrame:
+    """A uniform sample of 10,000 training pairs."""
+    land = _land(spark, source)
+    return training.sample_pairs(land.customers(), land.readings(), land.steps())
+
+
+def curated_k_anonymous(spark: SparkSession, source: str) -> DataFrame:
+    """Curated customers' dates in groups of at least five people."""
+    land = _land(spark, source)
+    return research_release.k_anonymous_customers(land.customers(), land.readings())
+
+
+def customer_dependency_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Which customer columns determine which others."""
+    return find_dependencies(_land(spark, source).customers())
+
+
+def feed_profile_from_daily_summaries(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly profile of the sensor feeds, from summaries stored by day."""
+    land = _land(spark, source)
+    store = pipeline.ZoneStore.fresh(spark, "summaries")
+    daily_summaries.add_readings(store, land.readings(), land.steps())
+    return daily_summaries.weekly_profile(store)
+
+
+def readings_by_person_and_day(spark: SparkSession, source: str) -> DataFrame:
+    """Trusted readings laid out for filters on user or time: rows and ranges of every file."""
+    land = _land(spark, source)
+    store = pipeline.ZoneStore.fresh(spark, "layout")
+    name = "readings_by_person_and_day"
+    trusted = zones.accelerometer_trusted(land.readings(), zones.customer_trusted(land.customers()))
+    write_snake(trusted, store.path(name), (store.database, name), "user", "timestamp")
+    return file_ranges(store.table(name), "user", "timestamp").toDF("file", "rows", "first_user", "last_user", "first_time", "last_time")
+
+
+def movement_cadence(spark: SparkSession, source: str) -> DataFrame:
+    """How fast consenting users move to and fro, for every ten seconds."""
+    land = _land(spark, source)
+    return cadence.movement_cadence(land.readings(), land.customers())

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions import named
 from sensorlake.operators import quality
 from sensorlake.plans import zones
 from sensorlake.runtime import new_run_folder
@@ -117,7 +118,7 @@ class ZoneStore:
         observed = df.observe(
             observation,
             F.count(F.lit(1)).alias("rows"),
-            *[F.count(F.col(c)).alias(f"non_null:{c}") for c in df.columns],
+            *[F.count(named(c)).alias(f"non_null:{c}") for c in df.columns],
         )
         write_dataset(observed, self.path(name), table=(self.database, name), fmt=self.fmt, mode=mode, partition_by=partition_by or self.partition_by.get(name, ()))
         try:

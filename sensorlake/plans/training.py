@@ -9,13 +9,16 @@ building the pairs; variants that need the pairs join on narrower keys
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake import schemas
 from sensorlake.functions import utc_day
 from sensorlake.operators.asof import band_join
 from sensorlake.operators.kmeans import kmeans
 from sensorlake.operators.regression import least_squares
+from sensorlake.operators.relational import with_copies
+from sensorlake.operators.sampling import draw_places, members_at
 from sensorlake.plans import devices, zones
 from sensorlake.runtime import written
 
@@ -244,3 +247,35 @@ def distance_regression(spark: SparkSession, customers: DataFrame, readings: Dat
     coef = fit["coefficients"]
     out = [("intercept", fit["intercept"], n), ("x", coef[0], n), ("y", coef[1], n), ("z", coef[2], n), ("r2", fit["r2"], n)]
     return spark.createDataFrame(out, "term string, coefficient double, rows bigint")
+
+
+def sample_pairs(customers: DataFrame, readings: DataFrame, steps: DataFrame, n: int = 10_000, seed: int = 1) -> DataFrame:
+    """`n` rows of the training table, drawn uniformly without replacement, without building it.
+
+    An instant has as many pairs as the product of its step and phone rows.  Places are drawn
+    among all pairs, each is traced to an instant, and there to one row of either feed.  The same
+    seed on the same tables draws the same rows.  With no more than `n` pairs, all are returned.
+    """
+    trusted = zones.customer_trusted(customers)
+    curated = written(zones.customer_curated(trusted, readings), "curated")
+
+    def counted(rows: DataFrame, owners: DataFrame, key: str, owner_key: str, instant: str) -> DataFrame:
+        rows = with_copies(rows.where(F.col(instant).isNotNull()), owners, key, owner_key)
+        columns = [c for c in rows.columns if c not in (instant, "_copies")]
+        return rows.groupBy(F.col(instant).alias("t"), *columns).agg(F.sum("_copies").alias("copies"))
+
+    phone = counted(readings.select(*schemas.ACCELEROMETER_FIELDS), trusted, "user", "email", "timestamp")
+    device = counted(steps.select(*schemas.STEP_TRAINER_FIELDS), curated, "serialnumber", "serialnumber", "sensorreadingtime")
+    per_instant = device.groupBy("t").agg(F.sum("copies").alias("device_rows")).join(phone.groupBy("t").agg(F.sum("copies").alias("phone_rows")), "t")
+    instants = written(per_instant.select(F.lit(0).alias("table"), "t", "phone_rows", (F.col("device_rows") * F.col("phone_rows")).alias("pairs")), "pairs-per-instant")
+
+    total = instants.agg(F.sum("pairs")).first()[0] or 0
+    places = customers.sparkSession.createDataFrame([(0, p, p) for p in draw_places(total, n, seed)], "table int, _place long, member long")
+    picked = written(members_at(instants, ["table"], "pairs", places), "picked-instants")
+
+    def rows_at(rows: DataFrame, place: Column) -> DataFrame:
+        needed = rows.join(picked.select("t").distinct(), "t", "left_semi")
+        return members_at(needed, ["t"], "copies", picked.select("t", "member", place.cast("long").alias("_place"))).drop("copies", "_rest")
+
+    chosen = rows_at(device, F.expr("_rest div phone_rows")).join(rows_at(phone, F.col("_rest") % F.col("phone_rows")).drop("t"), "member")
+    return chosen.withColumnRenamed("t", "sensorreadingtime").select(*schemas.TRAINING_FIELDS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlake.functions import named
 from sensorlake.sources.catalog import qualified
 
 
@@ -89,7 +90,7 @@ def append_evolving(spark: SparkSession, df: DataFrame, table: tuple[str, str])
     present = set(df.columns)
     aligned = df.select(
         *[
-            (df[f.name] if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            (named(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in target.fields
         ]
     )
