@@ -17,7 +17,8 @@ Layout, little-endian but for the three numbers of the header::
     newline   written by Spark's text writer after the content
 
 Spark writes the files through its commit protocol, so a lost executor leaves
-neither half a file nor a second copy.  Files sort by name in doc_id order.
+neither half a file nor a second copy.  Files are in doc_id order by the numbers in
+their names: that of the part, then that of the file within it.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ from sensorlake.llm.pretokens import encode_words, pretokenizer
 
 MAGIC = b"SLTOKEN2"
 HEAD = struct.Struct(">8sIQQ")
-#: Distinct pre-tokens a worker remembers before it starts anew.
+#: Distinct pre-tokens a worker remembers before it starts anew, at about 30 bytes each.
 REMEMBERED = 1_000_000
+#: Text that is encoded at once; working arrays take some 50 times as much.
+ENCODED_BYTES = 1 << 20
 
 
 class TokenFile:
@@ -78,22 +81,26 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.lengths, self.starts, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.width)
+        self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)  # sorted by hash
+        self.lengths, self.starts, self.ids = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, self.width)
 
     def _places(self, cut) -> np.ndarray:
-        if len(self.places) > REMEMBERED:
+        if len(self.hashes) > REMEMBERED:
             self._forget()
-        known = np.array([self.places.get(h, -1) for h in cut.hashes.tolist()], np.int64)
-        new = np.flatnonzero(known < 0)
+        at = np.searchsorted(self.hashes, cut.hashes)
+        known = np.zeros(len(at), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == cut.hashes[inside]
+        new = np.flatnonzero(~known)
         if len(new):
+            new = new[np.argsort(cut.hashes[new])]
             ids, lengths = encode_words(self.cutter.tokenizer, cut.words(new))
-            known[new] = np.arange(len(new)) + len(self.lengths)
-            self.places.update(zip(cut.hashes[new].tolist(), known[new].tolist()))
+            self.hashes = np.insert(self.hashes, at[new], cut.hashes[new])
+            self.places = np.insert(self.places, at[new], np.arange(len(new), dtype=np.int32) + len(self.lengths))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
+            self.lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
             self.ids = np.concatenate([self.ids, ids.astype(self.width)])
-        return known
+        return self.places[np.searchsorted(self.hashes, cut.hashes)]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, `end_id` after each text, and where each text's ids end."""
@@ -132,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | os.PathLike,
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 ids, ends = encoder.encode(part["text"], end_id)
                 held.append((part["doc_id"].drop_null().to_numpy(), ends, ids))
                 size += len(ids)
@@ -167,7 +174,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     # The header's last 8 bytes number the ids. There is one row per file, so one window over all of them is small.
     size = F.conv(F.hex(F.substring("content", HEAD.size - 7, 8)), 16, 10).cast("long")
-    before = F.coalesce(F.sum("size").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbers = [F.regexp_extract("path", pattern, 1).cast("long") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/-]*$")]
+    before = F.coalesce(F.sum("size").over(Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = files.select("path", size.alias("size")).select("path", before.alias("before"))
     found = files.mapInArrow(spans, "path string, doc_id long, at long, n_tokens long, ids_crc32 long")
     return found.join(offsets, "path").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")

@@ -43,6 +43,21 @@ def test_files_hold_what_the_library_encodes(spark, scratch, library):
     assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1]]
 
 
+def test_order_of_many_files_in_one_task(spark, scratch):
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        write_token_files(spark.range(1200).selectExpr("id AS doc_id", "repeat('a b', int(id % 3)) AS text"), f"{scratch}/ids", VOCABULARY, file_ids=1)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(f.startswith("part") for f in os.listdir(f"{scratch}/ids")) == 1200
+    got = read_token_files(spark, f"{scratch}/ids").orderBy("doc_id").collect()
+    assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1]]
+
+
 def test_one_document_is_found_in_a_file(spark, scratch, library):
     write_token_files(spark.createDataFrame([(3, "some words", 0), (9, None, 0), (12, "more", 0)], SCHEMA).coalesce(1), f"{scratch}/ids", VOCABULARY)
     name = next(f for f in os.listdir(f"{scratch}/ids") if f.startswith("part"))
