@@ -4,6 +4,7 @@ A host whose documents mostly break rules is unlikely to hold good ones.  The
 share of failing documents per host is drawn towards the share over all hosts
 by a beta prior fitted to the hosts themselves, so a host with three documents
 is not condemned for two bad ones, while a host with many is taken at its word.
+A host is never rejected for what others do: its own share must be too high as well.
 """
 
 from __future__ import annotations
@@ -47,12 +48,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of characters between white space.  n_words counts them,
     word_chars their code points, n_symbols the characters of `#*$%&|<>`,
-    n_dup_lines the lines with a word that equal an earlier line, and
+    n_dup_lines the lines with a word that equal an earlier line,
     n_repeat_words the words inside any five-word window that occurs twice or
-    more.  A null or empty text has 0 of each.  Columns of `docs` that are named
+    more, and n_lines the lines with a word.  A null or empty text has 0 of each.  Columns of `docs` that are named
     like one of these are replaced.
     """
-    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "_text", "_windows")
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "_text", "_windows")
     body = F.coalesce(F.col(text), F.lit(""))
     rest = [c for c in docs.columns if c != text]
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
@@ -73,7 +74,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return hashed.select(
         *rest, n.cast("long").alias("n_words"), F.col("_text.word_chars").cast("long").alias("word_chars"), F.col("_text.n_symbols").cast("long").alias("n_symbols"),
         (F.size("_text.lines") - F.size(F.array_distinct("_text.lines"))).cast("long").alias("n_dup_lines"),
-        repeats.cast("long").alias("n_repeat_words"),
+        repeats.cast("long").alias("n_repeat_words"), F.size("_text.lines").cast("long").alias("n_lines"),
     )
 
 
@@ -82,16 +83,16 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text", most_failin
 
     `base_failed`: fewer than 10 words, or over 20 % of them in repeated
     windows.  `rule_failed`: that, or over 10 % as many symbols as words, or a
-    mean word length outside 2 to 20, or over 30 % as many repeated lines as words.
+    mean word length outside 2 to 20, or over 30 % of the lines repeated.
     `host_rate` is the host's shrunk share of documents with rule_failed; the
-    host is rejected above `most_failing`.  `kept` is true for documents that
+    host is rejected if that and its plain share are above `most_failing`.  `kept` is true for documents that
     pass the base rules on a host that is not rejected.  Documents without a
     host are judged on their own and have no host_rate.
     """
-    docs = docs.drop("host_rate", "kept", "_host")
+    docs = docs.drop("host_rate", "kept", "_host", "_rejected")
     n = F.col("n_words")
     base = (n < 10) | (100 * F.col("n_repeat_words") > 20 * n)
-    rules = base | (10 * F.col("n_symbols") > n) | (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 20 * n) | (10 * F.col("n_dup_lines") > 3 * n)
+    rules = base | (10 * F.col("n_symbols") > n) | (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 20 * n) | (10 * F.col("n_dup_lines") > 3 * F.col("n_lines"))
     measured = written(measure(docs, text).withColumns({"base_failed": base, "rule_failed": rules}), "document-rules")
 
     # Grouping by a second key makes Spark exchange the sums again for the join, and so lets it split a hot host there.
@@ -101,9 +102,10 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text", most_failin
     mean = F.sum("_failed") / F.sum("_n")
     prior = hosts.agg(mean.alias("mean"), (F.sum(F.col("_failed") * F.col("_failed") / F.col("_n")) / F.sum("_n") - mean * mean).alias("variance"), (F.count("*") / F.sum("_n")).alias("per_document")).first()
     alpha, beta = beta_prior(prior["mean"], prior["variance"], prior["per_document"])
-    rates = hosts.select("_host", ((F.col("_failed") + alpha) / (F.col("_n") + alpha + beta)).alias("host_rate"))
+    rate = (F.col("_failed") + alpha) / (F.col("_n") + alpha + beta)
+    rates = hosts.select("_host", rate.alias("host_rate"), (F.least(rate, F.col("_failed") / F.col("_n")) > most_failing).alias("_rejected"))
     judged = measured.join(rates, F.col(host) == F.col("_host"), "left").drop("_host")
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= most_failing))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce("_rejected", F.lit(False))).drop("_rejected")
 
 
 def beta_prior(mean: float | None, variance: float | None, hosts_per_document: float | None) -> tuple[float, float]:

@@ -203,7 +203,7 @@ def nearest_neighbours(
     asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)))
     layout = vectors.sparkSession.createDataFrame([(c, first_block[c], parts[c]) for c in sizes], "cell long, first int, parts int")
     spread = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))).cast("int")
-    held = entries.join(layout, "cell").select(
+    held = entries.join(F.broadcast(layout), "cell").select(
         F.col("vec_id").alias("entry"), F.col("vector").alias("entry_vector"), "cell", spread.alias("at"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_parts - 1).cast("long"))).alias("to")
     )
 

@@ -38,8 +38,44 @@ def measured(text):
 def test_measures_and_verdicts(spark, data):
     got = host_quality.judge(spark.createDataFrame(data, SCHEMA)).collect()
     assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got) == Counter((d, *measured(t)) for d, t, *_ in data)
-    assert all(r.kept == (not r.base_failed and (r.host_rate or 0) <= 0.5) for r in got)
-    assert all(r.host_rate is None for r in got if r.source is None)
+    check_verdicts(data, got)
+
+
+def check_verdicts(data, got, most=0.5):
+    """Rates and verdicts worked out anew from the texts alone."""
+    base, rules, hosts = {}, {}, defaultdict(list)
+    for _, text, source, *_ in data:
+        n, chars, symbols, dup_lines, repeats = measured(text)
+        n_lines = sum(bool(split(line)) for line in (text or "").split("\n"))
+        base[text] = n < 10 or repeats > 0.2 * n
+        rules[text] = base[text] or 10 * symbols > n or not 2 * n <= chars <= 20 * n or 10 * dup_lines > 3 * n_lines
+        if source is not None:
+            hosts[source].append(rules[text])
+    n, failed = sum(map(len, hosts.values())), sum(map(sum, hosts.values()))
+    mean = failed / n
+    true = sum(len(h) * (sum(h) / len(h) - mean) ** 2 for h in hosts.values()) / n - mean * (1 - mean) * len(hosts) / n
+    weight = min(max(mean * (1 - mean) / true - 1, 1), 1e6) if true > 1e-12 else 1e6
+    expected = Counter()
+    for doc, text, source, *_ in data:
+        own = hosts.get(source)
+        rate = own and (sum(own) + mean * weight) / (len(own) + weight)
+        kept = not base[text] and not (own and min(rate, sum(own) / len(own)) > most)
+        expected[doc, source, base[text], rate and round(rate, 6), kept] += 1
+    assert Counter((r.doc_id, r.source, r.base_failed, r.host_rate and round(r.host_rate, 6), r.kept) for r in got) == expected
+
+
+def test_good_document_on_its_own_host_is_kept(spark):
+    """Three of five hosts have one bad document each, the others one good document each."""
+    good, bad = "every word here differs from all the others in this short text", "no"
+    rows = [(i, bad if i % 5 < 3 else good, f"host{i}", None, None) for i in range(500)]
+    got = host_quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.kept for r in got) == 200
+    check_verdicts(rows, got)
+
+
+def test_repeated_long_lines_fail(spark):
+    rows = [(1, "".join(f"line {i} has words of its own {i * 7}\nread more about this here\n" for i in range(50)), "s", None, None)]
+    assert host_quality.judge(spark.createDataFrame(rows, SCHEMA)).first().rule_failed
 
 
 def test_host_with_bad_documents_is_rejected_and_a_small_one_is_not(spark):
