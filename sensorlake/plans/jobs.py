@@ -317,8 +317,8 @@ def step_detection_model(spark: SparkSession, source: str) -> DataFrame:
 
 
 def landing_json_parse(spark: SparkSession, source: str) -> DataFrame:
-    """Typed records of delivered JSON lines."""
-    return landing.landing_json_parse(_land(spark, source).lines())
+    """Typed records of delivered JSON lines, written to a table together with the lines."""
+    return landing.publish_parsed(pipeline.ZoneStore.fresh(spark, "parsed"), _land(spark, source).lines())
 
 
 def landing_quarantine(spark: SparkSession, source: str) -> DataFrame:

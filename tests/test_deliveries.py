@@ -66,7 +66,7 @@ def test_undeclared_fields_stay(spark, data_dir):
     owner = zones.customer_curated(zones.customer_trusted(land.customers()), land.readings()).where("serialnumber IS NOT NULL").first()
     copies = zones.customer_curated(zones.customer_trusted(land.customers()), land.readings()).where(f"serialnumber = '{owner['serialnumber']}'").count()
     bodies = [
-        ("customer", '{"email": "a", "shareWithResearchAsOfDate": 0, "Plan": "", "plan": null, "address": {"city": "x"}}'),
+        ("customer", '{"email": "a", "shareWithResearchAsOfDate": 0, "Plan": "", "plan": null, "address": {"city": "x"}, "app.version": "7", "undeclared": 0}'),
         ("customer", '{"email": "b", "shareWithResearchAsOfDate": 1, "PLAN": "gold", "gone": null}'),
         ("customer", '{"email": "c", "dropped": 1}'),
         ("step_trainer", f'{{"serialNumber": "{owner["serialnumber"]}", "Firmware": 2}}'),
@@ -77,9 +77,11 @@ def test_undeclared_fields_stay(spark, data_dir):
     store = pipeline.ZoneStore.fresh(spark)
     got = deliveries.publish_with_undeclared(store, land.customers(), land.readings(), lines)
     assert sorted(tuple(r) for r in got.collect()) == [
-        ("customer_trusted", "address", 1), ("customer_trusted", "plan", 2), ("step_trainer_trusted", "firmware", copies),
+        ("customer_trusted", "address", 1), ("customer_trusted", "app.version", 1), ("customer_trusted", "plan", 2), ("customer_trusted", "undeclared", 1),
+        ("step_trainer_trusted", "firmware", copies),
     ]
-    assert {r["plan"] for r in store.table("customer_trusted").collect()} == {"", "gold"}
+    published = {r["email"]: r for r in store.table("customer_trusted").collect()}
+    assert {e: (r["plan"], r["app.version"], r["undeclared"]) for e, r in published.items()} == {"a": ("", "7", "0"), "b": ("gold", None, None)}
 
 
 def test_inventory_counts_every_table(spark, land):

@@ -1,5 +1,6 @@
 """Jobs that change published tables, and the I/O round trips."""
 
+import datetime as dt
 import glob
 import os
 
@@ -77,7 +78,10 @@ def test_step_by_day_prunes_partitions(spark, data_dir):
     one = out.where(F.col("reading_day") == F.lit(day))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "reading_day" in plan
-    assert one.count() == out.where(F.col("reading_day") == F.lit(day)).count()
+    land = Landing(spark, src)
+    trusted = zones.all_zones(land.customers(), land.readings(), land.steps())["step_trainer_trusted"]
+    start = (day - dt.date(1970, 1, 1)).days * 86_400_000
+    assert one.count() == sum(start <= (r["sensorreadingtime"] or 0) < start + 86_400_000 for r in trusted.collect()) > 0
 
 
 def test_io_round_trips(spark, data_dir, scratch):
@@ -125,14 +129,31 @@ def test_purge_withdrawn_removes_counted_rows(spark, data_dir, scratch):
     pipeline.run(store, land.customers(), land.readings(), land.steps())
     before_a = store.table("accelerometer_trusted").count()
     before_s = store.table("step_trainer_trusted").count()
+    serials = {r["serialnumber"] for r in store.table("customer_curated").where(F.col("email").isin(list(report))).collect()}
+    of_withdrawn = sum(r["serialnumber"] in serials for r in store.table("step_trainer_trusted").collect())
     lake_jobs.purge_withdrawn(store, land.customers())
     after_a = store.table("accelerometer_trusted").count()
     after_s = store.table("step_trainer_trusted").count()
     assert before_a - after_a == sum(r["accelerometer_rows"] for r in report.values())
-    assert before_s - after_s <= sum(r["step_rows"] for r in report.values())
+    assert before_s - after_s == of_withdrawn > 0
     emails = list(report)
     assert store.table("accelerometer_trusted").where(F.col("user").isin(emails)).count() == 0
     assert store.table("customer_curated").where(F.col("email").isin(emails)).count() == 0
     lake_jobs.purge_withdrawn(store, land.customers())
     assert store.table("accelerometer_trusted").count() == after_a
     assert store.table("step_trainer_trusted").count() == after_s
+
+
+def test_names_with_dots_pass_through(spark, scratch):
+    """A made-up field `app.version` is kept by filters, joins, publishing and appending."""
+    customers = spark.createDataFrame([("a", 1, "1.2"), ("b", None, "1.3")], "email string, sharewithresearchasofdate long, `app.version` string")
+    steps = spark.createDataFrame([("s", "2.0"), ("t", "2.1")], "serialnumber string, `app.version` string")
+    owners = spark.createDataFrame([("s",), ("s",)], "serialnumber string")
+    store = pipeline.ZoneStore(spark, scratch, database="t_dots")
+    published = store.publish_zone("customer_trusted", zones.customer_trusted(customers))
+    assert [tuple(r) for r in published.collect()] == [("a", 1, "1.2")]
+    kept = zones.step_trainer_trusted(steps, owners)
+    assert kept.columns == steps.columns and [tuple(r) for r in kept.collect()] == [("s", "2.0")] * 2
+    write_dataset(steps.select("serialnumber"), f"{scratch}/steps", table=("t_dots", "steps"))
+    write_dataset(steps, f"{scratch}/steps", table=("t_dots", "steps"), mode="append")
+    assert sorted((r["app.version"] or "") for r in spark.table("t_dots.steps").collect()) == ["", "", "2.0", "2.1"]

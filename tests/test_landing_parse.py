@@ -6,7 +6,9 @@ import pytest
 
 from brute import parse_line
 from sensorlake.plans import jobs, landing
+from sensorlake.plans.pipeline import ZoneStore
 from sensorlake.sources.landing import Landing
+from sensorlake.sources.lines import parse_lines
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -48,10 +50,8 @@ def test_parse_edge_cases(spark):
     df = spark.createDataFrame(
         [("f.json", i + 1, "step_trainer", b) for i, b in enumerate(bodies)], "path string, line_no int, feed string, body string"
     )
-    from sensorlake.plans.landing import landing_json_parse
-
     got = [(r["malformed"], r["sensorreadingtime"], r["serialnumber"], r["distancefromobject"])
-           for r in landing_json_parse(df).orderBy("line_no").collect()]
+           for r in parse_lines(df).orderBy("line_no").collect()]
     assert got == [
         (False, 1, "SN-1", 5),
         (False, 2, "SN-2", 6),
@@ -70,9 +70,7 @@ def test_what_looks_like_json_is_refused(spark):
     bodies = ["{'a':1}", '{"serialnumber":NaN}', '{"a":1}][{"b":2}', '{"a":1}} {{"b":2}', '{"a":1},{"b":2}', '{"a":1}}', "[]", "null", ' {"serialnumber":"ok"}\n']
     bodies += [f'{{"serialnumber":{v},"distancefromobject":3}}' for v in ("123", "true", '{"a":1}', '["x"]', "null", '"123"', '"true"')]
     df = spark.createDataFrame([("f.json", i, "step_trainer", b) for i, b in enumerate(bodies)], "path string, line_no int, feed string, body string")
-    from sensorlake.plans.landing import landing_json_parse
-
-    for r in landing_json_parse(df).collect():
+    for r in parse_lines(df).collect():
         malformed, fields = parse_line("step_trainer", bodies[r["line_no"]])
         assert (r["malformed"], r["serialnumber"], r["distancefromobject"]) == (malformed, fields.get("serialnumber"), fields.get("distancefromobject")), bodies[r["line_no"]]
 
@@ -97,3 +95,13 @@ def test_every_line_is_usable_or_quarantined(spark, data_dir):
     lines = Landing(spark, os.path.join(data_dir, "sf0.001")).lines()
     usable, bad = landing.split_lines(lines)
     assert usable.count() + bad.count() == lines.count()
+
+
+def test_malformed_lines_can_be_traced(spark, data_dir):
+    lines = Landing(spark, os.path.join(data_dir, "sf0.01")).lines()
+    store = ZoneStore.fresh(spark)
+    parsed = landing.publish_parsed(store, lines)
+    assert parsed.columns[:4] == ["path", "line_no", "feed", "malformed"] and "body" not in parsed.columns
+    bodies = {(r["path"], r["line_no"]): r["body"] for r in lines.collect()}
+    bad = store.table("parsed_lines").where("malformed").collect()
+    assert bad and all(r["body"] == bodies[r["path"], r["line_no"]] and parse_line(r["feed"], r["body"])[0] for r in bad)
