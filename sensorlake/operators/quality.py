@@ -28,6 +28,7 @@ import logging
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ from pyspark.sql import types as T
 
 from sensorlake.functions import named
 
+#: How many rows of a table a row stands for.
+COPIES = "_copies"
+
 log = logging.getLogger(__name__)
 
 _NUM = r"-?\d+(?:\.\d+)?"
@@ -122,31 +126,24 @@ def column_count(op: str = ">", value: float = 0) -> str:
     return f"ColumnCount {op} {value:g}"
 
 
-def _metrics(df: DataFrame, rules: list[Rule]) -> dict[str, float | None]:
+def _metrics(frames: list[DataFrame], rules: list[Rule]) -> dict[str, float | None]:
     """Compute every metric the rules need, in as few passes as possible."""
-    cols = set(df.columns)
-    need_rows = any(r.kind != "ColumnCount" and r.kind != "ColumnExists" for r in rules)
-    complete_cols = sorted({r.column for r in rules if r.kind in ("IsComplete", "Completeness") and r.column in cols})
-    unique_cols = sorted({r.column for r in rules if r.kind in ("IsUnique", "Uniqueness") and r.column in cols})
-    out: dict[str, float | None] = {"columns": float(len(df.columns))}
-    if not need_rows:
+    place = {c: frame for frame in frames for c in frame.columns if c != COPIES}
+    out: dict[str, float | None] = {"columns": float(len(place))}
+    if all(r.kind in ("ColumnCount", "ColumnExists") for r in rules):
         return out
-    aggs = [F.count(F.lit(1)).alias("_dq_rows")]
-    aggs += [F.count(named(c)).alias(f"_dq_nn_{i}") for i, c in enumerate(complete_cols)]
-    row = df.agg(*aggs).first()
-    rows = row["_dq_rows"]
-    out["rows"] = float(rows)
-    for i, c in enumerate(complete_cols):
-        out[f"complete:{c}"] = None if rows == 0 else row[f"_dq_nn_{i}"] / rows
-    for c in unique_cols:
-        singles = (
-            df.where(named(c).isNotNull())
-            .groupBy(named(c))
-            .agg(F.count(F.lit(1)).alias("_dq_copies"))
-            .agg(F.coalesce(F.sum(F.when(F.col("_dq_copies") == 1, 1)), F.lit(0)).alias("_dq_singles"))
-            .first()["_dq_singles"]
-        )
-        out[f"unique:{c}"] = None if rows == 0 else singles / rows
+    wanted = {kinds: sorted({r.column for r in rules if r.kind in kinds and r.column in place}) for kinds in (("IsComplete", "Completeness"), ("IsUnique", "Uniqueness"))}
+    complete, unique = wanted.values()
+    for number, frame in enumerate(frames):
+        own = [c for c in complete if place[c] is frame]
+        if own or not number:
+            filled = [F.coalesce(F.sum(F.when(named(c).isNotNull(), F.col(COPIES))), F.lit(0)) for c in own]
+            rows, *filled = frame.agg(F.coalesce(F.sum(COPIES), F.lit(0)), *filled).first()
+            out["rows"] = float(rows)
+            out |= {f"complete:{c}": n / rows if rows else None for c, n in zip(own, filled)}
+    for c in unique:
+        single = place[c].where(named(c).isNotNull()).groupBy(named(c)).agg(F.sum(COPIES).alias("_n")).where("_n = 1").count()
+        out[f"unique:{c}"] = single / out["rows"] if out["rows"] else None
     return out
 
 
@@ -168,16 +165,20 @@ def _observe(rule: Rule, metrics: dict, cols: set[str]):
     return v, "pass" if rule.passes(v) else "fail"
 
 
-def evaluate(df: DataFrame, rules: list[tuple[int, str]], ruleset: str = "") -> list[tuple]:
-    """Evaluate numbered rule texts on `df`.
+def evaluate(table: DataFrame | list[DataFrame], rules: list[tuple[int, str]], ruleset: str = "") -> list[tuple]:
+    """Evaluate numbered rule texts on a table.
+
+    A table may come as frames that hold some of its columns each, and in `_copies`
+    how many of its rows a row stands for.
 
     Returns rows of (ruleset, rule_no, rule, observed, outcome); the list has
     one entry per rule, so its size is that of the ruleset, not the data.
     """
     parsed = [(no, text, parse_rule(text)) for no, text in rules]
     good = [p for _, _, p in parsed if p is not None]
-    metrics = _metrics(df, good) if good else {}
-    cols = set(df.columns)
+    frames = table if isinstance(table, list) else [table.withColumn(COPIES, F.lit(1))]
+    metrics = _metrics(frames, good) if good else {}
+    cols = {c for frame in frames for c in frame.columns} - {COPIES}
     out = []
     for no, text, rule in parsed:
         if rule is None:
@@ -193,28 +194,20 @@ def results_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls and distinct non-null values of every column, in one
-    aggregate pass, returned as one row per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(named(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(named(c)).alias(f"_nd{i}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_nd{i}").alias("distinct_count"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return wide.select(F.col("_rows").alias("row_count"), F.explode(F.array(*entries)).alias("e")).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("e.column_name").alias("column_name"),
-        F.col("row_count").cast("bigint").alias("row_count"),
-        F.col("e.null_count").cast("bigint").alias("null_count"),
-        F.col("e.distinct_count").cast("bigint").alias("distinct_count"),
-    )
+    """Rows, nulls and distinct non-null values of every column, one row per column.
+
+    Each column is read and counted by value on its own.  Where `df` has `_copies`, a row
+    counts that often.
+    """
+    copies = F.col(COPIES) if COPIES in df.columns else F.lit(1)
+    found = []
+    for c in df.columns:
+        if c != COPIES:
+            values = df.groupBy(named(c).alias("value")).agg(F.sum(copies).alias("n"))
+            numbers = F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)), F.count("value")
+            names = "row_count", "null_count", "distinct_count"
+            found.append(values.agg(*(n.cast("long").alias(name) for n, name in zip(numbers, names))).select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), *names))
+    return reduce(DataFrame.union, found)
 
 
 def publish(

@@ -202,20 +202,13 @@ def consent_funnel(customers: DataFrame, readings: DataFrame, steps: DataFrame)
     """Distinct customers (emails) at each stage from registration to the
     training table.  The training stage is found with semi-joins on instants
     rather than by building the training pairs."""
-    z = zones.all_zones(customers, readings, steps)
+    z = {name: frames[0] for name, frames in zones.counted_zones(customers, readings, steps).items()}
     emails = customers.where(customers["email"].isNotNull())
-    curated = z["customer_curated"]
-    step_serials = steps.select(F.col("serialnumber").alias("_s")).where(F.col("_s").isNotNull()).distinct()
-    with_device = curated.join(step_serials, F.col("serialnumber") == F.col("_s"), "left_semi")
-    step_instants = (
-        z["step_trainer_trusted"].select(F.col("sensorreadingtime").alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    )
-    at = z["accelerometer_trusted"]
-    training_users = at.join(step_instants, F.col("timestamp") == F.col("_t"), "left_semi").select(
-        F.col("user").alias("_u")
-    ).distinct()
-    curated_emails = curated.select("email").distinct()
-    training = curated_emails.join(training_users, F.col("email") == F.col("_u"), "left_semi")
+    curated, device = z["customer_curated"], z["step_trainer_trusted"]
+    with_device = curated.join(device.select(F.col("serialnumber").alias("_s")).distinct(), F.col("serialnumber") == F.col("_s"), "left_semi")
+    instants = device.select(F.col("sensorreadingtime").alias("_t")).distinct()
+    users = z["accelerometer_trusted"].join(instants, F.col("timestamp") == F.col("_t"), "left_semi").select(F.col("user").alias("_u")).distinct()
+    training = curated.join(users, F.col("email") == F.col("_u"), "left_semi")
 
     def stage(order: int, name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count_distinct("email").alias("customers")).select(

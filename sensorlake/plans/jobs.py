@@ -355,8 +355,8 @@ def late_delivery_report(spark: SparkSession, source: str) -> DataFrame:
     return landing.late_delivery(_land(spark, source).lines())
 
 
-def _zone_targets(land: Landing) -> dict[str, DataFrame]:
-    return zones.all_zones(land.customers(), land.readings(), land.steps())
+def _zone_targets(land: Landing) -> dict[str, list[DataFrame]]:
+    return zones.counted_zones(land.customers(), land.readings(), land.steps())
 
 
 def quality_rules_evaluate(spark: SparkSession, source: str) -> DataFrame:

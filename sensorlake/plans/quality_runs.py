@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import quality
-from sensorlake.operators.relational import key_counts
 from sensorlake.plans import zones
 
 
@@ -22,7 +22,7 @@ def _rules_by_set(rules: DataFrame) -> dict[str, list[tuple[int, str]]]:
 
 
 def evaluate_stored_rules(
-    spark: SparkSession, rules: DataFrame, targets: dict[str, DataFrame]
+    spark: SparkSession, rules: DataFrame, targets: dict[str, DataFrame | list[DataFrame]]
 ) -> DataFrame:
     """One result row per stored rule, evaluated on the table it names.  A
     ruleset naming no known table gives 'error' rows."""
@@ -54,42 +54,19 @@ def publish_stored_rules(
     return evaluated.select(context, "rule_no", "rule", "observed", "outcome", F.lit(run_id).alias("run_id"))
 
 
-def profile_zones(targets: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and distinct values of every column of every zone output."""
-    out = None
-    for name, df in targets.items():
-        p = quality.profile(df, name)
-        out = p if out is None else out.unionByName(p)
-    return out
+def profile_zones(counted: dict[str, list[DataFrame]]) -> DataFrame:
+    """Rows, nulls and distinct values of every column of every zone, from `zones.counted_zones`."""
+    return reduce(DataFrame.union, (quality.profile(frame, name) for name, frames in counted.items() for frame in frames))
 
 
-def _count(df: DataFrame, name: str, zone: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), F.lit(zone).alias("zone"), "row_count"
-    )
+def zone_row_counts(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Rows in every landing table and zone output."""
 
+    def count(name: str, zone: str, df: DataFrame, rows: Column) -> DataFrame:
+        return df.agg(F.coalesce(rows, F.lit(0)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), F.lit(zone).alias("zone"), "row_count")
 
-def zone_row_counts(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
-    """Rows in every landing table and zone output.  The training table is
-    counted as the sum over instants of step rows x phone rows, without
-    building its pairs."""
-    z = zones.all_zones(customers, readings, steps)
-    s = key_counts(z["step_trainer_trusted"], "sensorreadingtime", "_t").withColumnRenamed("_copies", "_s")
-    a = key_counts(z["accelerometer_trusted"], "timestamp", "_t").withColumnRenamed("_copies", "_a")
-    ml = s.join(a, "_t").agg(F.coalesce(F.sum(F.col("_s") * F.col("_a")), F.lit(0)).cast("bigint").alias("row_count")).select(
-        F.lit("machine_learning_curated").alias("table_name"), F.lit("curated").alias("zone"), "row_count"
-    )
-    parts = [
-        _count(customers, "customer_landing", "landing"),
-        _count(readings, "accelerometer_landing", "landing"),
-        _count(steps, "step_trainer_landing", "landing"),
-        _count(z["customer_trusted"], "customer_trusted", "trusted"),
-        _count(z["accelerometer_trusted"], "accelerometer_trusted", "trusted"),
-        _count(z["customer_curated"], "customer_curated", "curated"),
-        _count(z["step_trainer_trusted"], "step_trainer_trusted", "trusted"),
-        ml,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    landing = {"customer_landing": customers, "accelerometer_landing": readings, "step_trainer_landing": steps}
+    counts = [count(name, "landing", df, F.count("*")) for name, df in landing.items()]
+    zone_of = lambda name: "trusted" if name.endswith("trusted") else "curated"
+    counts += [count(name, zone_of(name), frames[0], F.sum("_copies")) for name, frames in zones.counted_zones(customers, readings, steps).items()]
+    return reduce(DataFrame.union, counts)

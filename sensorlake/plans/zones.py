@@ -27,7 +27,9 @@ from sensorlake.operators.relational import (
     join_keep_left,
     matching_rows,
     require_present,
+    with_copies,
 )
+from sensorlake.runtime import written
 
 
 def customer_trusted(customers: DataFrame) -> DataFrame:
@@ -83,3 +85,31 @@ def all_zones(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> di
         "step_trainer_trusted": st,
         "machine_learning_curated": ml,
     }
+
+
+def counted_zones(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> dict[str, list[DataFrame]]:
+    """The five zones for reports: their rows with the number of `_copies`, not repeated.
+
+    The trusted and curated zones are written once, so a report that looks at them in several
+    ways reads each landing table once.  The training table comes as two frames, its device
+    columns and its phone columns; a row there counts for all pairs it is in, and no pair is built.
+    """
+    one = F.lit(1).cast("long").alias("_copies")
+    trusted = written(customer_trusted(customers).select("*", one), "trusted-customers")
+    phone = written(with_copies(readings, trusted, "user", "email"), "trusted-readings")
+    curated = written(customer_curated(trusted, phone).select("*", one), "curated-customers")
+    device = written(with_copies(steps, curated, "serialnumber", "serialnumber"), "trusted-steps")
+
+    def in_pairs(rows: DataFrame, instant: str, others: DataFrame, other_instant: str, columns: list[str]) -> DataFrame:
+        counts = others.where(F.col(other_instant).isNotNull()).groupBy(F.col(other_instant).alias("_t"), F.hash(other_instant).alias("_spread")).agg(F.sum("_copies").alias("_others"))
+        return rows.join(counts, F.col(instant) == F.col("_t")).select(*columns, (F.col("_copies") * F.col("_others")).alias("_copies"))
+
+    return {
+        "customer_trusted": [trusted],
+        "accelerometer_trusted": [phone],
+        "customer_curated": [curated],
+        "step_trainer_trusted": [device],
+        "machine_learning_curated": [
+            in_pairs(device, "sensorreadingtime", phone, "timestamp", schemas.STEP_TRAINER_FIELDS), in_pairs(phone, "timestamp", device, "sensorreadingtime", ["user", "x", "y", "z"]),
+        ],
+    }
