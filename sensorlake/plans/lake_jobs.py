@@ -62,7 +62,7 @@ def append_firmware_readings(store: pipeline.ZoneStore, customers: DataFrame, li
 
 
 def upsert_customers(
-    store: pipeline.ZoneStore, customers: DataFrame, lines: DataFrame, buckets: int = 64
+    store: pipeline.ZoneStore, customers: DataFrame, lines: DataFrame, buckets: int | None = None
 ) -> DataFrame:
     """Keep one current record per email in a bucketed table (created from
     the landing records on first use) and merge newly delivered customer
@@ -78,7 +78,7 @@ def upsert_customers(
     )
     upsert(
         store.spark, changes, table, "email",
-        primary=["lastupdatedate"], tie_breakers=["received_at", "path", "line_no"], buckets=buckets,
+        primary=["lastupdatedate"], tie_breakers=["received_at", "path", "line_no"],
     )
     return store.spark.table(qualified(*table)).drop("_bucket")
 

@@ -6,6 +6,9 @@ key; an upsert reads only the buckets its changes touch (partition pruning),
 picks the winner per key among the stored row and the changes, and replaces
 just those buckets (dynamic partition overwrite).  Untouched buckets are not
 rewritten, and re-running the same changes gives the same buckets.
+
+A change costs one bucket, however large the table is: the number of buckets
+follows from the rows when the table is made, and is kept as a table property.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from sensorlake.sinks.files import replace_partitions
 from sensorlake.sources.catalog import qualified
 
 BUCKET = "_bucket"
+PROPERTY = "sensorlake.buckets"
+#: A bucket of this many customer records is a file of some 10 MB.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 100_000, 64
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -32,9 +38,13 @@ def bucket_of(key: str | Sequence[str], buckets: int) -> Column:
 
 
 def create_bucketed(
-    df: DataFrame, table: tuple[str, str], path: str, key: str | Sequence[str], buckets: int = 64
+    df: DataFrame, table: tuple[str, str], path: str, key: str | Sequence[str], buckets: int | None = None
 ) -> None:
-    """Write the initial state, partitioned by the key's hash bucket."""
+    """Write the initial state, partitioned by the key's hash bucket.
+
+    Without `buckets` their number is chosen by the number of rows.
+    """
+    buckets = buckets or max(LEAST_BUCKETS, df.count() // ROWS_PER_BUCKET)
     (
         df.withColumn(BUCKET, bucket_of(key, buckets))
         .hint("rebalance", BUCKET)
@@ -44,6 +54,7 @@ def create_bucketed(
         .option("path", path)
         .saveAsTable(qualified(*table))
     )
+    df.sparkSession.sql(f"ALTER TABLE {qualified(*table)} SET TBLPROPERTIES ('{PROPERTY}' = '{buckets}')")
 
 
 def upsert(
@@ -53,7 +64,6 @@ def upsert(
     key: str | Sequence[str],
     primary: Sequence[str] = (),
     tie_breakers: Sequence[str] = (),
-    buckets: int = 64,
 ) -> None:
     """Merge `changes` into `table` by `key`.
 
@@ -65,6 +75,7 @@ def upsert(
     """
     ensure_checkpoint_dir(spark)
     name = qualified(*table)
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{PROPERTY}')").first()["value"])
     current = spark.table(name)
     columns = [c for c in current.columns if c != BUCKET]
     staged = changes.select(

@@ -15,13 +15,28 @@ def test_small_upsert_keeps_other_rows_and_files(spark):
     assert len(before) == 16  # one file in each bucket
     changes = spark.createDataFrame([("u7", 2), ("new", 2)], "email string, version int")
     for _ in range(2):  # the second time changes nothing more
-        upsert(spark, changes, table, "email", primary=["version"], buckets=16)
+        upsert(spark, changes, table, "email", primary=["version"])
     after = spark.table(".".join(table))
     assert after.count() == 1001
     assert {r["email"] for r in after.where("version = 2").collect()} == {"u7", "new"}
     assert len(before - set(after.inputFiles())) <= 2
 
 
+def test_number_of_buckets_follows_the_rows(spark, monkeypatch):
+    from sensorlake.sinks import upsert as module
+
+    monkeypatch.setattr(module, "ROWS_PER_BUCKET", 10)
+    store = ZoneStore.fresh(spark, "upsert")
+    table = (store.database, "people")
+    people = spark.range(2000).select(F.col("id").cast("string").alias("email"), F.lit(1).alias("version"))
+    create_bucketed(people, table, store.path("people"), "email")
+    before = set(spark.table(".".join(table)).inputFiles())
+    upsert(spark, people.limit(5).withColumn("version", F.lit(2)), table, "email", primary=["version"])
+    after = spark.table(".".join(table))
+    assert after.where("version = 2").count() == 5 and after.count() == 2000
+    assert len(before) > 150 and len(before - set(after.inputFiles())) <= 5
+
+
 def test_zone_is_laid_out_by_its_partition_columns(spark):
     store = ZoneStore.fresh(spark, "zones", partition_by={"step_trainer_trusted": ["serialnumber"]})
     steps = spark.range(0, 100, 1, 10).select(F.col("id").alias("sensorreadingtime"), (F.col("id") % 4).cast("string").alias("serialnumber"))
