@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlake.runtime import written
+
 
 def read_json(
     spark: SparkSession,
@@ -35,6 +39,31 @@ def read_json(
     return reader.load(list(paths))
 
 
+def _as_ddl(schema: str) -> str:
+    """The schema of variant values as that of columns; fields of no type or of several are text."""
+    types = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+    # A name is followed by a colon, or stands in backticks.
+    schema = re.sub(r"`[^`]*`|\b(OBJECT|VARIANT|VOID)\b(?!\s*:)", lambda m: types.get(m[0], m[0]), schema)
+    return re.sub(r"`[^`]*`|\bDECIMAL\(\d+,\s*\d+\)(?!\s*:)", lambda m: m[0] if m[0][0] == "`" else "DOUBLE", schema)
+
+
+def read_json_once(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read JSON lines with an inferred schema, nested fields included, in one scan.
+
+    `read_json` without a schema reads all files twice.  Here the lines are parsed once into
+    variant values and kept as Parquet; their common schema is gathered while they are written.
+    Lines that are not JSON objects are left out.  Keys may not differ by case only.
+    """
+    reader = spark.read.format("json").option("recursiveFileLookup", "true").option("singleVariantColumn", "record")
+    records = reader.load([paths] if isinstance(paths, str) else list(paths)).where(F.schema_of_variant("record").startswith("OBJECT"))
+    seen = Observation("json-schema")
+    stored = written(records.observe(seen, F.schema_of_variant_agg("record").alias("schema")), "json-records")
+    schema = _as_ddl(seen.get["schema"])
+    if not schema.startswith("STRUCT<") or schema == "STRUCT<>":
+        raise ValueError("the files hold no JSON object with fields")
+    return stored.select(F.try_variant_get("record", "$", schema).alias("record")).select("record.*")
+
+
 def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
     if a == b:
         return a
@@ -54,8 +83,6 @@ def read_json_folding_case(spark: SparkSession, paths: str | Sequence[str], recu
     widened where they disagree), and each line's value is then taken from
     the one key matching a column ignoring case (null when none or several).
     """
-    from pyspark.sql import functions as F
-
     from sensorlake.functions.json import field_value, parse_object, typed_value
 
     exact = spark.newSession()  # the setting must not reach queries that run at the same time
