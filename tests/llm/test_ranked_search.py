@@ -41,7 +41,7 @@ def test_matches_plain_ranking(spark, bundle, shares):
     draw = random.Random(3)
     words = [f"{a}{b}" for a in ("Wort", "été", "ÉTÉ", "x1", "the") for b in range(60)]
     weights = [1 / (i + 1) for i in range(len(words))]
-    text = lambda n: "".join(w + draw.choice([" ", ", ", "\n", "_"]) for w in draw.choices(words, weights, k=n))
+    text = lambda n: "".join(w + draw.choice([" ", ", ", "\n", "_"]) for w in draw.choices(words, weights, k=n))
     docs = [(i, text(draw.randint(1, 60))) for i in range(900)]
     docs += [(1000, None), (1001, ""), (1002, "?!"), (1003, "wort0 " * 30_000), (None, "Wort0 x10 the3"), *((2000 + i, docs[5][1]) for i in range(30)), docs[7], docs[7]]
     queries = [(i, text(draw.randint(1, 12))) for i in range(20)] + [(20, None), (21, "unheard"), (None, "wort1"), (3, "the0 the1"), (22, docs[5][1])]
