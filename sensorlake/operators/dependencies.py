@@ -26,7 +26,7 @@ def _exceptions(rows: DataFrame, candidates: list[tuple[int, int]], total: int)
     shapes = rows.sparkSession.createDataFrame([(i, own, 1 << c) for i, (own, c) in enumerate(candidates)], "candidate int, own int, other int")
     repeated = rows.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1)))).join(F.broadcast(shapes), "candidate")
     # The values of a set of columns are told apart by the exclusive or of their hashes.
-    of = lambda mask: reduce(Column.bitwiseXOR, (F.when(F.col(mask).bitwiseAND(1 << i) != 0, F.col(c)).otherwise(0) for i, c in enumerate(rows.columns)))
+    of = lambda mask: reduce(Column.bitwiseXOR, (F.when(F.col(mask).bitwiseAND(1 << i) != 0, F.col(c)).otherwise(0) for i, c in enumerate(rows.columns)))
     counts = repeated.select("candidate", of("own").alias("own"), of("other").alias("other")).groupBy("candidate", "own", "other").agg(F.count("*").alias("n"))
     kept = counts.groupBy("candidate", "own").agg(F.max("n").alias("n")).groupBy("candidate").agg(F.sum("n"))
     return {candidate: total - n for candidate, n in kept.collect()}

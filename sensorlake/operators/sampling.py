@@ -29,7 +29,7 @@ def members_at(rows: DataFrame, groups: Sequence[str], copies: str, picks: DataF
     The other columns of the two differ in name.  A group's rows are ordered by a hash, then by value.
     """
     chunked = rows.withColumn("_chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(CHUNKS)))
-    upto = lambda window: F.sum(copies).over(window.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    upto = lambda window: F.sum(copies).over(window.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
     inside = (F.col("_place") >= F.col("_to") - F.col("_size")) & (F.col("_place") < F.col("_to"))
 
     sizes = chunked.groupBy(*groups, "_chunk").agg(F.sum(copies).cast("long").alias(copies))

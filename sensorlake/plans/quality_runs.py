@@ -67,6 +67,6 @@ def zone_row_counts(customers: DataFrame, readings: DataFrame, steps: DataFrame)
 
     landing = {"customer_landing": customers, "accelerometer_landing": readings, "step_trainer_landing": steps}
     counts = [count(name, "landing", df, F.count("*")) for name, df in landing.items()]
-    zone_of = lambda name: "trusted" if name.endswith("trusted") else "curated"
+    zone_of = lambda name: "trusted" if name.endswith("trusted") else "curated"
     counts += [count(name, zone_of(name), frames[0], F.sum("_copies")) for name, frames in zones.counted_zones(customers, readings, steps).items()]
     return reduce(DataFrame.union, counts)

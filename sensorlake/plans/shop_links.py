@@ -74,10 +74,10 @@ def _close(a: Column, b: Column, edits: Column | int) -> Column:
 def _levels() -> list[Column]:
     """Agreement of a registration's fields with an account's (those with `_`)."""
     first, last, phone, born = ((F.col(c), F.col(f"_{c}")) for c in ("first", "last", "phone", "born"))
-    third = lambda a, b: F.floor(F.greatest(F.length(a), F.length(b)) / 3)
+    third = lambda a, b: F.floor(F.greatest(F.length(a), F.length(b)) / 3)
     initial = (F.least(F.length(first[0]), F.length(first[1])) == 1) & (F.substring(first[0], 1, 1) == F.substring(first[1], 1, 1))
     swapped = F.concat(F.substring(born[0], 1, 4), F.substring(born[0], 7, 2), F.substring(born[0], 5, 2))
-    known = lambda pair, level: F.when(pair[0].isNotNull() & pair[1].isNotNull(), level)
+    known = lambda pair, level: F.when(pair[0].isNotNull() & pair[1].isNotNull(), level)
     return [
         known(first, F.when(first[0] == first[1], 0).when(initial, 2).when(_close(*first, third(*first)), 1).otherwise(3)),
         known(last, F.when(last[0] == last[1], 0).when(_close(*last, third(*last)), 1).otherwise(3)),
@@ -111,7 +111,7 @@ def link_registrations(registrations: DataFrame, customers: DataFrame, least: fl
 
     people, records = accounts.select("key").distinct().count(), sales.count()
     draws = sales.select(F.col("key").alias("record"), F.explode(F.sequence(F.lit(1), F.lit(RANDOM))).alias("draw"))
-    slot = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(max(people, 1)))
+    slot = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(max(people, 1)))
     random = draws.select("record", slot("record", "draw").alias("slot")).join(accounts.select(F.col("key").alias("account"), slot("key").alias("slot")).distinct(), "slot")
     random = _compared(random.select("record", "account").distinct(), sales, accounts)
 

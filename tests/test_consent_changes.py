@@ -19,7 +19,7 @@ STEPS = "sensorreadingtime long, serialnumber string, distancefromobject int"
 def current(records):
     """The records of each email with its greatest update date."""
     latest = {}
-    rank = lambda r: (r["lastupdatedate"] is not None, r["lastupdatedate"] or 0)
+    rank = lambda r: (r["lastupdatedate"] is not None, r["lastupdatedate"] or 0)
     for r in records:
         if r["email"] is not None:
             latest[r["email"]] = max(latest.get(r["email"], (False, 0)), rank(r))

@@ -39,7 +39,7 @@ def test_groups_keep_the_laws(spark, data_dir, folder):
     rows = {}
     for r in zones.customer_curated(zones.customer_trusted(land.customers()), land.readings()).collect():
         rows.setdefault(r["email"], []).append(r)
-    least = lambda own, get: min((v for v in map(get, own) if v is not None), default=None)
+    least = lambda own, get: min((v for v in map(get, own) if v is not None), default=None)
     people = {
         email: (least(own, lambda r: real_date(r["birthday"])), day(least(own, lambda r: r["registrationdate"])), day(least(own, lambda r: r["sharewithresearchasofdate"])))
         for email, own in rows.items()
