@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import quality
 from sensorlake.plans import zones
+from sensorlake.runtime import written
 
 
 def _rules_by_set(rules: DataFrame) -> dict[str, list[tuple[int, str]]]:
@@ -56,7 +57,9 @@ def publish_stored_rules(
 
 def profile_zones(counted: dict[str, list[DataFrame]]) -> DataFrame:
     """Rows, nulls and distinct values of every column of every zone, from `zones.counted_zones`."""
-    return reduce(DataFrame.union, (quality.profile(frame, name) for name, frames in counted.items() for frame in frames))
+    # The training table's frames are joins, which each column would work out anew.
+    training = {"machine_learning_curated": [written(frame, "counted-pairs") for frame in counted["machine_learning_curated"]]}
+    return reduce(DataFrame.union, (quality.profile(frame, name) for name, frames in (counted | training).items() for frame in frames))
 
 
 def zone_row_counts(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
