@@ -67,7 +67,7 @@ class MultiIndex:
         return _nearest(vectors[:, : self.half], first) * len(second) + _nearest(vectors[:, self.half :], second)
 
     def visits(self, queries: np.ndarray, k: int, near: int, missed: float) -> Iterator[tuple[list[int], float]]:
-        """The cells that each query visits, nearest first, and a score that its k nearest others reach.
+        """The cells that each query visits, nearest first, and a score that k others in these cells reach.
 
         All cells at least as near are visited as those of the `near` nearest vectors
         of the sample, but for the share `missed` of these.  A smaller sample counts in full.
@@ -79,9 +79,11 @@ class MultiIndex:
             near, missed = len(self.sample), 0
         best = np.argpartition(-scores, near - 1, axis=1)[:, :near]
         a, b = np.divmod(self.sample_cells[best], len(second))
-        levels = np.quantile(np.take_along_axis(to_first, a, 1) + np.take_along_axis(to_second, b, 1), missed, axis=1, method="lower")
-        # One of the k + 1 nearest of the sample may be the query itself.
-        reached = np.partition(scores, -k - 1, axis=1)[:, -k - 1].tolist() if len(self.sample) > k else [-np.inf] * len(queries)
+        cells = np.take_along_axis(to_first, a, 1) + np.take_along_axis(to_second, b, 1)
+        levels = np.quantile(cells, missed, axis=1, method="lower")
+        # Only vectors in visited cells will be found, and one of k + 1 may be the query itself.
+        found = np.where(cells >= levels[:, None], np.take_along_axis(scores, best, 1), -np.inf)
+        reached = np.partition(found, -k - 1, axis=1)[:, -k - 1].tolist() if near > k else [-np.inf] * len(queries)
         for x, y, level, least in zip(to_first, to_second, levels.tolist(), reached):
             yield self._traverse(x, y, level - 1e-9), least
 

@@ -50,6 +50,13 @@ def test_recall_and_scores(spark, kind):
     assert all([i for i, _ in got[q]] == [i for i, _ in want[q]] for q in copies)
 
 
+def test_every_query_gets_all_its_places(spark):
+    """Also where some of the nearest vectors lie in cells that are not visited."""
+    vectors = np.random.default_rng(2).normal(size=(500, 64))
+    ids = np.arange(500)
+    assert {len(found) for found in search(spark, ids, vectors).values()} == {20}
+
+
 def test_few_and_unusable_vectors(spark):
     vectors = np.array([[1, 0, 2], [0, 1, 0], [-1, 0, 1], [3, 0, 0]], float)
     ids = np.array([0, 7, 20, 9])
