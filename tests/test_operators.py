@@ -173,3 +173,10 @@ def test_quality_rules(spark):
     assert parse_rule("RowCount between 1 and 1000000000").bounds == (1.0, 1e9)
     empty = evaluate(df.limit(0), [(1, 'IsComplete "n"')], "t")
     assert empty[0][3:] == (None, "fail")
+
+
+def test_kmeans_with_many_centres(spark):
+    """Work and code grow with the number of centres, not exponentially."""
+    points = spark.createDataFrame([(float(i // 2 * 10 + i % 2),) for i in range(32)], "x double")
+    clusters = kmeans(points, ["x"], [[i * 10.0] for i in range(16)])
+    assert clusters == [(i, [i * 10 + 0.5], 2) for i in range(16)]
