@@ -157,3 +157,14 @@ def test_names_with_dots_pass_through(spark, scratch):
     write_dataset(steps.select("serialnumber"), f"{scratch}/steps", table=("t_dots", "steps"))
     write_dataset(steps, f"{scratch}/steps", table=("t_dots", "steps"), mode="append")
     assert sorted((r["app.version"] or "") for r in spark.table("t_dots.steps").collect()) == ["", "", "2.0", "2.1"]
+
+
+def test_fresh_stores_compress_json(spark, data_dir):
+    """A run of its own writes compressed zones with the same rows."""
+    land = Landing(spark, os.path.join(data_dir, "sf0.001"))
+    store = pipeline.ZoneStore.fresh(spark)
+    out = pipeline.run(store, land.customers(), None, None, until="customer_trusted")
+    names = os.listdir(store.path("customer_trusted"))
+    assert [n for n in names if n.startswith("part-")] and all(n.endswith(".json.gz") for n in names if n.startswith("part-"))
+    want = zones.customer_trusted(land.customers())
+    assert out.count() == want.count() and out.exceptAll(want).isEmpty()
