@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.functions import field_value, parse_object, utc_day
 from sensorlake.operators.relational import join_keep_left
-from sensorlake.runtime import ensure_checkpoint_dir
+from sensorlake.runtime import written
 from sensorlake.plans import consent, pipeline, zones
 from sensorlake.sinks.files import append_evolving, write_dataset
 from sensorlake.sinks.upsert import create_bucketed, upsert
@@ -106,7 +106,6 @@ def purge_withdrawn(store: pipeline.ZoneStore, customers: DataFrame) -> DataFram
     remains.  Running it again deletes nothing more.  Returns the rebuilt
     training table.
     """
-    ensure_checkpoint_dir(store.spark)
     withdrawn = consent.withdrawn_customers(customers).select(F.col("email").alias("_w"))
     trusted = store.table("customer_trusted")
     readings = store.table("accelerometer_trusted")
@@ -125,6 +124,6 @@ def purge_withdrawn(store: pipeline.ZoneStore, customers: DataFrame) -> DataFram
     }
     for name, df in kept.items():
         # Materialise before the table's own files are replaced.
-        store.publish_zone(name, df.checkpoint())
+        store.publish_zone(name, written(df, "kept-rows"))
     pipeline.run_customer_curated(store)
     return pipeline.run_machine_learning_curated(store)
