@@ -17,7 +17,7 @@ from sensorlake.functions import utc_day
 from sensorlake.operators.asof import band_join
 from sensorlake.operators.kmeans import kmeans
 from sensorlake.operators.regression import least_squares
-from sensorlake.operators.relational import with_copies
+from sensorlake.operators.relational import dealt, with_copies
 from sensorlake.operators.sampling import draw_places, members_at
 from sensorlake.plans import devices, zones
 from sensorlake.runtime import written
@@ -262,7 +262,7 @@ def sample_pairs(customers: DataFrame, readings: DataFrame, steps: DataFrame, n:
     def counted(rows: DataFrame, owners: DataFrame, key: str, owner_key: str, instant: str) -> DataFrame:
         rows = with_copies(rows.where(F.col(instant).isNotNull()), owners, key, owner_key)
         columns = [c for c in rows.columns if c not in (instant, "_copies")]
-        return rows.groupBy(F.col(instant).alias("t"), *columns).agg(F.sum("_copies").alias("copies"))
+        return dealt(rows.withColumnRenamed(instant, "t"), "t").groupBy("t", *columns).agg(F.sum("_copies").alias("copies"))
 
     phone = counted(readings.select(*schemas.ACCELEROMETER_FIELDS), trusted, "user", "email", "timestamp")
     device = counted(steps.select(*schemas.STEP_TRAINER_FIELDS), curated, "serialnumber", "serialnumber", "sensorreadingtime")
