@@ -54,6 +54,37 @@ def machine_learning_own_device(customers: DataFrame, readings: DataFrame, steps
     return own_device_pairs(z["step_trainer_trusted"], z["accelerometer_trusted"], z["customer_curated"])
 
 
+def phone_rows(customers: DataFrame, readings: DataFrame) -> DataFrame:
+    """(user, t, _copies): trusted phone readings with an instant, not repeated."""
+    timed = readings.select("user", F.col("timestamp").alias("t")).where("t IS NOT NULL")
+    return with_copies(timed, zones.customer_trusted(customers), "user", "email")
+
+
+def device_rows(steps: DataFrame, curated: DataFrame) -> DataFrame:
+    """(serialnumber, t, _copies): trusted step readings with an instant, not repeated."""
+    timed = steps.select("serialnumber", F.col("sensorreadingtime").alias("t")).where("t IS NOT NULL")
+    return with_copies(timed, curated, "serialnumber", "serialnumber")
+
+
+def _rows_at(rows: DataFrame, alias: str) -> DataFrame:
+    """Per instant `t`, how many rows there are."""
+    return dealt(rows.select("t", "_copies"), "t").groupBy("t").agg(F.sum("_copies").alias(alias))
+
+
+def _pair_counts(phone: DataFrame, device: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per device and instant: training pairs, and those with a phone reading of an owner.
+
+    Everything is laid out by instant, so neither a hot device nor a hot user meets in one task.
+    """
+    none = F.lit(0).cast("long")
+    own = phone.join(owners.hint("shuffle_hash"), F.col("user") == F.col("_owner"))
+    rows = device.select("t", "serialnumber", F.col("_copies").alias("s_rows"), none.alias("own_rows")).union(own.select("t", "_os", none, "_copies"))
+    per_device = dealt(rows, "t").groupBy("t", "serialnumber").agg(F.sum("s_rows").alias("s_rows"), F.sum("own_rows").alias("own_rows")).where("s_rows > 0")
+    return per_device.join(_rows_at(phone, "a_rows"), "t").select(
+        "t", "serialnumber", (F.col("s_rows") * F.col("a_rows")).alias("pairs"), (F.col("s_rows") * F.col("own_rows")).alias("own_pairs")
+    )
+
+
 def _step_counts(trusted_steps: DataFrame) -> DataFrame:
     return trusted_steps.where(F.col("sensorreadingtime").isNotNull()).groupBy(
         F.col("serialnumber"), F.col("sensorreadingtime").alias("t")
@@ -131,14 +162,9 @@ def pair_skew_instants(customers: DataFrame, readings: DataFrame, steps: DataFra
 
 def training_size(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Training pairs per UTC day, and those pairing a device with its owner."""
-    z = zones.all_zones(customers, readings, steps)
-    st, at, cc = z["step_trainer_trusted"], z["accelerometer_trusted"], z["customer_curated"]
-    sc = _step_counts(st)
-    joined = sc.join(_accel_counts(at), "t").join(_own_accel_counts(at, cc), ["serialnumber", "t"], "left")
-    return joined.groupBy(utc_day(F.col("t")).alias("day")).agg(
-        F.sum(F.col("s_rows") * F.col("a_rows")).cast("bigint").alias("pairs"),
-        F.sum(F.col("s_rows") * F.coalesce(F.col("own_rows"), F.lit(0))).cast("bigint").alias("own_pairs"),
-    )
+    curated = zones.customer_curated(zones.customer_trusted(customers), readings)
+    counts = _pair_counts(phone_rows(customers, readings), device_rows(steps, curated), _owners(curated))
+    return counts.groupBy(utc_day(F.col("t")).alias("day")).agg(F.sum("pairs").cast("bigint").alias("pairs"), F.sum("own_pairs").cast("bigint").alias("own_pairs"))
 
 
 def nearest_accel_asof(customers: DataFrame, readings: DataFrame, steps: DataFrame, window: int = 1000) -> DataFrame:

@@ -41,3 +41,10 @@ def test_sample_lays_rows_out_by_instant(lake):
     _, *tables = lake
     sample = training.sample_pairs(*tables, n=50)
     assert grouped_by(sample) == {"t"} and sample.count() == 50
+
+
+def test_pairs_per_day_are_counted_by_instant(lake):
+    _, *tables = lake
+    size = training.training_size(*tables)
+    assert [(r["pairs"], r["own_pairs"]) for r in size.collect()] == [(ROWS, ROWS)]
+    assert grouped_by(size) == {"t"}
