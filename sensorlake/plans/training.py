@@ -85,51 +85,20 @@ def _pair_counts(phone: DataFrame, device: DataFrame, owners: DataFrame) -> Data
     )
 
 
-def _step_counts(trusted_steps: DataFrame) -> DataFrame:
-    return trusted_steps.where(F.col("sensorreadingtime").isNotNull()).groupBy(
-        F.col("serialnumber"), F.col("sensorreadingtime").alias("t")
-    ).agg(F.count(F.lit(1)).alias("s_rows"))
-
-
 def _accel_counts(trusted_readings: DataFrame) -> DataFrame:
     return trusted_readings.where(F.col("timestamp").isNotNull()).groupBy(F.col("timestamp").alias("t")).agg(
         F.count(F.lit(1)).alias("a_rows")
     )
 
 
-def _own_accel_counts(trusted_readings: DataFrame, curated: DataFrame) -> DataFrame:
-    """Per (serial, instant): phone rows at that instant from owners of the serial."""
-    owners = _owners(curated)
-    per_user = trusted_readings.where(F.col("timestamp").isNotNull()).groupBy(
-        F.col("user"), F.col("timestamp").alias("t")
-    ).agg(F.count(F.lit(1)).alias("u_rows"))
-    return (
-        per_user.join(owners, F.col("user") == F.col("_owner"))
-        .groupBy(F.col("_os").alias("serialnumber"), "t")
-        .agg(F.sum("u_rows").alias("own_rows"))
-    )
-
-
 def cross_person_pairs(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Per device: training pairs, pairs with a non-owner's phone reading,
     and how many distinct non-owners those are."""
-    z = zones.all_zones(customers, readings, steps)
-    st, at, cc = z["step_trainer_trusted"], z["accelerometer_trusted"], z["customer_curated"]
-    sc = _step_counts(st)
-    ac = _accel_counts(at)
-    own = _own_accel_counts(at, cc)
-    pairs = (
-        sc.join(ac, "t")
-        .join(own, ["serialnumber", "t"], "left")
-        .groupBy("serialnumber")
-        .agg(
-            F.sum(F.col("s_rows") * F.col("a_rows")).alias("pairs"),
-            F.sum(F.col("s_rows") * F.coalesce(F.col("own_rows"), F.lit(0))).alias("own_pairs"),
-        )
-    )
-    owners = _owners(cc)
-    users_at = at.where(F.col("timestamp").isNotNull()).select(F.col("timestamp").alias("t"), F.col("user").alias("_u")).distinct()
-    serial_user = sc.select("serialnumber", "t").distinct().join(users_at, "t").select("serialnumber", "_u").distinct()
+    curated = zones.customer_curated(zones.customer_trusted(customers), readings)
+    phone, device, owners = phone_rows(customers, readings), device_rows(steps, curated), _owners(curated)
+    pairs = _pair_counts(phone, device, owners).groupBy("serialnumber").agg(F.sum("pairs").alias("pairs"), F.sum("own_pairs").alias("own_pairs"))
+    users_at = dealt(phone.select("t", F.col("user").alias("_u")), "t").distinct()
+    serial_user = dealt(device.select("t", "serialnumber"), "t").distinct().join(users_at, "t").select("serialnumber", "_u").distinct()
     foreign = (
         serial_user.join(
             owners, (F.col("serialnumber") == F.col("_os")) & (F.col("_u") == F.col("_owner")), "left_anti"

@@ -48,3 +48,10 @@ def test_pairs_per_day_are_counted_by_instant(lake):
     size = training.training_size(*tables)
     assert [(r["pairs"], r["own_pairs"]) for r in size.collect()] == [(ROWS, ROWS)]
     assert grouped_by(size) == {"t"}
+
+
+def test_pairs_of_a_hot_device_are_counted_by_instant(lake):
+    _, *tables = lake
+    cross = training.cross_person_pairs(*tables)
+    assert [tuple(r) for r in cross.collect()] == [("device", ROWS, 0, 0)]
+    assert grouped_by(cross) == {"t"}
