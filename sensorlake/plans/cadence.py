@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import floor_to
-from sensorlake.operators.relational import matching_rows
+from sensorlake.operators.relational import dealt, rows_with_match
 from sensorlake.plans import zones
 
 WINDOW = 10_000
@@ -45,10 +45,10 @@ def movement_cadence(readings: DataFrame, customers: DataFrame) -> DataFrame:
     Windows with fewer than 25 different readings are left out.  Frequency and strength are
     null where nothing moves.
     """
-    kept = matching_rows(readings.dropna(subset=["timestamp", "x", "y", "z"]), zones.customer_trusted(customers), "user", "email")
-    start = floor_to(F.col("timestamp"), WINDOW)
-    reading = F.struct(((F.col("timestamp") - start) / 1000).alias("t"), *(F.col(axis).cast("double").alias(axis) for axis in "xyz"))
-    windows = kept.groupBy("user", start.alias("window_start")).agg(F.collect_list(reading).alias("own")).where(F.size("own") >= LEAST_READINGS)
+    kept = rows_with_match(readings.dropna(subset=["timestamp", "x", "y", "z"]), zones.customer_trusted(customers), "user", "email")
+    kept = dealt(kept.withColumn("window_start", floor_to(F.col("timestamp"), WINDOW)), "user", "window_start").distinct()
+    reading = F.struct(((F.col("timestamp") - F.col("window_start")) / 1000).alias("t"), *(F.col(axis).cast("double").alias(axis) for axis in "xyz"))
+    windows = kept.groupBy("user", "window_start").agg(F.collect_list(reading).alias("own")).where(F.size("own") >= LEAST_READINGS)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

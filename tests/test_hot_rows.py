@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.plans import training
+from sensorlake.plans import cadence, training
 
 ROWS = 40_000
 DAY_START = 1_710_028_800_000
@@ -55,3 +55,10 @@ def test_pairs_of_a_hot_device_are_counted_by_instant(lake):
     cross = training.cross_person_pairs(*tables)
     assert [tuple(r) for r in cross.collect()] == [("device", ROWS, 0, 0)]
     assert grouped_by(cross) == {"t"}
+
+
+def test_windows_of_a_hot_user_are_spread(lake):
+    _, customers, readings, _ = lake
+    measured = cadence.movement_cadence(readings, customers)
+    per_task = measured.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in per_task) == ROWS // 100 and len(per_task) > 1
