@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.relational import dealt
 from sensorlake.plans import zones
+from sensorlake.plans.training import device_rows, phone_rows
 from sensorlake.sources.lines import parse_lines
 
 
@@ -15,14 +17,18 @@ def _count(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count("*").alias("rows")).withColumn("held_in", F.lit(name))
 
 
-def _training_rows(steps: DataFrame, readings: DataFrame, devices: DataFrame) -> DataFrame:
+def _training_rows(phone: DataFrame, device: DataFrame, devices: DataFrame) -> DataFrame:
     """Training rows by customer, out of the rows per instant: those of the customer's
-    phone, plus those of their devices, minus those of both."""
-    s = steps.groupBy(F.col("sensorreadingtime").alias("t"), "serialnumber").agg(F.count("*").alias("s"))
-    a = readings.groupBy(F.col("timestamp").alias("t"), F.col("user").alias("email")).agg(F.count("*").alias("a"))
+    phone, plus those of their devices, minus those of both.
+
+    Rows are laid out by instant, which spreads hot users and devices.
+    """
+    s = dealt(device, "t").groupBy("t", "serialnumber").agg(F.sum("_copies").alias("s"))
+    a = dealt(phone, "t").groupBy("t", F.col("user").alias("email")).agg(F.sum("_copies").alias("a"))
     by_phone = a.join(s.groupBy("t").agg(F.sum("s").alias("s")), "t").groupBy("email").agg(F.sum(F.col("a") * F.col("s")).alias("rows"))
     by_device = s.join(a.groupBy("t").agg(F.sum("a").alias("a")), "t").groupBy("serialnumber").agg(F.sum(F.col("a") * F.col("s")).alias("rows"))
-    both = a.join(devices, "email").join(s, ["t", "serialnumber"]).groupBy("email").agg((-F.sum(F.col("a") * F.col("s"))).alias("rows"))
+    own = phone.withColumnRenamed("user", "email").join(devices.hint("shuffle_hash"), "email")
+    both = dealt(own, "t", "serialnumber").join(dealt(s, "t", "serialnumber"), ["t", "serialnumber"]).groupBy("email").agg((-F.sum(F.col("_copies") * F.col("s"))).alias("rows"))
     parts = by_phone.union(by_device.join(devices, "serialnumber").select("email", "rows")).union(both)
     return parts.select("email", F.lit("machine_learning_curated").alias("held_in"), "rows")
 
@@ -57,6 +63,6 @@ def customer_inventory(
     ]
     own = reduce(DataFrame.union, by_email).withColumnRenamed("key", "email").join(emails, "email", "left_semi")
     through_devices = reduce(DataFrame.union, by_device).withColumnRenamed("key", "serialnumber").join(devices, "serialnumber")
-    training = _training_rows(zone["step_trainer_trusted"], zone["accelerometer_trusted"], devices)
+    training = _training_rows(phone_rows(customers, readings), device_rows(steps, zone["customer_curated"]), devices)
     parts = [x.select("email", "held_in", "rows") for x in (own, through_devices, training)]
     return reduce(DataFrame.union, parts).groupBy("email", "held_in").agg(F.sum("rows").alias("rows")).where("rows > 0")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.plans import cadence, training
+from sensorlake.plans import cadence, inventory, training, zones
 
 ROWS = 40_000
 DAY_START = 1_710_028_800_000
@@ -62,3 +62,12 @@ def test_windows_of_a_hot_user_are_spread(lake):
     measured = cadence.movement_cadence(readings, customers)
     per_task = measured.groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in per_task) == ROWS // 100 and len(per_task) > 1
+
+
+def test_training_rows_of_a_hot_customer_are_counted_by_instant(lake):
+    _, customers, readings, steps = lake
+    curated = zones.customer_curated(zones.customer_trusted(customers), readings)
+    phone, device = training.phone_rows(customers, readings), training.device_rows(steps, curated)
+    rows = inventory._training_rows(phone, device, customers.select("email", "serialnumber"))
+    assert grouped_by(rows) == {"t", "t, serialnumber"}
+    assert rows.agg(F.sum("rows")).first()[0] == ROWS
