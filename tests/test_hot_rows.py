@@ -71,3 +71,9 @@ def test_training_rows_of_a_hot_customer_are_counted_by_instant(lake):
     rows = inventory._training_rows(phone, device, customers.select("email", "serialnumber"))
     assert grouped_by(rows) == {"t", "t, serialnumber"}
     assert rows.agg(F.sum("rows")).first()[0] == ROWS
+
+
+def test_steps_near_readings_are_laid_out_by_instant(lake):
+    _, *tables = lake
+    near = training.accel_within_tolerance(*tables, tolerance=10)
+    assert grouped_by(near) == {"serialnumber, sensorreadingtime", "_u, _t"} and near.count() == ROWS
