@@ -60,7 +60,7 @@ def readings_with_customer_name(spark: SparkSession, source: str) -> DataFrame:
     land = Landing(spark, source)
     return sql_over(
         spark,
-        "SELECT a.user, a.timestamp, a.x, a.y, a.z, c.customername "
+        "SELECT /*+ SHUFFLE_HASH(c) */ a.user, a.timestamp, a.x, a.y, a.z, c.customername "
         "FROM {readings} a JOIN {customers} c ON a.user = c.email",
         readings=land.readings(),
         customers=land.customers(),
@@ -71,7 +71,7 @@ def readings_joined_to_customers(spark: SparkSession, source: str) -> DataFrame:
     """Readings joined to customer records on user = email, keeping both
     sides' columns (fifteen)."""
     land = Landing(spark, source)
-    return join_on_keys(land.readings(), land.customers(), ["user"], ["email"])
+    return join_on_keys(land.readings(), land.customers().hint("shuffle_hash"), ["user"], ["email"])
 
 
 def steps_of_registered_devices(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.plans import cadence, inventory, training, zones
+from sensorlake.plans import cadence, feeds, inventory, training, zones
 
 ROWS = 40_000
 DAY_START = 1_710_028_800_000
@@ -37,6 +37,10 @@ def grouped_by(df) -> set[str]:
     return {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\), REPARTITION", plan)}
 
 
+def sorts(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
 def test_sample_lays_rows_out_by_instant(lake):
     _, *tables = lake
     sample = training.sample_pairs(*tables, n=50)
@@ -77,3 +81,8 @@ def test_steps_near_readings_are_laid_out_by_instant(lake):
     _, *tables = lake
     near = training.accel_within_tolerance(*tables, tolerance=10)
     assert grouped_by(near) == {"serialnumber, sensorreadingtime", "_u, _t"} and near.count() == ROWS
+
+
+def test_readings_are_not_sorted_to_meet_customers(spark, lake):
+    for joined in (feeds.readings_with_customer_name(spark, lake[0]), feeds.readings_joined_to_customers(spark, lake[0])):
+        assert sorts(joined) == 0 and joined.count() == ROWS
