@@ -86,3 +86,9 @@ def test_steps_near_readings_are_laid_out_by_instant(lake):
 def test_readings_are_not_sorted_to_meet_customers(spark, lake):
     for joined in (feeds.readings_with_customer_name(spark, lake[0]), feeds.readings_joined_to_customers(spark, lake[0])):
         assert sorts(joined) == 0 and joined.count() == ROWS
+
+
+def test_trusted_readings_are_not_sorted(lake):
+    _, customers, readings, _ = lake
+    trusted = zones.accelerometer_trusted(readings, zones.customer_trusted(customers))
+    assert sorts(trusted) == 0 and trusted.count() == ROWS
