@@ -85,12 +85,6 @@ def _pair_counts(phone: DataFrame, device: DataFrame, owners: DataFrame) -> Data
     )
 
 
-def _accel_counts(trusted_readings: DataFrame) -> DataFrame:
-    return trusted_readings.where(F.col("timestamp").isNotNull()).groupBy(F.col("timestamp").alias("t")).agg(
-        F.count(F.lit(1)).alias("a_rows")
-    )
-
-
 def cross_person_pairs(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Per device: training pairs, pairs with a non-owner's phone reading,
     and how many distinct non-owners those are."""
@@ -116,12 +110,10 @@ def cross_person_pairs(customers: DataFrame, readings: DataFrame, steps: DataFra
 
 def pair_skew_instants(customers: DataFrame, readings: DataFrame, steps: DataFrame, n: int = 20) -> DataFrame:
     """The `n` instants producing the most training pairs."""
-    z = zones.all_zones(customers, readings, steps)
-    s = z["step_trainer_trusted"].where(F.col("sensorreadingtime").isNotNull()).groupBy(
-        F.col("sensorreadingtime").alias("instant")
-    ).agg(F.count(F.lit(1)).alias("step_rows"))
-    a = _accel_counts(z["accelerometer_trusted"]).withColumnRenamed("t", "instant").withColumnRenamed("a_rows", "accel_rows")
-    per = s.join(a, "instant").withColumn("pairs", F.col("step_rows") * F.col("accel_rows"))
+    curated = zones.customer_curated(zones.customer_trusted(customers), readings)
+    s = _rows_at(device_rows(steps, curated), "step_rows")
+    a = _rows_at(phone_rows(customers, readings), "accel_rows")
+    per = s.join(a, "t").withColumnRenamed("t", "instant").withColumn("pairs", F.col("step_rows") * F.col("accel_rows"))
     order = [F.col("pairs").desc(), F.col("instant").asc()]
     top = per.orderBy(*order).limit(n)
     return top.select(

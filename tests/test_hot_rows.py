@@ -92,3 +92,9 @@ def test_trusted_readings_are_not_sorted(lake):
     _, customers, readings, _ = lake
     trusted = zones.accelerometer_trusted(readings, zones.customer_trusted(customers))
     assert sorts(trusted) == 0 and trusted.count() == ROWS
+
+
+def test_busiest_instants_are_counted_by_instant(lake):
+    _, *tables = lake
+    top = training.pair_skew_instants(*tables)
+    assert grouped_by(top) == {"t"} and [r["pairs"] for r in top.collect()] == [1] * 20
