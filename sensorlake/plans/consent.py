@@ -69,7 +69,7 @@ def readings_with_consent_as_of(readings: DataFrame, customers: DataFrame) -> Da
         & (F.col("_from").isNull() | (F.col("_from") <= F.col("timestamp")))
         & (F.col("_to").isNull() | (F.col("timestamp") < F.col("_to")))
     )
-    joined = readings.where(readings["timestamp"].isNotNull()).join(versions.union(earlier), cond)
+    joined = readings.where(readings["timestamp"].isNotNull()).join(versions.union(earlier).hint("shuffle_hash"), cond)
     return joined.select(
         "user", "timestamp", "x", "y", "z", F.col("_from").alias("version_from"), F.col("_c").alias("consenting")
     )
@@ -133,7 +133,7 @@ def accelerometer_after_consent(readings: DataFrame, customers: DataFrame) -> Da
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     r = readings.where(readings["timestamp"].isNotNull())
-    joined = r.join(rec, (F.col("user") == F.col("_e")) & (F.col("timestamp") >= F.col("_from")), "inner")
+    joined = r.join(rec.hint("shuffle_hash"), (F.col("user") == F.col("_e")) & (F.col("timestamp") >= F.col("_from")), "inner")
     return joined.withColumn("_k", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))).select(
         *[F.col(c) for c in schemas.ACCELEROMETER_FIELDS]
     )

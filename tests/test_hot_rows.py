@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.plans import cadence, feeds, inventory, training, zones
+from sensorlake.plans import cadence, consent, feeds, inventory, training, zones
 
 ROWS = 40_000
 DAY_START = 1_710_028_800_000
@@ -98,3 +98,9 @@ def test_busiest_instants_are_counted_by_instant(lake):
     _, *tables = lake
     top = training.pair_skew_instants(*tables)
     assert grouped_by(top) == {"t"} and [r["pairs"] for r in top.collect()] == [1] * 20
+
+
+def test_readings_are_not_sorted_to_meet_consent(lake):
+    _, customers, readings, _ = lake
+    for dated in (consent.readings_with_consent_as_of(readings, customers), consent.accelerometer_after_consent(readings, customers)):
+        assert "SortMergeJoin" not in dated._jdf.queryExecution().executedPlan().toString() and dated.count() == ROWS
