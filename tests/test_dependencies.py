@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from sensorlake.operators import dependencies
 from sensorlake.operators.dependencies import find_dependencies
 from sensorlake.plans import jobs
 from sensorlake.sources.landing import Landing
@@ -50,3 +51,18 @@ def test_customer_columns(spark, data_dir, folder):
     got = sorted(tuple(r) for r in jobs.customer_dependency_rules(spark, land.folder).collect())
     assert got == expected([tuple(r) for r in customers.collect()], customers.columns)
     assert find_dependencies(customers.limit(0)).count() == len(customers.columns)
+
+
+@pytest.mark.parametrize("together", [1_000_000, 60])
+def test_rows_are_not_repeated_for_every_set(spark, monkeypatch, together):
+    draw = random.Random(2)
+    rows = [(draw.choice([None, 1, 2]), n // 2, draw.randrange(9), n % 3, draw.randrange(300)) for n in range(900)]
+    rows = [(*r, (r[0] or 0) + r[2]) for r in rows]
+    columns = ["a", "b", "c", "d", "e", "sum"]
+    across, counted = dependencies._exceptions, []
+    monkeypatch.setattr(dependencies, "_exceptions", lambda rows, candidates, total: counted.extend(candidates) or across(rows, candidates, total))
+    monkeypatch.setattr(dependencies, "TOGETHER", together)
+    frame = spark.createDataFrame(rows, "a int, b int, c int, d int, e int, sum int")
+    got = sorted(tuple(r) for r in find_dependencies(frame).collect())
+    assert got == expected(rows, columns)
+    assert together < 1_000_000 or all(own == 0 for own, _ in counted)
