@@ -93,20 +93,26 @@ def withdrawn_customers(customers: DataFrame) -> DataFrame:
 
 def withdrawal_purge_report(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Per withdrawn email: trusted accelerometer rows and trusted step rows
-    (of the serials of its curated records) that a purge must delete."""
-    z = zones.all_zones(customers, readings, steps)
+    (of the serials of its curated records) that a purge must delete.
+
+    A landing row is trusted once per matching record, so the rows of a key are
+    its landing rows times its records.  Only counts by key are shuffled."""
+
+    def trusted_rows(rows: DataFrame, key: str, records: DataFrame, record_key: str) -> DataFrame:
+        matches = key_counts(records, record_key).select("_key", F.col("_copies").alias("_records"))
+        return key_counts(rows, key).join(matches, "_key").select("_key", (F.col("_copies") * F.col("_records")).alias("_copies"))
+
+    trusted = zones.customer_trusted(customers)
+    curated = zones.customer_curated(trusted, readings)
     withdrawn = withdrawn_customers(customers)
-    accel = z["accelerometer_trusted"].groupBy(F.col("user").alias("email")).agg(
-        F.count(F.lit(1)).alias("accelerometer_rows")
-    )
+    accel = trusted_rows(readings, "user", trusted, "email").toDF("email", "accelerometer_rows")
     w_serials = (
-        z["customer_curated"]
-        .join(withdrawn.select("email"), "email", "left_semi")
+        curated.join(withdrawn.select("email"), "email", "left_semi")
         .where(F.col("serialnumber").isNotNull())
         .select("email", "serialnumber")
         .distinct()
     )
-    step_counts = key_counts(z["step_trainer_trusted"], "serialnumber")
+    step_counts = trusted_rows(steps, "serialnumber", curated, "serialnumber")
     steps_per_email = (
         w_serials.join(step_counts, F.col("serialnumber") == F.col("_key"))
         .groupBy("email")

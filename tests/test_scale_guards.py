@@ -89,3 +89,16 @@ def test_stream_reads_a_table_in_one_file_or_many(spark, scratch):
         query = stream_table(spark, f"{scratch}/{form}", "t", schemas.ACCELEROMETER).writeStream.format("memory").queryName(f"read_{form}").trigger(availableNow=True).start()
         query.awaitTermination()
         assert spark.table(f"read_{form}").count() == 20
+
+
+def test_rows_to_purge_are_counted_without_repeating_them(spark):
+    names = ["email", "serialnumber", "lastupdatedate", "sharewithresearchasofdate"]
+    records = [("a", "s", 1, 5), ("a", "s", 1, 5), ("a", "s", 2, 6), ("a", None, 9, None), ("b", "s", 1, 5), ("c", "t", 1, None), (None, "s", 1, 5)]
+    made = [{**dict.fromkeys(schemas.CUSTOMER_FIELDS), **dict(zip(names, r, strict=True))} for r in records]
+    customers = spark.createDataFrame([tuple(r[f] for f in schemas.CUSTOMER_FIELDS) for r in made], schemas.CUSTOMER)
+    readings = spark.createDataFrame([(u, 1, 0.0, 0.0, 0.0) for u in ["a"] * 4 + ["b", "c", None]], schemas.ACCELEROMETER)
+    steps = spark.createDataFrame([(1, s, 7) for s in ["s", "s", "t", None]], schemas.STEP_TRAINER)
+    report = consent.withdrawal_purge_report(customers, readings, steps)
+    # Three trusted records of `a`; the serial is in two distinct records of `a` and one of `b`.
+    assert [tuple(r) for r in report.collect()] == [("a", 9, 12, 6)]
+    assert "Generate" not in executed_plan(report)
