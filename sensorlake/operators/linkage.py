@@ -67,13 +67,14 @@ class LinkModel:
 
 
 def link_probability(pairs: DataFrame, model: LinkModel) -> DataFrame:
-    """Add `probability`: that the pair is the record's link, the record's other pairs considered.
+    """Add `probability`: that a pair is the record's link, the record's other pairs considered.
 
-    `pairs` has `record` and `patterns`, an array of one struct per candidate with its `pattern`.
+    `pairs` has `record` and `patterns`, an array of one struct for each `pattern` among the
+    record's candidates, with `pairs`, the number of candidates that have it.
     """
     weights = F.array(*map(F.lit, model.odds()))
     weighed = pairs.withColumn("odds", F.transform("patterns", lambda p: F.get(weights, p["pattern"])))
-    total = F.aggregate("odds", F.lit(1.0), lambda a, b: a + b)
+    total = F.aggregate(F.zip_with("odds", "patterns", lambda o, p: o * p["pairs"]), F.lit(1.0), lambda a, b: a + b)
     rows = weighed.select("record", F.inline(F.arrays_zip("patterns", F.transform("odds", lambda o: o / total).alias("probability"))))
     return rows.select("record", "patterns.*", "probability")
 
@@ -89,7 +90,7 @@ def fit_links(pairs: DataFrame, random_pairs: DataFrame, fields: int, records: i
     start = [[0.8, 0.1, 0.05, 0.05]] * fields
     model = LinkModel(start, random, 0.5, candidates)
     for _ in range(rounds):
-        expected = dict(link_probability(pairs, model).groupBy("pattern").agg(F.sum("probability")).collect())
+        expected = dict(link_probability(pairs, model).groupBy("pattern").agg(F.sum(F.col("probability") * F.col("pairs"))).collect())
         partners = min(max(sum(expected.values()) / max(records, 1), 1e-6), 1 - 1e-6)
         done = abs(partners - model.partners) < 1e-4
         model = LinkModel(_shares(expected, fields, 0.01), random, partners, candidates)

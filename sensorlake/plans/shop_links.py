@@ -71,9 +71,9 @@ def _close(a: Column, b: Column, edits: Column | int) -> Column:
     return F.levenshtein(a, b) <= edits
 
 
-def _levels() -> list[Column]:
-    """Agreement of a registration's fields with an account's (those with `_`)."""
-    first, last, phone, born = ((F.col(c), F.col(f"_{c}")) for c in ("first", "last", "phone", "born"))
+def _levels(sale: Column, account: Column) -> list[Column]:
+    """Agreement of the fields of one plain form with those of another."""
+    first, last, phone, born = ((sale[c], account[c]) for c in ("first", "last", "phone", "born"))
     third = lambda a, b: F.floor(F.greatest(F.length(a), F.length(b)) / 3)
     initial = (F.least(F.length(first[0]), F.length(first[1])) == 1) & (F.substring(first[0], 1, 1) == F.substring(first[1], 1, 1))
     swapped = F.concat(F.substring(born[0], 1, 4), F.substring(born[0], 7, 2), F.substring(born[0], 5, 2))
@@ -86,12 +86,38 @@ def _levels() -> list[Column]:
     ]
 
 
-def _compared(pairs: DataFrame, sales: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(record, account, pattern) of pairs, with each field's best agreement over the account's versions."""
-    sides = pairs.join(sales.select(F.col("key").alias("record"), "first", "last", "phone", "born"), "record")
-    sides = sides.join(accounts.select(F.col("key").alias("account"), *(F.col(c).alias(f"_{c}") for c in ("first", "last", "phone", "born"))), "account")
-    best = sides.groupBy("record", "account").agg(*(F.min(level).alias(f"level{i}") for i, level in enumerate(_levels())))
-    return best.select("record", "account", pattern([F.col(f"level{i}") for i in range(FIELDS)]).alias("pattern"))
+def _pattern() -> Column:
+    """Each field's best agreement over all `forms` of a registration and `_forms` of an account."""
+    best = lambda i: F.array_min(F.transform("forms", lambda sale: F.array_min(F.transform("_forms", lambda account: _levels(sale, account)[i]))))
+    return pattern([best(i) for i in range(FIELDS)])
+
+
+def _by_key(plain: DataFrame) -> DataFrame:
+    """One row for each key with all its forms and its blocking keys, as sorted numbers.
+
+    `id` numbers the keys in their order.
+    """
+    numbers = F.flatten(F.collect_list(F.transform("blocks", lambda block: F.xxhash64(block))))
+    rows = plain.where("key IS NOT NULL").groupBy("key").agg(F.collect_list(F.struct("first", "last", "phone", "born")).alias("forms"), F.array_sort(F.array_distinct(numbers)).alias("blocks"))
+    return rows.orderBy("key").withColumn("id", F.monotonically_increasing_id())
+
+
+def _blocked(rows: DataFrame, name: str, forms: str) -> DataFrame:
+    """A row for each blocking key, with the smaller keys of the same row in `<name>_before`."""
+    keys = rows.select(F.col("id").alias(name), F.col("forms").alias(forms), "blocks", F.posexplode("blocks").alias("at", "block"))
+    return keys.select(name, forms, "block", F.slice("blocks", F.lit(1), F.col("at")).alias(f"{name}_before"))
+
+
+def _candidates(sales: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each registration the patterns of the accounts that share a blocking key with it.
+
+    A pattern comes with the number of such accounts and the last of them.  Pairs are compared
+    where they meet, at the smallest key they share, and counted there.  So only patterns are
+    sent on, of which a registration has few, however many accounts share its keys.
+    """
+    pairs = _blocked(sales, "record", "forms").join(_blocked(accounts, "account", "_forms"), "block").where(~F.arrays_overlap("record_before", "account_before"))
+    found = pairs.select("record", "account", _pattern().alias("pattern")).groupBy("record", "pattern").agg(F.max("account").alias("account"), F.count("*").alias("pairs"))
+    return found.groupBy("record").agg(F.collect_list(F.struct("account", "pattern", "pairs")).alias("patterns"))
 
 
 def link_registrations(registrations: DataFrame, customers: DataFrame, least: float = 0.5) -> DataFrame:
@@ -102,23 +128,22 @@ def link_registrations(registrations: DataFrame, customers: DataFrame, least: fl
     are not looked at.
     """
     person = F.lower(F.trim("email"))
-    accounts = written(_plain(customers.where("email IS NOT NULL"), person), "accounts")
-    sales = written(_plain(registrations, F.col("receipt")), "registrations")
-
-    keys = accounts.select(F.col("key").alias("account"), F.explode("blocks").alias("block"))
-    pairs = sales.select(F.col("key").alias("record"), F.explode("blocks").alias("block")).join(keys, "block").select("record", "account").distinct()
-    candidates = written(_compared(pairs, sales, accounts).groupBy("record").agg(F.collect_list(F.struct("account", "pattern")).alias("patterns")), "candidate-links")
+    accounts = written(_by_key(_plain(customers, person)), "accounts")
+    plain = written(_plain(registrations, F.col("receipt")), "registrations")
+    sales = written(_by_key(plain), "registrations-by-receipt")
+    candidates = written(_candidates(sales, accounts), "candidate-links")
 
-    people, records = accounts.select("key").distinct().count(), sales.count()
-    draws = sales.select(F.col("key").alias("record"), F.explode(F.sequence(F.lit(1), F.lit(RANDOM))).alias("draw"))
+    people, records = accounts.count(), plain.count()
     slot = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(max(people, 1)))
-    random = draws.select("record", slot("record", "draw").alias("slot")).join(accounts.select(F.col("key").alias("account"), slot("key").alias("slot")).distinct(), "slot")
-    random = _compared(random.select("record", "account").distinct(), sales, accounts)
+    draws = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(RANDOM)), lambda draw: slot("key", draw)))
+    drawn = accounts.select(F.col("forms").alias("_forms"), slot("key").alias("slot")).hint("shuffle_hash")
+    random = sales.select("forms", F.explode(draws).alias("slot")).join(drawn, "slot").select(_pattern().alias("pattern"))
 
     model = fit_links(candidates, random, FIELDS, records, max(people, 1))
     links = link_probability(candidates, model)
     best = links.groupBy("record").agg(F.max(F.struct("probability", "account")).alias("b")).where(F.col("b.probability") >= least).select("record", "b.*")
-    spellings = customers.where("email IS NOT NULL").groupBy(person.alias("account"), "email").agg(F.count("*").alias("n"))
-    shown = spellings.groupBy("account").agg(F.max_by("email", F.struct("n", "email")).alias("email"))
-    found = best.join(shown, "account").select(F.col("record").alias("receipt"), "email", "probability")
+    best = best.join(sales.select(F.col("id").alias("record"), F.col("key").alias("receipt")), "record").join(accounts.select(F.col("id").alias("account"), F.col("key").alias("person")), "account")
+    spellings = customers.where("email IS NOT NULL").groupBy(person.alias("person"), "email").agg(F.count("*").alias("n"))
+    shown = spellings.groupBy("person").agg(F.max_by("email", F.struct("n", "email")).alias("email"))
+    found = best.join(shown, "person").select("receipt", "email", "probability")
     return registrations.select("receipt").join(found, "receipt", "left")

@@ -41,3 +41,14 @@ def test_plain_forms(spark):
     frame = spark.createDataFrame(rows, "id int, customername string, phone string, birthday string")
     got = {r["key"]: (r["first"], r["last"], r["phone"], r["born"]) for r in shop_links._plain(frame, F.col("id")).collect()}
     assert got == {1: ("lukasz", "nunezæro", "4155550001", "19600723"), 2: ("l", "nunezæro", None, "19600723"), 3: (None, None, None, None)}
+
+
+def test_accounts_that_agree_alike_are_counted(spark):
+    """Made-up accounts that share one phone: a registration keeps one entry for all of them."""
+    accounts = spark.createDataFrame([(f"p{i:03}@example.org", "Ann Lee", "4155550001", "1960-07-23") for i in range(300)], "id string, customername string, phone string, birthday string")
+    sales = spark.createDataFrame([("r1", "Ann Lee", "4155550001", "1960-07-23"), ("r2", "Ann Lee", "4155550001", None)], accounts.schema)
+    by_key = [shop_links._by_key(shop_links._plain(rows, F.col("id"))).localCheckpoint() for rows in (sales, accounts)]
+    found = shop_links._candidates(*by_key).collect()
+    last = by_key[1].orderBy(F.desc("key")).first()["id"]
+    assert len(found) == 2
+    assert all([(p["pairs"], p["account"]) for p in r["patterns"]] == [(300, last)] for r in found)
