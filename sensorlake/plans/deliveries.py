@@ -40,11 +40,13 @@ def _day(instant: str) -> Column:
 
 
 def publish_training_days(store: pipeline.ZoneStore, customers: DataFrame, readings: DataFrame, steps: DataFrame) -> None:
-    """Write the training table with one partition for each UTC day of reading."""
+    """Write the training table with one partition for each UTC day of reading.
+
+    There can be far more pairs than readings, so they are written where they are built."""
     pairs = zones.all_zones(customers, readings, steps)["machine_learning_curated"]
     write_dataset(
         pairs.withColumn("day_start", _day("sensorreadingtime")), store.path(TRAINING_DAYS),
-        table=(store.database, TRAINING_DAYS), fmt="parquet", partition_by=["day_start"],
+        table=(store.database, TRAINING_DAYS), fmt="parquet", partition_by=["day_start"], gather=False,
     )
 
 
@@ -75,7 +77,7 @@ def backfill_training_days(
         return rows.withColumn("day_start", _day(instant)).join(changed, "day_start", "left_semi").drop("day_start")
 
     pairs = zones.machine_learning_curated(of_changed_days(trusted_steps, "sensorreadingtime"), of_changed_days(trusted_readings, "timestamp"))
-    replace_partitions(pairs.withColumn("day_start", _day("sensorreadingtime")), (store.database, TRAINING_DAYS), ["day_start"])
+    replace_partitions(pairs.withColumn("day_start", _day("sensorreadingtime")), (store.database, TRAINING_DAYS), ["day_start"], gather=False)
     return changed
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from sensorlake.plans.pipeline import ZoneStore
+from sensorlake.sinks.files import write_dataset
 from sensorlake.sinks.upsert import create_bucketed, upsert
 
 
@@ -43,3 +44,13 @@ def test_zone_is_laid_out_by_its_partition_columns(spark):
     published = store.publish_zone("step_trainer_trusted", steps)
     assert published.count() == 100
     assert len(published.inputFiles()) == 4
+
+
+def test_rows_are_written_where_they_are(spark, scratch):
+    """Without gathering, each task writes its own file and nothing is shuffled."""
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("id", "id % 2 AS day")
+    for gather, files in ((True, 2), (False, 8)):
+        write_dataset(rows, f"{scratch}/{gather}", fmt="parquet", partition_by=["day"], gather=gather)
+        table = spark.read.parquet(f"{scratch}/{gather}")
+        assert len(table.inputFiles()) == files
+        assert sorted(r["id"] for r in table.collect()) == list(range(400))
